@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import bus
-from tessera.session import load_table, session_tag, work_root
+from tessera.session import load_table, new_run_dir
 from tessera.sources import tables
 
 
@@ -31,10 +31,9 @@ def load_trips(spark: SparkSession, raw: DataFrame, table: str, location: str, r
 
 
 def bus_trip_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tag = session_tag(tables_dir)
-    root = f"{work_root(spark)}/tessera/tables"
-    table = f"bus_trips_loaded_{tag}"
-    load_trips(spark, trips(spark, tables_dir), table, f"{root}/{table}", f"{root}/{table}_rejects")
+    base = new_run_dir(spark, "bus_trips")
+    table = "bus_trips_" + base.rsplit("-", 1)[-1]
+    load_trips(spark, trips(spark, tables_dir), table, f"{base}/table", f"{base}/rejects")
     return spark.table(table).select(*[dst for dst, _, _ in bus.TRIPS_TABLE_COLUMNS])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import extensions, http
 from tessera.schemas import HTTP_FIELDS, HTTP_RECORD_SCHEMA
-from tessera.session import load_table, session_tag, work_root
+from tessera.session import load_table, new_run_dir, session_tag
 from tessera.sources import tables
 
 DEFAULT_LOAD_DATE = "20250615"
@@ -22,10 +22,11 @@ def http_feed_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return http.decode_messages(feed(spark, tables_dir))
 
 
-def _table_names(spark: SparkSession, tables_dir: str) -> tuple[str, str, str, str]:
-    tag = session_tag(tables_dir)
-    root = f"{work_root(spark)}/tessera/tables"
-    return f"http_log_{tag}", f"{root}/http_log_{tag}", f"http_log_rejects_{tag}", f"{root}/http_log_rejects_{tag}"
+def _table_names(spark: SparkSession) -> tuple[str, str, str, str]:
+    """A fresh table pair (records, quarantine) for one run."""
+    base = new_run_dir(spark, "http_log")
+    run = base.rsplit("-", 1)[-1]
+    return f"http_log_{run}", f"{base}/records", f"http_log_rejects_{run}", f"{base}/rejects"
 
 
 def load_http_log(
@@ -48,7 +49,7 @@ def load_http_log(
 
 def http_log_ingest(spark: SparkSession, tables_dir: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
     """Typed 29-field records of one load date, as written to the partitioned table."""
-    table, location, rtable, rlocation = _table_names(spark, tables_dir)
+    table, location, rtable, rlocation = _table_names(spark)
     load_http_log(spark, feed(spark, tables_dir), table, location, rtable, rlocation, load_date)
     return spark.table(table).where(F.col("CREATE_DATE") == load_date)
 
@@ -56,7 +57,7 @@ def http_log_ingest(spark: SparkSession, tables_dir: str, load_date: str = DEFAU
 def http_log_daily(spark: SparkSession, tables_dir: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
     """One load day's records with time, subscriber and source address present; only that day's
     partition is read."""
-    table, location, rtable, rlocation = _table_names(spark, tables_dir)
+    table, location, rtable, rlocation = _table_names(spark)
     load_http_log(spark, feed(spark, tables_dir), table, location, rtable, rlocation, load_date)
     return http.daily_rows(spark.table(table), load_date)
 
@@ -81,10 +82,8 @@ def http_sessions_batch(spark: SparkSession, tables_dir: str, gap_ms: int = 10_0
 def http_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HTTP records as salted-key cells, written sorted by cell for the cell store."""
     cells = http.to_cells(records(spark, tables_dir))
-    out = f"{work_root(spark)}/tessera/tables/http_cells_{session_tag(tables_dir)}"
-    cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier").write.mode(
-        "overwrite"
-    ).parquet(out)
+    out = new_run_dir(spark, "http_to_cells")
+    cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier").write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -25,10 +25,20 @@ def ensure_table(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Create the table with declared column types if it does not exist yet."""
+    """Create the table with declared column types if it does not exist yet.
+
+    When the folder already holds data (a table written by an earlier session), its partitions are
+    recovered so the catalog sees every row already loaded.
+    """
     cols = ", ".join(f"`{c}` {_ddl_type(t)}" for c, t in columns)
     parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}{parts} LOCATION '{location}'")
+    if partition_by:
+        try:
+            spark.catalog.recoverPartitions(name)
+        except Exception as exc:
+            if "does not exist" not in str(exc):
+                raise
 
 
 def columns_of(df: DataFrame) -> list[tuple[str, str]]:

@@ -303,7 +303,10 @@ def counter_values(cells: DataFrame, ops: DataFrame) -> DataFrame:
     dels = ops.where(
         (F.col("op") == "delete_row")
         | ((F.col("op") == "delete_column") & (F.col("family") == COUNTER_FAMILY))
-    ).select("op_id", "row_key", F.col("qualifier").alias("_dq"))
+    ).select(
+        "op_id", "row_key",
+        F.when(F.col("op") == "delete_row", F.lit(None)).otherwise(F.col("qualifier")).alias("_dq"),
+    )
     covering = (
         dels.join(counters, "row_key")
         .where(F.col("_dq").isNull() | (F.col("_dq") == F.col("qualifier")))

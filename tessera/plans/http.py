@@ -41,9 +41,8 @@ def load_http_log(
     reject_cols = [("topic", "string"), ("partition", "int"), ("offset", "bigint"), ("value", "string"),
                    ("reason", "string"), ("load_date", "string")]
     tables.ensure_table(spark, rejects_table, reject_cols, rejects_location, ["load_date"])
-    report = tables.replace_partitions(parsed.records, table)
-    tables.add_partition(spark, table, {"CREATE_DATE": load_date})
-    tables.replace_partitions(parsed.rejects.withColumn("load_date", F.lit(load_date)), rejects_table, row_count=False)
+    report = tables.replace_partition(parsed.records.drop("CREATE_DATE"), table, {"CREATE_DATE": load_date})
+    tables.replace_partition(parsed.rejects, rejects_table, {"load_date": load_date}, row_count=False)
     return report
 
 

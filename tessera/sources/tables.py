@@ -7,6 +7,7 @@ the records the table already holds in the partitions the batch touches.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,19 +52,27 @@ class LoadReport:
     rows_written: int
 
 
-def replace_partitions(df: DataFrame, table: str, row_count: bool = True) -> LoadReport:
-    """Write ``df`` into a partitioned catalog table, replacing exactly the partitions it holds.
+def replace_partition(df: DataFrame, table: str, spec: dict[str, str], row_count: bool = True) -> LoadReport:
+    """Write ``df`` as exactly one partition of a catalog table, replacing that partition only.
 
-    Columns are matched by position, so ``df`` must follow the table's column order.  The number of
-    rows written is observed during the write itself, without a second pass.
+    ``spec`` names the partition (``{"CREATE_DATE": "20250601"}``); ``df`` holds the other
+    columns, matched by name.  The number of rows written is observed during the write itself.
     """
     spark = df.sparkSession
+    data_cols = [c for c in spark.table(table).columns if c not in spec]
     obs = Observation(f"load_{table}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows")) if row_count else df
-    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
-    rows = obs.get["rows"] if row_count else -1
-    spark.sql(f"REFRESH TABLE {table}")
-    return LoadReport(table, int(rows))
+    observed = df.select(*data_cols)
+    if row_count:
+        observed = observed.observe(obs, F.count(F.lit(1)).alias("rows"))
+    view = f"load_{uuid.uuid4().hex}"
+    observed.createOrReplaceTempView(view)
+    try:
+        part = ", ".join(f"`{k}` = '{v}'" for k, v in spec.items())
+        cols = ", ".join(f"`{c}`" for c in data_cols)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({part}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    return LoadReport(table, int(obs.get["rows"]) if row_count else -1)
 
 
 def append_new_rows(df: DataFrame, table: str, partition_col: str | None = None) -> LoadReport:

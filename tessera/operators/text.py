@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_tokens
@@ -22,13 +22,14 @@ def word_count(lines: DataFrame, line_col: str = "line", sep: str = " ") -> Data
 def sorted_word_count(lines: DataFrame, line_col: str = "line", sep: str = " ") -> DataFrame:
     """Word counts with their 1-based position, most frequent first, then by word in byte order.
 
-    The position comes from a global range sort followed by a numbering window; the distinct words
-    are far fewer than the tokens, and the sort is range-partitioned rather than gathered.
+    Positions come from a distributed numbering of the range-sorted counts, so no task has to
+    hold every distinct word.
     """
+    from tessera.operators.ordering import with_positions
+
     counts = word_count(lines, line_col, sep)
-    ordered = counts.orderBy(F.col("count").desc(), F.col("word").asc())
-    w = Window.orderBy(F.col("count").desc(), F.col("word").asc())
-    return ordered.select(F.row_number().over(w).cast("bigint").alias("pos"), "word", "count")
+    ranked = with_positions(counts, [F.col("count").desc(), F.col("word").asc()])
+    return ranked.select("pos", "word", "count")
 
 
 def line_frequency(lines: DataFrame, line_col: str = "line") -> DataFrame:

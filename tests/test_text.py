@@ -86,3 +86,13 @@ def test_access_log_rollup_groups(spark):
         ("10.0.0.2", '"bob"', "POST /x HTTP/1.1"): (1, 50),
         (None, None, None): (3, 0),
     }
+
+
+def test_positions_are_consecutive_across_partitions(spark):
+    from tessera.operators.ordering import with_positions
+
+    df = spark.range(0, 5000).selectExpr("id", "cast(id % 97 as int) as k").repartition(13)
+    got = with_positions(df, [F.col("k").desc(), F.col("id").asc()]).collect()
+    pos = sorted((r.pos, r.k, r.id) for r in got)
+    assert [p for p, _, _ in pos] == list(range(1, 5001))
+    assert [(k, i) for _, k, i in pos] == sorted(((r.k, r.id) for r in got), key=lambda t: (-t[0], t[1]))

@@ -102,13 +102,27 @@ def sample_subscribers(spark: SparkSession, tables_dir: str, n: int = 10, seed:
     return http.sample_subscribers(feed(spark, tables_dir), n, seed)
 
 
-def udaf_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean request duration per site through an aggregate registered for SQL."""
+def udaf_average(spark: SparkSession, tables_dir: str, salts: int = 256) -> DataFrame:
+    """Mean request duration per site through an aggregate registered for SQL.
+
+    A grouped pandas aggregate has no partial step, so the SQL calls it on (site, salt) groups of
+    bounded size and recombines the exact mean from the per-group means weighted by their counts;
+    a busy site is spread over ``salts`` tasks.
+    """
     extensions.register_average(spark, "avg_duration_ms")
-    view = f"http_records_{session_tag(tables_dir)}"
-    records(spark, tables_dir).createOrReplaceTempView(view)
+    view = f"http_durations_{session_tag(tables_dir)}"
+    records(spark, tables_dir).select(
+        "Domain",
+        (F.col("EndTime") - F.col("BeginTime")).alias("duration_ms"),
+        F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(salts)).alias("salt"),
+    ).createOrReplaceTempView(view)
     return spark.sql(
-        f"SELECT Domain AS domain, avg_duration_ms(EndTime - BeginTime) AS avg_ms FROM {view} GROUP BY Domain"
+        f"""WITH means AS (
+              SELECT Domain, salt, avg_duration_ms(duration_ms) AS m FROM {view} GROUP BY Domain, salt),
+            counts AS (
+              SELECT Domain, salt, count(duration_ms) AS n FROM {view} GROUP BY Domain, salt)
+            SELECT Domain AS domain, try_divide(sum(m * n), sum(n)) AS avg_ms
+            FROM means JOIN counts USING (Domain, salt) GROUP BY Domain"""
     )
 
 

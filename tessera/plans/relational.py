@@ -209,3 +209,27 @@ SELECT down FROM (SELECT CASE WHEN regexp_full_match(DownPayLoad, '[+-]?[0-9]+')
 
 
 TOP_K_SQL = _top_k_sql()
+
+
+def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SQL over views: trips are a view of this session; the per-bus trip counts computed by SQL
+    over it are published as a global view, which a second session reads and ranks."""
+    import uuid
+
+    tag = uuid.uuid4().hex[:12]
+    load_table(spark, tables_dir, "bus_trips").createOrReplaceTempView(f"trips_{tag}")
+    spark.sql(
+        f"SELECT bus_id, min(line_id) AS line_id, count(*) AS trips FROM trips_{tag} GROUP BY bus_id"
+    ).createOrReplaceGlobalTempView(f"bus_trip_counts_{tag}")
+    other = spark.newSession()
+    return other.sql(
+        f"""SELECT bus_id, line_id, trips,
+                   dense_rank() OVER (PARTITION BY line_id ORDER BY trips DESC) AS line_rank
+            FROM global_temp.bus_trip_counts_{tag}"""
+    )
+
+
+SQL_OVER_VIEWS_SQL = """
+SELECT bus_id, min(line_id) AS line_id, count(*) AS trips,
+  dense_rank() OVER (PARTITION BY min(line_id) ORDER BY count(*) DESC)::INT AS line_rank
+FROM bus_trips GROUP BY bus_id"""

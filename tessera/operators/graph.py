@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def distinct_edges(links: DataFrame) -> DataFrame:
     return links.select("src", "dst").distinct()
 
@@ -60,7 +64,8 @@ def pagerank(links: DataFrame, iterations: int = 10, damping: float = 0.85, chec
     edges = distinct_edges(links)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_share"))
-    weighted = weighted.persist()
+    # Hash-partitioned by source once and kept: each step then shuffles only the ranks to meet it.
+    weighted = weighted.repartition(_partitions(spark), "src").persist()
     ranks = out_deg.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
     try:
         for i in range(iterations):
@@ -93,9 +98,12 @@ def transitive_closure(links: DataFrame, max_iterations: int = 10_000) -> DataFr
     from tessera.session import work_root
 
     work_root(spark)
-    edges = distinct_edges(links).persist()
-    step = edges.select(F.col("src").alias("mid"), F.col("dst").alias("dst"))
-    known = edges.checkpoint(eager=True)
+    n = _partitions(spark)
+    edges = distinct_edges(links)
+    # The edges to extend by stay hash-partitioned on their source and the known pairs on the whole
+    # pair, so each step shuffles only the frontier and the newly found pairs.
+    step = edges.select(F.col("src").alias("mid"), F.col("dst").alias("dst")).repartition(n, "mid").persist()
+    known = edges.repartition(n, "src", "dst").checkpoint(eager=True)
     frontier = known
     try:
         for _ in range(max_iterations):
@@ -105,8 +113,8 @@ def transitive_closure(links: DataFrame, max_iterations: int = 10_000) -> DataFr
             new = extended.join(known, ["src", "dst"], "left_anti").checkpoint(eager=True)
             if new.isEmpty():
                 return known
-            known = known.unionByName(new).checkpoint(eager=True)
+            known = known.unionByName(new).repartition(n, "src", "dst").checkpoint(eager=True)
             frontier = new
         raise FixpointNotReached(f"transitive closure did not converge in {max_iterations} steps")
     finally:
-        edges.unpersist()
+        step.unpersist()

@@ -144,3 +144,29 @@ def test_cell_lines_parse(spark):
     rows = [(1, T0, "s", "r1,D,q,v"), (2, T0, "s", "r1,D,q,a,b,"), (3, T0, "s", ",D,q,v"), (4, T0, "s", "r,D,q")]
     got = [(r.row_key, r.value, r.valid) for r in jobs.cell_lines(spark.createDataFrame(rows, TEXT_LINE_SCHEMA)).collect()]
     assert got == [("r1", "v", True), ("r1", "a,b,", True), ("", "v", False), ("r", "", False)]
+
+
+def test_tagged_intakes_by_line_and_whole_file(spark, scratch):
+    from tessera.streaming.sources import tagged_text_streams
+
+    for tag, lines in {"a": ["x\r", "", "y z"], "b": ["only"]}.items():
+        spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.option("lineSep", "\n").text(
+            f"{scratch}/{tag}")
+    intakes = {"a": f"{scratch}/a", "b": f"{scratch}/b"}
+    out = f"{scratch}/lines"
+    sinks.drain(sinks.start(tagged_text_streams(spark, intakes), f"{scratch}/ck1", fmt="parquet", path=out))
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == sorted(
+        [("a", "x\r"), ("a", ""), ("a", "y z"), ("b", "only")])
+    whole = f"{scratch}/whole"
+    sinks.drain(sinks.start(tagged_text_streams(spark, intakes, whole_file=True), f"{scratch}/ck2", fmt="parquet", path=whole))
+    got = {r.key: r.value for r in spark.read.parquet(whole).collect()}
+    assert got == {"a": "x\r\n\ny z\n", "b": "only\n"}
+
+
+def test_decode_binary_payloads(spark):
+    from tessera.operators.http import decode_messages
+
+    raw = spark.createDataFrame([(bytearray("数据".encode()), None, "t", 0, 1, T0)],
+                                "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    r = decode_messages(raw).first()
+    assert (r.key, r.value, r.offset) == ("数据", None, 1)

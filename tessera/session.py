@@ -29,20 +29,27 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only when that is unset (a local run or a
-    test) is a fresh temporary folder taken and registered as the checkpoint folder.
+    test) is a fresh temporary folder taken, once per Spark application, and registered as the
+    checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or _LOCAL_ROOTS.get(sc.applicationId)
+        or sc.getCheckpointDir()
+    )
     if not root:
         root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -35,6 +35,24 @@ def _fields(value: Column) -> Column:
     return F.split(cleaned, "\t", -1)
 
 
+# A valid record: 29 tab-separated fields, the first two and the last base-10 integers, at most
+# one carriage return at the very end.  The pattern is linear: no field can contain a tab.
+RECORD_SHAPE = r"^[+-]?[0-9]+\t[+-]?[0-9]+(\t[^\t]*){26}\t[+-]?[0-9]+\r?\z"
+
+
+def is_valid_record(value: Column) -> Column:
+    """True when the message value is a valid record; one regular-expression pass plus range
+    checks of the three integer fields, without splitting the value into an array."""
+    cleaned = F.when(value.endswith("\r"), F.substring(value, F.lit(1), F.length(value) - 1)).otherwise(value)
+    first = F.substring_index(value, "\t", 1)
+    second = F.substring_index(F.substring_index(value, "\t", 2), "\t", -1)
+    last = F.substring_index(cleaned, "\t", -1)
+    in_range = (
+        first.try_cast("bigint").isNotNull() & second.try_cast("bigint").isNotNull() & last.try_cast("bigint").isNotNull()
+    )
+    return F.coalesce(value.rlike(RECORD_SHAPE) & in_range, F.lit(False))
+
+
 def reject_reason(value: Column) -> Column:
     """Why a message value is not a valid record, or null when it is valid."""
     parts = _fields(value)
@@ -43,10 +61,10 @@ def reject_reason(value: Column) -> Column:
     for name in HTTP_LONG_FIELDS:
         idx = HTTP_FIELDS.index(name)
         checks.append((long_or_null(F.get(parts, idx)).isNull(), f"{name} is not an integer"))
-    expr = None
+    expr = F.when(is_valid_record(value), F.lit(None).cast("string"))
     for cond, reason in checks:
         reason_col = reason if isinstance(reason, Column) else F.lit(reason)
-        expr = F.when(cond, reason_col) if expr is None else expr.when(cond, reason_col)
+        expr = expr.when(cond, reason_col)
     return expr
 
 
@@ -68,13 +86,18 @@ def unique_messages(feed: DataFrame) -> DataFrame:
 
 def valid_messages(feed: DataFrame) -> DataFrame:
     """Messages holding a valid record, once each.  The validity test runs before the shuffle."""
-    return unique_messages(feed.where(reject_reason(F.col("value")).isNull()))
+    return unique_messages(feed.where(is_valid_record(F.col("value"))))
 
 
 def http_records(feed: DataFrame) -> DataFrame:
-    """Valid records once per message, with their message position, key and arrival time."""
-    msgs = valid_messages(feed)
-    return msgs.select(*MESSAGE_KEY, "key", "timestamp", *parsed_fields(F.col("value")))
+    """Valid records once per message, with their message position, key and arrival time.
+
+    Records are parsed in the scan stage, before the de-duplicating shuffle: copies of a message
+    are equal, so their parsed rows are equal too, and the parse runs with the full parallelism of
+    the input splits.
+    """
+    ok = feed.where(is_valid_record(F.col("value")))
+    return ok.select(*MESSAGE_KEY, "key", "timestamp", *parsed_fields(F.col("value"))).distinct()
 
 
 @dataclass
@@ -86,12 +109,10 @@ class ParsedFeed:
 def parse_feed(feed: DataFrame, load_date: str) -> ParsedFeed:
     """Split landed messages into the typed record table (with ``CREATE_DATE``) and a quarantine of
     rejected messages with their position and reason."""
-    records = valid_messages(feed).select(
-        *parsed_fields(F.col("value")), F.lit(load_date).alias("CREATE_DATE")
-    )
+    records = http_records(feed).select(*HTTP_FIELDS, F.lit(load_date).alias("CREATE_DATE"))
     rejects = (
-        feed.select(*MESSAGE_KEY, "value", reject_reason(F.col("value")).alias("reason"))
-        .where(F.col("reason").isNotNull())
+        feed.where(~is_valid_record(F.col("value")))
+        .select(*MESSAGE_KEY, "value", reject_reason(F.col("value")).alias("reason"))
         .distinct()
     )
     return ParsedFeed(records, rejects)

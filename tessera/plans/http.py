@@ -102,13 +102,16 @@ def sample_subscribers(spark: SparkSession, tables_dir: str, n: int = 10, seed:
     return http.sample_subscribers(feed(spark, tables_dir), n, seed)
 
 
-def udaf_average(spark: SparkSession, tables_dir: str, salts: int = 256) -> DataFrame:
+def udaf_average(spark: SparkSession, tables_dir: str, salts: int | None = None) -> DataFrame:
     """Mean request duration per site through an aggregate registered for SQL.
 
-    A grouped pandas aggregate has no partial step, so the SQL calls it on (site, salt) groups of
-    bounded size and recombines the exact mean from the per-group means weighted by their counts;
-    a busy site is spread over ``salts`` tasks.
+    A grouped pandas aggregate has no partial step, so the SQL calls it on (site, salt) groups and
+    recombines the exact mean from the per-group means weighted by their counts; a busy site is
+    spread over ``salts`` groups (by default as many as shuffle partitions, which a cluster sizes
+    to its data).
     """
+    if salts is None:
+        salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     extensions.register_average(spark, "avg_duration_ms")
     view = f"http_durations_{session_tag(tables_dir)}"
     records(spark, tables_dir).select(

@@ -1,17 +1,16 @@
 """Extension points for a user's own Python logic, each on the vectorised (Arrow) path.
 
 * :func:`register_average` registers a grouped-aggregate pandas UDF callable from SQL.
-* :func:`mergeable_aggregate` runs a user aggregator with ``zero``, ``reduce``, ``merge`` and
-  ``finish`` steps: partial states are built per partition and key in ``mapInPandas`` and only
-  those small states are shuffled and merged in ``applyInPandas``, so a key with very many rows
-  is combined before the shuffle, like a built-in partial aggregate.
+* :func:`mergeable_aggregate` runs a user aggregator with a vectorised ``partial`` step (one
+  state row per key and batch) and a vectorised ``final`` merge of those small states after a
+  shuffle by key, so a key with very many rows is combined before the shuffle, like a built-in
+  partial aggregate.
 * :func:`map_rows`, :func:`map_partitions` and :func:`foreach_partition` cover per-row and
   per-partition user code.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -40,39 +39,35 @@ def register_average(spark: SparkSession, name: str = "my_average"):
 def mergeable_aggregate(
     df: DataFrame,
     keys: list[str],
-    zero: Callable[[], Any],
-    reduce: Callable[[Any, pd.DataFrame], Any],
-    merge: Callable[[Any, Any], Any],
-    finish: Callable[[Any], dict],
+    partial: Callable[[pd.DataFrame], pd.DataFrame],
+    final: Callable[[pd.DataFrame], pd.DataFrame],
+    state_schema: str,
     result_schema: str,
 ) -> DataFrame:
     """A user aggregate over whole records whose result does not depend on how rows are split.
 
-    ``reduce(state, rows)`` folds a pandas frame of one key's rows into a state, ``merge``
-    combines two states and ``finish`` turns a state into the output columns (a dict).  States are
-    pickled between the two phases.
+    ``partial(rows)`` turns one Arrow batch of rows (any keys) into one state row per key, with
+    the key columns and the ``state_schema`` columns.  ``final(states)`` merges state rows into one
+    result row per key (key columns and ``result_schema`` columns); it receives every state of
+    each key it sees.  States are built in ``mapInPandas`` before the shuffle, so a key with very
+    many rows sends one small state per batch; the states are then hash-partitioned by key and
+    each partition's states are merged in one vectorised call, not one call per key.
     """
-    key_schema = ", ".join(f"{k} {dict(df.dtypes)[k]}" for k in keys)
+    types = dict(df.dtypes)
+    key_schema = ", ".join(f"{k} {types[k]}" for k in keys)
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict = {}
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for key, rows in pdf.groupby(keys, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                states[key] = reduce(states.get(key, zero()), rows)
-        out = [dict(zip(keys, k), _state=pickle.dumps(s)) for k, s in states.items()]
-        yield pd.DataFrame(out, columns=[*keys, "_state"])
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = zero()
-        for blob in pdf["_state"]:
-            state = merge(state, pickle.loads(blob))
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(finish(state))
-        return pd.DataFrame([row])
-
-    partials = df.mapInPandas(partial, f"{key_schema}, _state binary")
-    return partials.groupBy(*keys).applyInPandas(final, f"{key_schema}, {result_schema}")
+            if len(pdf):
+                yield partial(pdf)
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [pdf for pdf in batches if len(pdf)]
+        if frames:
+            yield final(pd.concat(frames, ignore_index=True))
+
+    states = df.mapInPandas(partials, f"{key_schema}, {state_schema}")
+    return states.repartition(*keys).mapInPandas(merge, f"{key_schema}, {result_schema}")
 
 
 def map_rows(df: DataFrame, fn: Callable[[pd.Series], pd.Series], col: str, return_type: str, name: str) -> DataFrame:

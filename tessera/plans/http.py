@@ -129,41 +129,47 @@ def udaf_average(spark: SparkSession, tables_dir: str, salts: int | None = None)
     )
 
 
-def _traffic_zero():
-    return {"requests": 0, "total": 0, "max": None, "sites": set()}
+TRAFFIC_STATE = "requests bigint, total_bytes bigint, max_bytes bigint, sites array<string>"
 
 
-def _traffic_reduce(state, rows):
+def _traffic_partial(rows):
+    """Per subscriber in one batch: requests, byte sums and maximum, distinct sites."""
     import pandas as pd
 
-    up = pd.to_numeric(rows["UpPayLoad"].where(rows["UpPayLoad"].str.fullmatch(r"[+-]?[0-9]+", na=False)), errors="coerce")
-    down = pd.to_numeric(rows["DownPayLoad"].where(rows["DownPayLoad"].str.fullmatch(r"[+-]?[0-9]+", na=False)), errors="coerce")
-    both = (up + down).dropna()
-    state["requests"] += len(rows)
-    state["total"] += int(both.sum()) if len(both) else 0
-    if len(both):
-        m = int(both.max())
-        state["max"] = m if state["max"] is None else max(state["max"], m)
-    state["sites"].update(rows["Domain"].dropna().tolist())
-    return state
-
+    def integers(col):
+        text = rows[col].where(rows[col].str.fullmatch(r"[+-]?[0-9]+", na=False))
+        return text.map(lambda v: int(v) if isinstance(v, str) else None)
+
+    both = integers("UpPayLoad").combine(integers("DownPayLoad"), lambda a, b: None if a is None or b is None else a + b)
+    frame = pd.DataFrame({"msisdn": rows["msisdn"], "b": both, "site": rows["Domain"]})
+    out = []
+    for key, g in frame.groupby("msisdn", sort=False):
+        vals = [v for v in g["b"] if v is not None and v == v]
+        out.append({
+            "msisdn": key,
+            "requests": len(g),
+            "total_bytes": int(sum(vals)),
+            "max_bytes": int(max(vals)) if vals else None,
+            "sites": sorted({s for s in g["site"] if isinstance(s, str)}),
+        })
+    return pd.DataFrame(out, columns=["msisdn", "requests", "total_bytes", "max_bytes", "sites"]).astype(
+        {"requests": "int64", "total_bytes": "int64", "max_bytes": "Int64"}
+    )
 
-def _traffic_merge(a, b):
-    a["requests"] += b["requests"]
-    a["total"] += b["total"]
-    if b["max"] is not None:
-        a["max"] = b["max"] if a["max"] is None else max(a["max"], b["max"])
-    a["sites"] |= b["sites"]
-    return a
 
+def _traffic_final(states):
+    """Merge the partial states of every subscriber present."""
+    import pandas as pd
 
-def _traffic_finish(state):
-    return {
-        "requests": state["requests"],
-        "total_bytes": state["total"],
-        "max_bytes": state["max"],
-        "sites": sorted(state["sites"], key=lambda s: s.encode("utf-8")),
-    }
+    grouped = states.groupby("msisdn", sort=False)
+    out = grouped.agg(requests=("requests", "sum"), total_bytes=("total_bytes", "sum"), max_bytes=("max_bytes", "max"))
+    sites = states[["msisdn", "sites"]].explode("sites").dropna()
+    merged = sites.groupby("msisdn", sort=False)["sites"].agg(lambda v: sorted(set(v), key=lambda x: x.encode("utf-8")))
+    out = out.join(merged.rename("sites")).reset_index()
+    out["sites"] = out["sites"].map(lambda v: v if isinstance(v, list) else [])
+    return out.astype({"requests": "int64", "total_bytes": "int64", "max_bytes": "Int64"})[
+        ["msisdn", "requests", "total_bytes", "max_bytes", "sites"]
+    ]
 
 
 def mergeable_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,10 +177,7 @@ def mergeable_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = records(spark, tables_dir).where(F.col("MSISDN") != "").select(
         F.col("MSISDN").alias("msisdn"), "UpPayLoad", "DownPayLoad", "Domain"
     )
-    return extensions.mergeable_aggregate(
-        recs, ["msisdn"], _traffic_zero, _traffic_reduce, _traffic_merge, _traffic_finish,
-        "requests bigint, total_bytes bigint, max_bytes bigint, sites array<string>",
-    )
+    return extensions.mergeable_aggregate(recs, ["msisdn"], _traffic_partial, _traffic_final, TRAFFIC_STATE, TRAFFIC_STATE)
 
 
 def http_field_functions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -211,9 +211,11 @@ COUNTER_FAMILY = "C"
 _COUNTER_EVENT_SCHEMA = "op_id long, value string"
 
 
-def _fold_counter(pdf):
-    """Replay one counter cell's events in op order and return each increment's written value.
+def _fold_counters(batches):
+    """Replay counter events in (counter, op) order and emit each increment's written value.
 
+    The events arrive sorted by counter and op id within the partition; state (the counter cell's
+    versions) is kept for the current counter only and carried across Arrow batch boundaries.
     Events: stored versions (op_id -1), puts, deletes covering the cell and increments.  An
     increment reads the current version (largest ts, then largest value in byte order), adds its
     amount to it when it is an integer (else to 0) and writes the total at its own ts, replacing
@@ -221,28 +223,33 @@ def _fold_counter(pdf):
     """
     import pandas as pd
 
+    current_key = None
     versions: dict[int, set[str]] = {}
-    ids, values = [], []
-    pdf = pdf.sort_values("op_id", kind="stable")
-    for kind, op_id, ts, value, amount in zip(pdf["kind"], pdf["op_id"], pdf["ts"], pdf["value"], pdf["amount"]):
-        if kind == "delete":
-            versions.clear()
-        elif kind == "stored":
-            versions.setdefault(int(ts), set()).add(value)
-        elif kind == "put":
-            versions[int(ts)] = {value}
-        else:
-            base = 0
-            if versions:
-                top = versions[max(versions)]
-                current = max(top, key=lambda v: v.encode("utf-8"))
-                if _is_long(current):
-                    base = int(current)
-            total = _wrap64(base + int(amount))
-            versions[int(ts)] = {str(total)}
-            ids.append(int(op_id))
-            values.append(str(total))
-    return pd.DataFrame({"op_id": pd.Series(ids, dtype="int64"), "value": pd.Series(values, dtype="object")})
+    for pdf in batches:
+        ids, values = [], []
+        cols = zip(pdf["row_key"], pdf["qualifier"], pdf["kind"], pdf["op_id"], pdf["ts"], pdf["value"], pdf["amount"])
+        for row_key, qualifier, kind, op_id, ts, value, amount in cols:
+            if (row_key, qualifier) != current_key:
+                current_key = (row_key, qualifier)
+                versions = {}
+            if kind == "delete":
+                versions.clear()
+            elif kind == "stored":
+                versions.setdefault(int(ts), set()).add(value)
+            elif kind == "put":
+                versions[int(ts)] = {value}
+            else:
+                base = 0
+                if versions:
+                    top = versions[max(versions)]
+                    current = max(top, key=lambda v: v.encode("utf-8"))
+                    if _is_long(current):
+                        base = int(current)
+                total = _wrap64(base + int(amount))
+                versions[int(ts)] = {str(total)}
+                ids.append(int(op_id))
+                values.append(str(total))
+        yield pd.DataFrame({"op_id": pd.Series(ids, dtype="int64"), "value": pd.Series(values, dtype="object")})
 
 
 def _is_long(text) -> bool:
@@ -281,8 +288,9 @@ def well_formed(ops: DataFrame) -> DataFrame:
 def counter_values(cells: DataFrame, ops: DataFrame) -> DataFrame:
     """The value each increment writes, as ``(op_id, value)``.
 
-    Only the events touching one counter cell are grouped together (its stored versions, puts,
-    covering deletes and increments), and each group is folded in op order.
+    The events touching counter cells (stored versions, puts, covering deletes and increments) are
+    hash-partitioned by counter and sorted by op id within each partition, then folded in one pass
+    per partition; memory holds the versions of one counter at a time.
     """
     inc = ops.where(F.col("op") == "increment").select(
         "op_id", "row_key", "qualifier", "ts", "amount"
@@ -317,7 +325,8 @@ def counter_values(cells: DataFrame, ops: DataFrame) -> DataFrame:
     increments = inc.select("op_id", "row_key", "qualifier", "ts", F.lit(None).cast("string").alias("value"),
                             "amount", F.lit("increment").alias("kind"))
     events = stored.unionByName(puts).unionByName(covering).unionByName(increments)
-    return events.groupBy("row_key", "qualifier").applyInPandas(_fold_counter, _COUNTER_EVENT_SCHEMA)
+    ordered = events.repartition("row_key", "qualifier").sortWithinPartitions("row_key", "qualifier", "op_id")
+    return ordered.mapInPandas(_fold_counters, _COUNTER_EVENT_SCHEMA)
 
 
 def apply_batch(cells: DataFrame, ops: DataFrame) -> DataFrame:

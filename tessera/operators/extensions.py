@@ -86,15 +86,28 @@ def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sc
     return df.mapInPandas(run, schema)
 
 
-def foreach_partition(df: DataFrame, open_writer: Callable[[], Any], write: Callable[[Any, Any], None], close: Callable[[Any], None]) -> None:
-    """Executor-side output with one resource (connection, file) per partition."""
+def foreach_partition(
+    df: DataFrame,
+    open_writer: Callable[[], Any],
+    write: Callable[[Any, Any], None],
+    close: Callable[[Any], None],
+    abort: Callable[[Any], None] | None = None,
+) -> None:
+    """Executor-side output with one resource (connection, file) per partition.
+
+    ``close`` commits the partition's output after its last row; when writing fails, ``abort``
+    (or, without one, ``close``) releases the resource and the error fails the task, which Spark
+    retries.
+    """
 
     def run(rows):
         resource = open_writer()
         try:
             for row in rows:
                 write(resource, row)
-        finally:
-            close(resource)
+        except BaseException:
+            (abort or close)(resource)
+            raise
+        close(resource)
 
     df.foreachPartition(run)

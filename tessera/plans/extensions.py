@@ -60,19 +60,40 @@ def map_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def foreach_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Blocklist words written by executors, one output file per partition, then read back."""
+    """Blocklist words written by executors, one output file per partition, then read back.
+
+    Each task writes to a file private to its attempt and renames it to a name fixed by the
+    partition id when done, so a retried or speculative task replaces its partition's file
+    instead of adding a second one.
+    """
     import os
 
     out = new_run_dir(spark, "foreach_partition")
     words = load_table(spark, tables_dir, "blocklist").select("word")
 
     def open_writer():
-        import uuid
+        from pyspark import TaskContext
 
+        ctx = TaskContext.get()
         os.makedirs(out, exist_ok=True)
-        return open(os.path.join(out, f"part-{uuid.uuid4().hex}.txt"), "w", encoding="utf-8")
+        final = os.path.join(out, f"part-{ctx.partitionId():05d}.txt")
+        tmp = os.path.join(out, f".part-{ctx.partitionId():05d}.attempt-{ctx.attemptNumber()}")
+        return open(tmp, "w", encoding="utf-8"), tmp, final
+
+    def write(resource, row):
+        resource[0].write(row.word + "\n")
+
+    def close(resource):
+        handle, tmp, final = resource
+        handle.close()
+        os.replace(tmp, final)
+
+    def abort(resource):
+        handle, tmp, _ = resource
+        handle.close()
+        os.remove(tmp)
 
-    X.foreach_partition(words, open_writer, lambda f, row: f.write(row.word + "\n"), lambda f: f.close())
+    X.foreach_partition(words, open_writer, write, close, abort)
     return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("word"))
 
 

@@ -110,21 +110,51 @@ def line_hour_stats(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     )
 
 
+TRIP_ORDER = ["begin_time", "line_id", "bus_id", "station_from", "station_to", "end_time", "recv_time"]
+
+
 def trip_chain(trips: DataFrame) -> DataFrame:
-    """Each card's trips in time order with the neighbouring trips' line and stations."""
-    t = compact_trips(trips.where(F.col("card_id").isNotNull()))
-    w = Window.partitionBy("card_id").orderBy("begin_time", "line_id", "bus_id", "station_from", "station_to", "end_time", "recv_time")
-    chained = t.select(
-        "card_id",
-        "begin_time",
-        "line_id",
-        "bus_id",
-        "station_from",
-        F.row_number().over(w).alias("pos"),
-        F.lag("line_id").over(w).alias("prev_line"),
-        F.lag("station_to").over(w).alias("prev_to"),
-        F.lead("line_id").over(w).alias("next_line"),
-        F.lead("station_from").over(w).alias("next_from"),
+    """Each card's trips in time order with the neighbouring trips' line and stations.
+
+    A very busy card must not put its whole history in one task, so trips are numbered and linked
+    within (card, boarding day) first.  A small summary per (card, day) (its trip count and its
+    first and last trip) then gives each day its position offset and the neighbours across day
+    edges; that summary has one row per card-day, far fewer than trips.
+    """
+    t = compact_trips(trips.where(F.col("card_id").isNotNull())).withColumn("_day", F.substring("begin_time", 1, 8))
+    order = F.struct(*[F.col(c) for c in TRIP_ORDER])
+    w = Window.partitionBy("card_id", "_day").orderBy(*TRIP_ORDER)
+    local = t.select(
+        "card_id", "_day", "begin_time", "line_id", "bus_id", "station_from",
+        F.row_number().over(w).alias("_i"),
+        F.count(F.lit(1)).over(Window.partitionBy("card_id", "_day")).alias("_n"),
+        F.lag("line_id").over(w).alias("_prev_line"),
+        F.lag("station_to").over(w).alias("_prev_to"),
+        F.lead("line_id").over(w).alias("_next_line"),
+        F.lead("station_from").over(w).alias("_next_from"),
+    )
+    days = t.groupBy("card_id", "_day").agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.min_by(F.struct("line_id", "station_from"), order).alias("_first"),
+        F.max_by(F.struct("line_id", "station_to"), order).alias("_last"),
+    )
+    wd = Window.partitionBy("card_id").orderBy("_day")
+    edges = days.select(
+        "card_id", "_day",
+        F.coalesce(F.sum("_cnt").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(wd).alias("_day_before"),
+        F.lead("_first").over(wd).alias("_day_after"),
+    )
+    joined = local.join(edges, ["card_id", "_day"])
+    first_of_day = F.col("_i") == 1
+    last_of_day = F.col("_i") == F.col("_n")
+    chained = joined.select(
+        "card_id", "begin_time", "line_id", "bus_id", "station_from",
+        (F.col("_offset") + F.col("_i")).cast("int").alias("pos"),
+        F.when(first_of_day, F.col("_day_before.line_id")).otherwise(F.col("_prev_line")).alias("prev_line"),
+        F.when(first_of_day, F.col("_day_before.station_to")).otherwise(F.col("_prev_to")).alias("prev_to"),
+        F.when(last_of_day, F.col("_day_after.line_id")).otherwise(F.col("_next_line")).alias("next_line"),
+        F.when(last_of_day, F.col("_day_after.station_from")).otherwise(F.col("_next_from")).alias("next_from"),
     )
     return chained.withColumn("transfer", F.coalesce(F.col("prev_to") == F.col("station_from"), F.lit(False)))
 

@@ -113,7 +113,8 @@ c AS (
   SELECT card_id, begin_time, line_id, bus_id, station_from, station_to,
     row_number() OVER w AS pos, lag(line_id) OVER w AS prev_line, lag(station_to) OVER w AS prev_to,
     lead(line_id) OVER w AS next_line, lead(station_from) OVER w AS next_from
-  FROM t WINDOW w AS (PARTITION BY card_id ORDER BY begin_time, line_id, bus_id, station_from, station_to, end_time, recv_time)
+  FROM t WINDOW w AS (PARTITION BY card_id ORDER BY begin_time NULLS FIRST, line_id NULLS FIRST, bus_id NULLS FIRST,
+    station_from NULLS FIRST, station_to NULLS FIRST, end_time NULLS FIRST, recv_time NULLS FIRST)
 )
 SELECT card_id, begin_time, line_id, bus_id, station_from, pos::INT AS pos, prev_line, prev_to, next_line, next_from,
   coalesce(prev_to = station_from, false) AS transfer

@@ -183,15 +183,37 @@ def update_existing(cells: DataFrame, puts: DataFrame) -> DataFrame:
     return merge_puts(cells, puts.join(existing, "row_key", "left_semi"))
 
 
-def counter_running_totals(ops: DataFrame) -> DataFrame:
-    """For each increment: the counter's running value after it (by ts, then op_id) and its total."""
+def counter_running_totals(ops: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
+    """For each increment: the counter's running value after it (by ts, then op_id) and its total.
+
+    A counter with a very large number of increments is not summed in one task: running sums are
+    taken within (counter, ts bucket), and each bucket's offset is the sum of the earlier buckets,
+    from a summary with one row per counter and bucket.  Null amounts add nothing; a running value
+    is null only while no amount has been seen.
+    """
     inc = ops.where(F.col("op") == "increment").select("op_id", *CELL, "ts", "amount")
-    counter = Window.partitionBy(*CELL)
-    ordered = counter.orderBy("ts", "op_id").rowsBetween(Window.unboundedPreceding, 0)
-    return inc.select(
+    # Increments without a version time sort first, so they form the lowest bucket.
+    inc = inc.withColumn("_b", F.coalesce(F.floor(F.col("ts") / F.lit(bucket_ms)), F.lit(-(2**63)).cast("bigint")))
+    local_w = Window.partitionBy(*CELL, "_b").orderBy("ts", "op_id").rowsBetween(Window.unboundedPreceding, 0)
+    local = inc.withColumn("_run", F.sum("amount").over(local_w))
+    buckets = inc.groupBy(*CELL, "_b").agg(F.sum("amount").alias("_bsum"))
+    bw = Window.partitionBy(*CELL).orderBy("_b")
+    offsets = buckets.select(
+        *CELL, "_b",
+        F.sum("_bsum").over(bw.rowsBetween(Window.unboundedPreceding, -1)).alias("_off"),
+        F.sum("_bsum").over(Window.partitionBy(*CELL)).alias("_total"),
+    )
+    keys = [*CELL, "_b"]
+    o = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_off", "_total")
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys])
+    joined = local.join(o, cond)
+    running = F.when(F.col("_off").isNull() & F.col("_run").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(F.col("_run"), F.lit(0))
+    )
+    return joined.select(
         "op_id", *CELL, "ts", "amount",
-        F.sum("amount").over(ordered).cast("bigint").alias("running"),
-        F.sum("amount").over(counter).cast("bigint").alias("total"),
+        running.cast("bigint").alias("running"),
+        F.col("_total").cast("bigint").alias("total"),
     )
 
 

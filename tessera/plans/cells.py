@@ -181,7 +181,7 @@ SELECT DISTINCT * FROM (
 
 CELL_COUNTERS_SQL = """
 SELECT op_id, row_key, family, qualifier, ts, amount,
-  sum(amount) OVER (PARTITION BY row_key, family, qualifier ORDER BY ts, op_id ROWS UNBOUNDED PRECEDING)::BIGINT AS running,
+  sum(amount) OVER (PARTITION BY row_key, family, qualifier ORDER BY ts NULLS FIRST, op_id ROWS UNBOUNDED PRECEDING)::BIGINT AS running,
   sum(amount) OVER (PARTITION BY row_key, family, qualifier)::BIGINT AS total
 FROM cell_ops WHERE op = 'increment'"""
 

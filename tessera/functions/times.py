@@ -68,3 +68,10 @@ def utc_date(ts: Column) -> Column:
 def add_whole_days(ts: Column, days: int) -> Column:
     """Move an instant by whole 24-hour days in 64-bit milliseconds (no calendar rules)."""
     return F.timestamp_millis(F.unix_millis(ts) + F.lit(days * MS_PER_DAY))
+
+
+def today_stamp() -> str:
+    """Today's UTC date as ``yyyyMMdd``: the default load date of a daily load."""
+    import datetime as dt
+
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d")

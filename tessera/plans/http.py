@@ -31,10 +31,14 @@ def _table_names(spark: SparkSession) -> tuple[str, str, str, str]:
 
 def load_http_log(
     spark: SparkSession, messages: DataFrame, table: str, location: str, rejects_table: str,
-    rejects_location: str, load_date: str,
+    rejects_location: str, load_date: str | None = None,
 ) -> tables.LoadReport:
     """Parse a batch of landed messages into the date-partitioned record table and quarantine the
-    rest.  The load replaces its own ``CREATE_DATE`` partition, so a re-run adds nothing."""
+    rest.  The load replaces its own ``CREATE_DATE`` partition (today's UTC date unless given), so
+    a re-run adds nothing."""
+    from tessera.functions.times import today_stamp
+
+    load_date = load_date or today_stamp()
     parsed = http.parse_feed(messages, load_date)
     record_cols = [(f.name, f.dataType.simpleString()) for f in HTTP_RECORD_SCHEMA.fields] + [("CREATE_DATE", "string")]
     tables.ensure_table(spark, table, record_cols, location, ["CREATE_DATE"])

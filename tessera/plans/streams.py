@@ -208,13 +208,17 @@ def stream_bus_top3(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFra
     return jobs.busiest_buses(settled, n)
 
 
-def ingest_http_stream(messages: DataFrame, table_dir: str, rejects_dir: str, checkpoint_dir: str, load_date: str,
+def ingest_http_stream(messages: DataFrame, table_dir: str, rejects_dir: str, checkpoint_dir: str, load_date: str | None = None,
                        available_now: bool = True, processing_time: str = "10 seconds", timeout_s: float = 600.0,
                        dedup_delay: str | None = "2 days") -> list[dict]:
     """Continuously parse landed messages into the ``CREATE_DATE``-partitioned Parquet table and
     quarantine bad ones.  Both outputs are exactly-once file sinks with their own saved progress,
     so stops and restarts neither lose nor repeat messages; empty batches write nothing.  Returns
-    the per-batch row counts observed in the record stream."""
+    the per-batch row counts observed in the record stream.  ``load_date`` defaults to the UTC
+    date the stream starts."""
+    from tessera.functions.times import today_stamp
+
+    load_date = load_date or today_stamp()
     records = jobs.http_stream_records(messages, load_date, dedup_delay).observe(
         "ingested", F.count(F.lit(1)).alias("rows")
     )

@@ -34,7 +34,7 @@ def _snapshot(spark: SparkSession, stream: DataFrame, name: str, schema: T.Struc
     """Run a complete-mode aggregate and return its last snapshot."""
     base = new_run_dir(spark, name)
     out = f"{base}/snapshots"
-    q = sinks.start(stream, f"{base}/checkpoint", output_mode="complete", foreach_batch=sinks.batch_folder_writer(out))
+    q = sinks.start(stream, f"{base}/checkpoint", output_mode="complete", foreach_batch=sinks.snapshot_writer(out))
     sinks.drain(q)
     return sinks.latest_snapshot(sinks.read_batches(spark, out, schema))
 

@@ -36,7 +36,7 @@ def test_running_and_batch_counts_survive_restart(spark, scratch):
         sinks.drain(sinks.start(s, f"{ck}/b", foreach_batch=sinks.batch_folder_writer(out, jobs.batch_word_counts)))
         s2 = file_stream(spark, intake, TEXT_LINE_SCHEMA, max_files_per_trigger=1)
         sinks.drain(sinks.start(jobs.running_counts(s2), f"{ck}/r", output_mode="complete",
-                                foreach_batch=sinks.batch_folder_writer(snap)))
+                                foreach_batch=sinks.snapshot_writer(snap)))
 
     run()
     land(spark, intake, "f3", text_rows(20, ["a c"], [5]), TEXT_LINE_SCHEMA)
@@ -52,6 +52,8 @@ def test_running_and_batch_counts_survive_restart(spark, scratch):
 
     latest = sinks.latest_snapshot(sinks.read_batches(spark, snap, WORD_COUNT_SCHEMA))
     assert {r.word: r["count"] for r in latest.collect()} == {"a": 3, "b": 2, "c": 2, "": 2}
+    # Each run keeps only its own newest snapshot: the first run's last one and the second run's.
+    assert sorted(os.listdir(snap)) == ["batch=1", "batch=2"]
 
 
 def test_seeded_counts_across_batches_and_restart(spark, scratch):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import DECIMAL_TEXT, long_or_null
 from tessera.functions.text import word_tokens
 from tessera.functions.times import add_whole_days, format_utc, parse_time_formats
+from tessera.sources.files import json_column
 
 
 def flatten(docs: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def json_round_trip(docs: DataFrame, index_name: str = "people", schema: str = P
     rendered = people.select(
         "doc_id", F.to_json(F.col("fields"), {"ignoreNullFields": "false"}).alias("json")
     )
-    parsed = rendered.withColumn("r", F.from_json(F.col("json"), schema))
+    parsed = json_column(rendered, "json", schema, "r")
     age_num = long_or_null(F.col("r.age"))
     return parsed.select(
         "doc_id",

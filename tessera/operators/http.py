@@ -78,17 +78,6 @@ def parsed_fields(value: Column) -> list[Column]:
     return out
 
 
-def unique_messages(feed: DataFrame) -> DataFrame:
-    """One row per message: copies landed twice share topic, partition and offset and are equal,
-    so a hash distinct over the message columns keeps one of each."""
-    return feed.select("key", "value", *MESSAGE_KEY, "timestamp").distinct()
-
-
-def valid_messages(feed: DataFrame) -> DataFrame:
-    """Messages holding a valid record, once each.  The validity test runs before the shuffle."""
-    return unique_messages(feed.where(is_valid_record(F.col("value"))))
-
-
 def http_records(feed: DataFrame) -> DataFrame:
     """Valid records once per message, with their message position, key and arrival time.
 

@@ -114,13 +114,3 @@ def column_stats(df: DataFrame, keys: list[str], col: str) -> DataFrame:
         F.sum(col).alias("sum"), F.avg(col).alias("avg"), F.min(col).alias("min"), F.max(col).alias("max"),
         F.count(col).alias("count"),
     )
-
-
-def with_rank_columns(df: DataFrame, partition: list[str], order: list[Column]) -> DataFrame:
-    """Rank, dense rank, percent rank, cumulative distribution and quartile within each group."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.select(
-        "*", F.rank().over(w).alias("rnk"), F.dense_rank().over(w).alias("dense_rnk"),
-        F.percent_rank().over(w).alias("pct_rank"), F.cume_dist().over(w).alias("cume"),
-        F.ntile(4).over(w).alias("quartile"),
-    )

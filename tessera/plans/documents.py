@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import documents as D
 from tessera.session import load_table, new_run_dir
+from tessera.sources import files
 
 
 def docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def documents_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = D.content_addressed(docs(spark, tables_dir))
     base = new_run_dir(spark, "documents_write")
     out.write.parquet(f"{base}/parquet")
-    out.write.json(f"{base}/json")
+    files.write_json(out, f"{base}/json")
     return spark.read.schema("doc_id STRING, fields MAP<STRING,STRING>").json(f"{base}/json")
 
 

@@ -30,7 +30,7 @@ def text_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     and read back."""
     lines = load_table(spark, tables_dir, "text_feed")
     path = new_run_dir(spark, "text_write")
-    lines.select("line").write.option("lineSep", "\n").text(path)
+    files.write_text(lines, "line", path)
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
 
 

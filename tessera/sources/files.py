@@ -40,8 +40,8 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def write_text(df: DataFrame, col: str, path: str, mode: str = "errorifexists") -> None:
-    """One line per row from one column rendered as text."""
-    df.select(F.col(col).cast("string").alias("value")).write.mode(mode).text(path)
+    """One line per row from one column rendered as text, each ended by ``\n``."""
+    df.select(F.col(col).cast("string").alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def merged_parquet(spark: SparkSession, root: str) -> DataFrame:

@@ -42,10 +42,6 @@ def ensure_table(
                 raise
 
 
-def columns_of(df: DataFrame) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-
-
 @dataclass
 class LoadReport:
     table: str
@@ -91,9 +87,3 @@ def append_new_rows(df: DataFrame, table: str, partition_col: str | None = None)
     fresh.observe(obs, F.count(F.lit(1)).alias("rows")).select(*cols).write.mode("append").insertInto(table)
     spark.sql(f"REFRESH TABLE {table}")
     return LoadReport(table, int(obs.get["rows"]))
-
-
-def add_partition(spark: SparkSession, table: str, spec: dict[str, str]) -> None:
-    """Register a partition written by path so catalog scans see it."""
-    cols = ", ".join(f"`{k}` = '{v}'" for k, v in spec.items())
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({cols})")

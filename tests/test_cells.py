@@ -156,3 +156,11 @@ def test_nest_cells_maps(spark):
     r = C.nest_cells(store).first()
     assert r.families == {"D": {"a": ""}, "M": {"src": "f"}}
     assert C.nest_cells(store.where(F.lit(False))).count() == 0
+
+
+def test_keys_only_scan(spark):
+    store = spark.createDataFrame([("r1", "D", "a", 1, "x"), ("r1", "D", "b", 1, "y"), ("r2", "M", "a", 1, "z")], CELL_DDL)
+    assert sorted(r.row_key for r in C.row_keys(store).collect()) == ["r1", "r2"]
+    assert sorted(r.row_key for r in C.row_keys(store, [("M", "a")]).collect()) == ["r2"]
+    scoped = C.current_cells(store, [("D", "b")]).collect()
+    assert [(r.row_key, r.qualifier) for r in scoped] == [("r1", "b")]

@@ -80,3 +80,16 @@ SELECT index_name, field, count(*) AS docs, count(*) FILTER (WHERE v IS NULL) AS
   count(*) FILTER (WHERE trim(v, ' ') = '') AS empties, min(length(v))::INT AS min_len, max(length(v))::INT AS max_len,
   count(x) AS "numeric", min(x) AS num_min, max(x) AS num_max, avg(x) AS num_mean
 FROM n GROUP BY ALL"""
+
+DOC_JSON_EXPORT_SQL = """
+SELECT doc_id, to_json(fields)::VARCHAR AS json, fields['id'] AS id, fields['name'] AS name, fields['age'] AS age,
+  fields['checkintime'] AS checkintime,
+  CASE WHEN regexp_full_match(fields['age'], '[+-]?[0-9]+') THEN try_cast(fields['age'] AS INT) END AS age_num,
+  trim(fields['name'], ' ') AS name_trim
+FROM doc_store WHERE index_name = 'people'"""
+
+DOCUMENTS_WRITE_SQL = """
+WITH c AS (
+  SELECT map_from_entries(list_sort(list_filter(map_entries(fields), lambda e: e.value IS NOT NULL))) AS f FROM doc_store
+)
+SELECT DISTINCT sha256(to_json(f)::VARCHAR) AS doc_id, f AS fields FROM c"""

@@ -79,3 +79,31 @@ def _pagerank_sql(iterations: int = 10) -> str:
 
 
 PAGERANK_SQL = _pagerank_sql(10)
+
+
+def _regression_sql(iterations: int = 5) -> tuple[str, str]:
+    """Logistic regression unrolled into one CTE per gradient step (the weights of each step are
+    scalar subqueries), and scoring with the final weights: the reference for
+    :func:`logistic_regression` and :func:`classify_points`."""
+    from tessera.operators.regression import default_start_weights
+
+    dims = 10
+    w0 = default_start_weights(dims)
+    parts = ["w0 AS (SELECT " + ", ".join(f"{v!r}::DOUBLE AS w{i}" for i, v in enumerate(w0)) + ")"]
+    for k in range(1, iterations + 1):
+        dot = " + ".join(f"features[{i + 1}] * (SELECT w{i} FROM w{k - 1})" for i in range(dims))
+        coeff = f"(1.0 / (1.0 + exp(-label * ({dot}))) - 1.0) * label"
+        grads = ", ".join(f"(SELECT w{i} FROM w{k - 1}) - sum(c * features[{i + 1}]) AS w{i}" for i in range(dims))
+        parts.append(f"w{k} AS (SELECT {grads} FROM (SELECT features, {coeff} AS c FROM labelled_points))")
+    weights = "WITH " + ",\n".join(parts)
+    fit = weights + (f"\nSELECT unnest(range({dims}))::INT AS index, unnest([" + ", ".join(f"w{i}" for i in range(dims))
+                     + f"]) AS weight FROM w{iterations}")
+    margin = " + ".join(f"features[{i + 1}] * (SELECT w{i} FROM w{iterations})" for i in range(dims))
+    score = weights + f"""
+SELECT point_id, m AS margin, 1.0 / (1.0 + exp(-m)) AS probability,
+  CASE WHEN m >= 0 THEN 1.0 ELSE -1.0 END AS predicted, (CASE WHEN m >= 0 THEN 1.0 ELSE -1.0 END) = label AS correct
+FROM (SELECT point_id, label, {margin} AS m FROM labelled_points)"""
+    return fit, score
+
+
+LOGISTIC_REGRESSION_SQL, CLASSIFY_POINTS_SQL = _regression_sql(5)

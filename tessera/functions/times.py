@@ -40,9 +40,20 @@ def parse_time_formats(c: Column, layouts=("compact", "iso"), epoch_millis: bool
     return F.coalesce(*candidates)
 
 
+# Epoch milliseconds whose microseconds still fit in 64 bits (about +-292,000 years).
+MAX_TIMESTAMP_MS = 9_223_372_036_854
+
+
+def millis_to_timestamp(ms: Column) -> Column:
+    """Epoch milliseconds as a TIMESTAMP; null outside the representable range instead of an
+    overflow error, so one absurd value in a text field cannot fail a whole job."""
+    return F.when(ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
+
+
 def utc_date_of_millis(ms: Column) -> Column:
-    """The UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """The UTC calendar date of an epoch-millisecond value (null outside the timestamp range)."""
+    in_range = ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
+    return F.when(in_range, F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int")))
 
 
 def utc_hour_of_millis(ms: Column) -> Column:

@@ -139,7 +139,7 @@ def bit_columns(df: DataFrame, n: str) -> DataFrame:
 def conditional_columns(df: DataFrame, a: str, b: str) -> DataFrame:
     """Null, NaN and branch handling over two numeric columns."""
     x, y = F.col(a), F.col(b)
-    ratio = x.cast("double") / y.cast("double")
+    ratio = F.try_divide(x.cast("double"), y.cast("double"))
     return df.select(
         "*",
         F.coalesce(y, x, F.lit(0)).alias("first_present"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import long_or_null
-from tessera.functions.times import format_utc, utc_date_of_millis
+from tessera.functions.times import format_utc, millis_to_timestamp, utc_date_of_millis
 from tessera.schemas import HTTP_FIELDS, HTTP_LONG_FIELDS
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -129,8 +129,8 @@ def subscriber_daily_usage(records: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("requests"),
             F.coalesce(F.sum(long_or_null(F.col("UpPayLoad"))), F.lit(0)).cast("bigint").alias("up_bytes"),
             F.coalesce(F.sum(long_or_null(F.col("DownPayLoad"))), F.lit(0)).cast("bigint").alias("down_bytes"),
-            F.timestamp_millis(F.min("BeginTime")).alias("first_begin"),
-            F.timestamp_millis(F.max("BeginTime")).alias("last_begin"),
+            millis_to_timestamp(F.min("BeginTime")).alias("first_begin"),
+            millis_to_timestamp(F.max("BeginTime")).alias("last_begin"),
         )
     )
 
@@ -185,7 +185,7 @@ def to_cells(records: DataFrame, family: str = "D", width: int = 8) -> DataFrame
     """
     rid = record_id(F.col("topic"), F.col("partition"), F.col("offset"))
     suffix = F.when(F.col("MSISDN") != "", F.col("MSISDN")).otherwise(
-        format_utc(F.timestamp_millis(F.col("BeginTime")), "yyyyMMddHHmmss")
+        format_utc(millis_to_timestamp(F.col("BeginTime")), "yyyyMMddHHmmss")
     )
     keyed = records.select(
         F.concat(salt(rid, width), F.lit("-"), suffix).alias("row_key"),
@@ -243,7 +243,7 @@ def sessions(records: DataFrame, gap_ms: int = 10_000, bucket_ms: int = 3_600_00
         F.coalesce((F.col("first") - F.lag("last").over(w2) >= gap_ms).cast("int"), F.lit(1)),
     ).withColumn("_sid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
     return merged.groupBy("id", "_sid").agg(
-        F.timestamp_millis(F.min("first")).alias("session_start"),
+        millis_to_timestamp(F.min("first")).alias("session_start"),
         (F.max("last") - F.min("first")).alias("durationMs"),
         F.sum("n").cast("int").alias("numEvents"),
         F.lit(True).alias("expired"),

@@ -120,7 +120,7 @@ def udaf_average(spark: SparkSession, tables_dir: str, salts: int | None = None)
     view = f"http_durations_{session_tag(tables_dir)}"
     records(spark, tables_dir).select(
         "Domain",
-        (F.col("EndTime") - F.col("BeginTime")).alias("duration_ms"),
+        F.try_subtract(F.col("EndTime"), F.col("BeginTime")).alias("duration_ms"),
         F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(salts)).alias("salt"),
     ).createOrReplaceTempView(view)
     return spark.sql(

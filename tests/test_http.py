@@ -166,3 +166,13 @@ def test_approx_distinct_within_bounds(spark):
     r = http.approx_distinct_subscribers(recs).first()
     assert r.requests == 3000
     assert abs(r.approx_subscribers - 3000) <= 0.15 * 3000
+
+
+def test_extreme_times_do_not_fail_jobs(spark):
+    huge = "9223372036854775807"
+    values = [record(begin=huge, end="-9223372036854775808", resp=huge), record()]
+    recs = http.http_records(messages(spark, values))
+    usage = http.subscriber_daily_usage(recs).collect()
+    assert sorted(r.requests for r in usage) == [1, 1]
+    assert sum(r.day is None and r.first_begin is None for r in usage) == 1
+    assert http.sessions(recs).count() == 2

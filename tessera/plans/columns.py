@@ -89,3 +89,24 @@ FROM bus_trips"""
 JSON_PATH_SQL = """
 SELECT doc_id, to_json(fields)::VARCHAR AS json, fields['name'] AS name, fields['age'] AS age, fields['title'] AS title
 FROM doc_store"""
+
+TIME_CONVERSION_SQL = """
+SELECT card_id, bus_id, recv_time AT TIME ZONE 'UTC' AS recv_time, floor(epoch(recv_time))::BIGINT AS epoch_s,
+  strftime(to_timestamp(floor(epoch(recv_time))::BIGINT) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS local_text,
+  strftime(recv_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS utc_text,
+  recv_time AT TIME ZONE 'Asia/Shanghai' AS zone_wall_clock,
+  recv_time AT TIME ZONE 'UTC' AS back_to_utc,
+  to_timestamp(floor(epoch(recv_time))::BIGINT) AT TIME ZONE 'UTC' AS from_epoch
+FROM bus_trips"""
+
+CONDITIONAL_COLUMNS_SQL = """
+SELECT card_id, station_from, station_to,
+  coalesce(station_to, station_from, 0) AS first_present,
+  CASE WHEN station_from > station_to THEN 'boarding' WHEN station_from < station_to THEN 'alighting' ELSE 'same' END AS larger,
+  CASE WHEN station_from IS NULL THEN -1 ELSE station_from END AS if_null,
+  greatest(station_from, station_to) AS greatest, least(station_from, station_to) AS least,
+  coalesce(isnan(CASE WHEN station_to <> 0 THEN station_from::DOUBLE / station_to END), false) AS ratio_is_nan,
+  CASE WHEN station_to <> 0 THEN station_from::DOUBLE / station_to END AS ratio_or_zero,
+  station_to IS NULL AS y_null, station_to IS NOT NULL AS y_present,
+  -station_from AS negated, station_from IS NOT NULL AS x_present
+FROM bus_trips"""

@@ -100,3 +100,11 @@ def foreach_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
 MAP_ROWS_SQL = "SELECT source_file, line_no, octet_length(encode(line))::BIGINT AS bytes FROM access_lines"
 MAP_PARTITIONS_SQL = "SELECT point_id, features[1] + 100.0 AS x0 FROM labelled_points"
 FOREACH_PARTITION_SQL = "SELECT word FROM blocklist"
+
+FLAT_MAP_ROWS_SQL = """
+WITH t AS (SELECT source_file, line_no, regexp_extract(line, '"[A-Z]+ ([^ "]*)', 1) AS target FROM access_lines),
+q AS (SELECT source_file, line_no, substr(target, strpos(target, '?') + 1) AS qs FROM t WHERE contains(target, '?')),
+p AS (SELECT source_file, line_no, unnest(string_split(qs, '&')) AS pair FROM q)
+SELECT source_file, line_no, split_part(pair, '=', 1) AS key,
+  CASE WHEN contains(pair, '=') THEN substr(pair, strpos(pair, '=') + 1) ELSE '' END AS value
+FROM p WHERE pair <> ''"""

@@ -65,3 +65,13 @@ PARQUET_ROUNDTRIP_SQL = ("SELECT card_id, line_id, begin_time, end_time, station
 SQL_ON_FILES_SQL = "SELECT word, coalesce(blocked, false) AS blocked FROM blocklist"
 TEXT_WRITE_SQL = "SELECT line FROM text_feed"
 SAVE_MODES_SQL = "SELECT word, blocked FROM blocklist WHERE blocked OR NOT coalesce(blocked, false)"
+
+
+def _bucketed_write_sql() -> str:
+    from tessera.plans.http import _VALID_RECORDS_SQL
+
+    return _VALID_RECORDS_SQL + """
+SELECT MSISDN, count(*) AS requests, min(BeginTime) AS first_begin FROM rec GROUP BY MSISDN"""
+
+
+BUCKETED_WRITE_SQL = _bucketed_write_sql()

@@ -138,18 +138,13 @@ def stream_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_export_writer(table: str):
     """After each batch, write the whole running-count snapshot with its batch id and save time
-    into the batch's own partition of a relational table; a replayed batch replaces its rows."""
+    into the batch's own partition of a relational table; a replayed batch replaces exactly its
+    own partition and every other snapshot stays."""
+    from tessera.sources import tables
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snap = batch.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "word",
-            F.col("count").alias("countValues"),
-            jobs.save_time().alias("saveTime"),
-        )
-        snap.select("word", "countValues", "saveTime", "batch_id").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).insertInto(table)
+        snap = batch.select("word", F.col("count").alias("countValues"), jobs.save_time().alias("saveTime"))
+        tables.replace_partition(snap, table, {"batch_id": str(batch_id)}, row_count=False)
 
     return write
 

@@ -172,3 +172,24 @@ def test_decode_binary_payloads(spark):
                                 "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
     r = decode_messages(raw).first()
     assert (r.key, r.value, r.offset) == ("数据", None, 1)
+
+
+def test_snapshot_export_keeps_every_batch(spark, scratch):
+    from tessera.plans.streams import snapshot_export_writer
+    from tessera.sources import tables
+
+    intake = f"{scratch}/in"
+    land(spark, intake, "f1", text_rows(0, ["a b"], [1]), TEXT_LINE_SCHEMA)
+    land(spark, intake, "f2", text_rows(10, ["a"], [2]), TEXT_LINE_SCHEMA)
+    table = "snapshots_" + os.path.basename(scratch).replace("-", "_")
+    tables.ensure_table(spark, table, [("word", "string"), ("countValues", "bigint"), ("saveTime", "timestamp"),
+                                       ("batch_id", "bigint")], f"{scratch}/table", ["batch_id"])
+    writer = snapshot_export_writer(table)
+    s = file_stream(spark, intake, TEXT_LINE_SCHEMA, max_files_per_trigger=1)
+    sinks.drain(sinks.start(jobs.running_counts(s), f"{scratch}/ck", output_mode="complete", foreach_batch=writer))
+    got = sorted((r.batch_id, r.word, r.countValues) for r in spark.table(table).collect())
+    assert got == [(0, "a", 1), (0, "b", 1), (1, "a", 2), (1, "b", 1)]
+    replay = spark.createDataFrame([("a", 2), ("b", 1)], "word string, count long")
+    writer(replay, 1)
+    spark.sql(f"REFRESH TABLE {table}")
+    assert sorted((r.batch_id, r.word) for r in spark.table(table).collect()) == [(0, "a"), (0, "b"), (1, "a"), (1, "b")]

@@ -17,6 +17,8 @@ from tessera.functions.numbers import long_or_null
 from tessera.schemas import CELL_COLUMNS
 
 CELL = ["row_key", "family", "qualifier"]
+# Largest page of row keys sent to every task; larger pages are joined by shuffle.
+BROADCAST_PAGE_MAX = 100_000
 VERSION = CELL + ["ts"]
 
 
@@ -150,15 +152,16 @@ def qualifier_prefix(cells: DataFrame, prefix: str) -> DataFrame:
 def page_rows(cells: DataFrame, start_key: str, n: int) -> DataFrame:
     """The first ``n`` row keys from ``start_key`` (inclusive, byte order) with all current cells.
 
-    The page is a global top-n over distinct keys (each task keeps n candidates), then a semi join;
-    the limit is exact for the whole table, not per file.
+    The page is a global top-n over distinct keys (each task keeps n candidates), then a join that
+    broadcasts the page when ``n`` is small; the limit is exact for the whole table, not per file.
     """
     keys = cells.where(F.col("row_key") >= start_key).select("row_key").distinct()
     page = keys.orderBy("row_key").limit(n)
     w = Window.orderBy("row_key")
     page = page.withColumn("page_pos", F.row_number().over(w))
     cur = current_cells(cells.where(F.col("row_key") >= start_key))
-    return cur.join(F.broadcast(page), "row_key").select(*CELL_COLUMNS, F.col("page_pos").cast("int"))
+    page_side = F.broadcast(page) if n <= BROADCAST_PAGE_MAX else page
+    return cur.join(page_side, "row_key").select(*CELL_COLUMNS, F.col("page_pos").cast("int"))
 
 
 def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:

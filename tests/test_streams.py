@@ -193,3 +193,20 @@ def test_snapshot_export_keeps_every_batch(spark, scratch):
     writer(replay, 1)
     spark.sql(f"REFRESH TABLE {table}")
     assert sorted((r.batch_id, r.word) for r in spark.table(table).collect()) == [(0, "a"), (0, "b"), (1, "a"), (1, "b")]
+
+
+def test_window_counts_settle_across_batches(spark, scratch):
+    from tessera.plans.streams import WINDOW_COUNT_SCHEMA
+
+    intake, out = f"{scratch}/in", f"{scratch}/updates"
+    land(spark, intake, "f1", text_rows(0, ["a b", "a"], [1, 25]), TEXT_LINE_SCHEMA)
+    land(spark, intake, "f2", text_rows(10, ["a", "c"], [15, 70]), TEXT_LINE_SCHEMA)
+    s = file_stream(spark, intake, TEXT_LINE_SCHEMA, max_files_per_trigger=1)
+    counts = jobs.windowed_counts(s, "arrived", "60 seconds", "30 seconds")
+    sinks.drain(sinks.start(counts, f"{scratch}/ck", output_mode="update", foreach_batch=sinks.batch_folder_writer(out)))
+    settled = sinks.latest_per_key(sinks.read_batches(spark, out, WINDOW_COUNT_SCHEMA), ["window_start", "word"])
+    got = {((r.window_start - T0).total_seconds(), r.word): r["count"] for r in settled.collect()}
+    assert got == {
+        (-30.0, "a"): 3, (-30.0, "b"): 1, (0.0, "a"): 3, (0.0, "b"): 1,
+        (30.0, "c"): 1, (60.0, "c"): 1,
+    }

@@ -86,24 +86,30 @@ class FixpointNotReached(RuntimeError):
     """Raised when an iterative job hits its iteration cap before converging."""
 
 
-def transitive_closure(links: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def transitive_closure(links: DataFrame, max_iterations: int = 10_000, rewrite_limit: int = 50_000_000) -> DataFrame:
     """All (src, dst) pairs joined by a directed path of one or more edges, each once.
 
     Semi-naive evaluation: each step extends only the pairs found in the previous step (the
-    frontier) by one edge and keeps those not already known, until nothing new appears.  Known
-    pairs and the frontier are checkpointed each step.  Reaching ``max_iterations`` first is an
-    error, never a partial result.
+    frontier) by one edge and keeps those not already known, until nothing new appears.  Reaching
+    ``max_iterations`` first is an error, never a partial result.
+
+    The known pairs stay hash-partitioned on the pair so the anti join never reshuffles them.
+    While there are at most ``rewrite_limit`` of them they are rewritten as one checkpoint each
+    step (cheapest for small results); beyond that they move to a table bucketed on the pair, and
+    each step only appends its new pairs, so no step rewrites the whole result.
     """
-    spark = links.sparkSession
-    from tessera.session import work_root
+    import uuid
 
+    from tessera.session import new_run_dir, work_root
+
+    spark = links.sparkSession
     work_root(spark)
     n = _partitions(spark)
     edges = distinct_edges(links)
-    # The edges to extend by stay hash-partitioned on their source and the known pairs on the whole
-    # pair, so each step shuffles only the frontier and the newly found pairs.
     step = edges.select(F.col("src").alias("mid"), F.col("dst").alias("dst")).repartition(n, "mid").persist()
     known = edges.repartition(n, "src", "dst").checkpoint(eager=True)
+    known_rows = known.count()
+    table = None
     frontier = known
     try:
         for _ in range(max_iterations):
@@ -111,9 +117,20 @@ def transitive_closure(links: DataFrame, max_iterations: int = 10_000) -> DataFr
                 frontier.select("src", F.col("dst").alias("mid")).join(step, "mid").select("src", "dst").distinct()
             )
             new = extended.join(known, ["src", "dst"], "left_anti").checkpoint(eager=True)
-            if new.isEmpty():
+            new_rows = new.count()
+            if new_rows == 0:
                 return known
-            known = known.unionByName(new).repartition(n, "src", "dst").checkpoint(eager=True)
+            known_rows += new_rows
+            if table is None and known_rows <= rewrite_limit:
+                known = known.unionByName(new).repartition(n, "src", "dst").checkpoint(eager=True)
+            else:
+                if table is None:
+                    table = f"closure_pairs_{uuid.uuid4().hex[:12]}"
+                    base = known.unionByName(new)
+                    base.write.bucketBy(n, "src", "dst").option("path", new_run_dir(spark, table)).saveAsTable(table)
+                else:
+                    new.write.insertInto(table)
+                known = spark.table(table)
             frontier = new
         raise FixpointNotReached(f"transitive closure did not converge in {max_iterations} steps")
     finally:

@@ -104,3 +104,21 @@ def test_logistic_regression_matches_numpy(spark):
     assert acc > 0.8
     r0 = [r for r in scored if r.point_id == 0][0]
     assert r0.predicted == (1.0 if x[0] @ w >= 0 else -1.0)
+
+
+@pytest.mark.parametrize("edges", GRAPHS)
+def test_closure_bucketed_mode_matches(spark, edges):
+    got = sorted(tuple(r) for r in graph.transitive_closure(edges_df(spark, edges), rewrite_limit=0).collect())
+    assert got == closure_brute_force(edges)
+
+
+def test_closure_bucketed_anti_join_keeps_known_side_in_place(spark):
+    edges = edges_df(spark, [(str(i), str(i + 1)) for i in range(8)])
+    pairs = graph.transitive_closure(edges, rewrite_limit=0)
+    probe = edges.join(pairs, ["src", "dst"], "left_anti")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = probe._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan

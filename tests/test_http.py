@@ -176,3 +176,26 @@ def test_extreme_times_do_not_fail_jobs(spark):
     assert sorted(r.requests for r in usage) == [1, 1]
     assert sum(r.day is None and r.first_begin is None for r in usage) == 1
     assert http.sessions(recs).count() == 2
+
+
+def test_partition_profile_invariants(spark, sf001):
+    import os
+
+    feed = spark.read.parquet(os.path.join(sf001, "http_feed.parquet"))
+    prof = http.partition_profile(feed, 5).collect()
+    assert sum(r.rows for r in prof) == feed.count()
+    assert all(0 <= r.partition_id < 5 for r in prof)
+    spread = feed.repartition(5, "key").selectExpr("key", "spark_partition_id() AS p").distinct()
+    assert spread.groupBy("key").count().where("count > 1").count() == 0
+
+
+def test_row_provenance_invariants(spark, sf001):
+    import os
+
+    feed = spark.read.parquet(os.path.join(sf001, "http_feed.parquet")).select("offset")
+    rows = http.row_provenance(feed, 7).collect()
+    assert len({r.row_id for r in rows}) == len(rows)
+    assert all(0.0 <= r.uniform < 1.0 for r in rows)
+    assert all(r.source_file.endswith("http_feed.parquet") for r in rows)
+    again = http.row_provenance(feed, 7).collect()
+    assert [r.uniform for r in rows] == [r.uniform for r in again]

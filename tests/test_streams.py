@@ -210,3 +210,43 @@ def test_window_counts_settle_across_batches(spark, scratch):
         (-30.0, "a"): 3, (-30.0, "b"): 1, (0.0, "a"): 3, (0.0, "b"): 1,
         (30.0, "c"): 1, (60.0, "c"): 1,
     }
+
+
+def test_sessions_restart_does_not_double_count(spark, scratch):
+    from tessera.plans.streams import SESSION_SCHEMA
+
+    intake, out, ck = f"{scratch}/feed", f"{scratch}/snap", f"{scratch}/ck"
+    b = 1748764800000
+    land(spark, intake, "f1", [("k", http_value(b, "1"), "t", 0, 1, T0), ("k", http_value(b + 30_000, "1"), "t", 0, 2, T0)],
+         TOPIC_MESSAGE_SCHEMA)
+
+    def run():
+        s = file_stream(spark, intake, TOPIC_MESSAGE_SCHEMA, max_files_per_trigger=1)
+        sinks.drain(sinks.start(jobs.http_sessions(s), ck, output_mode="complete", foreach_batch=sinks.snapshot_writer(out)))
+
+    run()
+    land(spark, intake, "f2", [("k", http_value(b + 5_000, "1"), "t", 0, 3, T0),
+                               ("k", http_value(b + 5_000, "1"), "t", 0, 3, T0),
+                               ("k", http_value(b + 31_000, "2"), "t", 1, 1, T0)], TOPIC_MESSAGE_SCHEMA)
+    run()
+    run()
+    got = sorted((r.id, r.durationMs, r.numEvents) for r in
+                 sinks.latest_snapshot(sinks.read_batches(spark, out, SESSION_SCHEMA)).collect())
+    assert got == [("1", 0, 1), ("1", 5_000, 2), ("2", 0, 1)]
+
+
+def test_cell_append_restart_without_duplicates(spark, scratch):
+    intake, out, ck = f"{scratch}/in", f"{scratch}/cells", f"{scratch}/ck"
+    land(spark, intake, "f1", text_rows(0, ["r1,D,q,v1", "bad"], [1, 2]), TEXT_LINE_SCHEMA)
+
+    def run():
+        s = file_stream(spark, intake, TEXT_LINE_SCHEMA, max_files_per_trigger=1)
+        cells = jobs.cell_lines(s).where(F.col("valid")).drop("valid")
+        sinks.drain(sinks.start(cells, ck, fmt="parquet", path=out))
+
+    run()
+    land(spark, intake, "f2", text_rows(10, ["r2,D,q,a,b"], [3]), TEXT_LINE_SCHEMA)
+    run()
+    run()
+    got = sorted((r.row_key, r.value) for r in spark.read.parquet(out).collect())
+    assert got == [("r1", "v1"), ("r2", "a,b")]

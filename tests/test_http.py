@@ -3,6 +3,8 @@
 import datetime as dt
 
 
+from pyspark.sql import functions as F
+
 from tessera.operators import http
 from tessera.plans import http as plans
 from tessera.schemas import HTTP_FIELDS, TOPIC_MESSAGE_SCHEMA
@@ -199,3 +201,18 @@ def test_row_provenance_invariants(spark, sf001):
     assert all(r.source_file.endswith("http_feed.parquet") for r in rows)
     again = http.row_provenance(feed, 7).collect()
     assert [r.uniform for r in rows] == [r.uniform for r in again]
+
+
+def test_approx_subscribers_within_tolerance_on_table(spark, sf001):
+    import os
+
+    from tessera.functions.times import utc_date_of_millis
+
+    recs = http.http_records(spark.read.parquet(os.path.join(sf001, "http_feed.parquet")))
+    approx = {(r.domain, r.day): r for r in http.approx_distinct_subscribers(recs).collect()}
+    exact = recs.where(F.col("MSISDN") != "").groupBy(
+        F.col("Domain").alias("domain"), utc_date_of_millis(F.col("BeginTime")).alias("day")
+    ).agg(F.count_distinct("MSISDN").alias("n")).collect()
+    assert exact
+    for r in exact:
+        assert abs(approx[(r.domain, r.day)].approx_subscribers - r.n) <= 0.15 * r.n

@@ -250,3 +250,17 @@ def test_cell_append_restart_without_duplicates(spark, scratch):
     run()
     got = sorted((r.row_key, r.value) for r in spark.read.parquet(out).collect())
     assert got == [("r1", "v1"), ("r2", "a,b")]
+
+
+def test_drop_audit_replay_replaces_its_batch(spark, scratch):
+    from tessera.plans.streams import AUDIT_SCHEMA
+
+    out = f"{scratch}/audit"
+    lines = spark.createDataFrame(text_rows(0, ["spam a", "a spam"], [1, 2]), TEXT_LINE_SCHEMA)
+    blocked = spark.createDataFrame([("spam",)], "word string")
+    write = sinks.batch_folder_writer(out, jobs.audit_batch(blocked))
+    write(lines, 0)
+    write(lines, 1)
+    write(lines, 1)
+    totals = {r.word: (r["count"], r.dropped) for r in jobs.audit_totals(sinks.read_batches(spark, out, AUDIT_SCHEMA)).collect()}
+    assert totals == {"a": (4, None), None: (None, 4)}

@@ -1,6 +1,7 @@
 """Trip validation, idempotent loading and time normalisation."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -53,3 +54,13 @@ def test_trip_times(spark):
     assert got["a"].ride_minutes == 30 and got["a"].begin_day == dt.date(2025, 6, 1) and got["a"].begin_hour == 7
     assert got["e"].ride_minutes == 15 and got["e"].begin_ts == dt.datetime(2025, 6, 1, 7, 30)
     assert got["c"].begin_ts is None and got["d"].begin_ts is None and got["b"].ride_minutes is None
+
+
+def test_reattached_table_sees_earlier_rows(spark, scratch):
+    table = "trips_again_" + scratch.rsplit("-", 1)[-1].replace("-", "_")
+    plans.load_trips(spark, trips(spark, ROWS), table, f"{scratch}/t", f"{scratch}/r1")
+    spark.sql(f"DROP TABLE {table}")
+    assert os.path.isdir(f"{scratch}/t")
+    again = plans.load_trips(spark, trips(spark, ROWS), table, f"{scratch}/t", f"{scratch}/r2")
+    assert again.rows_written == 0
+    assert spark.table(table).count() == 2

@@ -18,16 +18,12 @@ BATCH_COL = "batch"
 
 
 def batch_folder_writer(out_dir: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each (optionally transformed) batch to its own folder;
-    empty batches write nothing."""
+    """A ``foreachBatch`` function writing each (optionally transformed) batch to its own folder in
+    one pass; an empty batch leaves an empty folder, which reads as no rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = (transform(batch, batch_id) if transform else batch).persist()
-        try:
-            if not out.isEmpty():
-                out.write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COL}={batch_id}")
-        finally:
-            out.unpersist()
+        out = transform(batch, batch_id) if transform else batch
+        out.write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COL}={batch_id}")
 
     return write
 

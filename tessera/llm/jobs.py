@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import packing, piece_tokens, quality
+from tessera.llm import class_model, packing, piece_tokens, quality, toxicity
 from tessera.session import load_table
 
 
@@ -28,3 +28,13 @@ def piece_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens packed into training sequences of 2,048 tokens."""
     return packing.packing_table(load_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document under a class-based language model of the collection."""
+    return class_model.language_model_table(load_table(spark, tables_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score and verdict for every document."""
+    return toxicity.toxicity_table(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_root
+
 
 def _partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -135,3 +137,37 @@ def transitive_closure(links: DataFrame, max_iterations: int = 10_000, rewrite_l
         raise FixpointNotReached(f"transitive closure did not converge in {max_iterations} steps")
     finally:
         step.unpersist()
+
+
+def connected_components(links: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
+    """(node, component) for every end of a link; component is the smallest node reachable.
+
+    Links are rewritten until each node points straight at its component's smallest node: one step
+    links the larger neighbours of a node to its smallest one, the next does so for the smaller
+    neighbours.  The number of steps grows with the logarithm of the longest chain.  Links with a
+    null end are left out.
+    """
+    work_root(links.sparkSession)
+    ends = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
+    nodes = ends.select("u").union(ends.select("v")).distinct()
+    pairs = ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    seen = None
+    while True:
+        both = pairs.union(pairs.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v")))
+        pairs = small.where("u <> v").distinct().checkpoint()
+        now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == seen:
+            break
+        seen = now
+    return nodes.join(pairs, "u", "left").select(F.col("u").alias("node"), F.coalesce("v", "u").alias("component"))
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """Per page its component (the smallest page connected to it) and how many pages that has."""
+    found = connected_components(links)
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("pages"))
+    return found.join(sizes, "component").select(F.col("node").alias("page"), "component", "pages")

@@ -28,6 +28,11 @@ def link_degree_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.degree_report(links(spark, tables_dir))
 
 
+def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages grouped by whether a chain of links, followed either way, connects them."""
+    return graph.link_components(links(spark, tables_dir))
+
+
 def points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "labelled_points")
 
@@ -107,3 +112,11 @@ FROM (SELECT point_id, label, {margin} AS m FROM labelled_points)"""
 
 
 LOGISTIC_REGRESSION_SQL, CLASSIFY_POINTS_SQL = _regression_sql(5)
+
+LINK_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (SELECT src a, dst b FROM page_links UNION SELECT dst, src FROM page_links
+    UNION SELECT src, src FROM page_links UNION SELECT dst, dst FROM page_links),
+reach(page, other) AS (SELECT a, b FROM e UNION SELECT r.page, e.b FROM reach r JOIN e ON e.a = r.other),
+c AS (SELECT page, min(other) component FROM reach GROUP BY page)
+SELECT page, component, count(*) OVER (PARTITION BY component) pages FROM c
+"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import class_model, packing, piece_tokens, quality, toxicity
+from tessera.llm import class_model, neighbours, packing, piece_tokens, quality, toxicity, web_archive
+from tessera.llm import near_duplicates as near_duplicates_
 from tessera.session import load_table
 
 
@@ -38,3 +40,18 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score and verdict for every document."""
     return toxicity.toxicity_table(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to a web archive and read back."""
+    return web_archive.archive_table(load_table(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th vector."""
+    return neighbours.nearest(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicate documents that each document belongs to."""
+    return near_duplicates_.duplicate_classes(load_table(spark, tables_dir, "documents"))

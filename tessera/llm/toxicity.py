@@ -7,8 +7,8 @@ they resemble, and letters spaced out one by one are read as a word.
 
 Landmarks (Nystroem method) are word starts found in many toxic training texts and few others.  A
 word's kernel values with the landmarks are its features, and a linear machine is trained on them.
-Labels belong to texts, not to words: the most suspicious word of the worst sentence stands for a
-toxic text, and is chosen anew after each training round.  Variants of the landmarks with a letter
+Labels belong to texts, not to words: the suspicious words of a toxic text, or else the worst of its
+words, stand for it, and are chosen anew after each training round.  Variants of the landmarks with a letter
 inserted join the training.  A text's score comes from its worst word and from how many suspicious
 words it has.
 """
@@ -173,9 +173,8 @@ def toxic_probability(texts: pa.Array, machine: Machine) -> np.ndarray:
     chosen, values = machine.kernel(words.vocab.to_pylist() + spelled)
     margin = np.full(n + len(spelled), machine.bias)
     margin[chosen] = machine.margins(values)
-    worst, suspicious = np.full(len(texts), machine.bias), np.zeros(len(texts))
-    near = np.zeros(n + len(spelled), dtype=bool)
-    near[chosen] = True
+    worst, suspicious = np.full(len(texts), min(machine.bias, 0.0)), np.zeros(len(texts))
+    near = margin > 0
     at = np.flatnonzero(near[words.codes])
     holder = np.append(words.owner()[at], holder[near[n:]])
     np.maximum.at(worst, holder, np.append(margin[words.codes[at]], margin[n:][near[n:]]))
@@ -227,7 +226,7 @@ def choose_landmarks(sample: DataFrame, most: int = LANDMARKS, passes: int = 4)
     total = (t + o) / (toxic + other)
     ratio = t * F.log((t + 0.01) / (total * toxic)) + o * F.log((o + 0.01) / (total * other))
     for _ in range(passes):
-        counts = _stem_counts(sample, out).where((t >= 3) & (t * other > 4 * o * toxic)).withColumn("ratio", ratio)
+        counts = _stem_counts(sample, out).where((t >= 3) & (t * other > 20 * o * toxic)).withColumn("ratio", ratio)
         best = counts.orderBy(F.desc("ratio"), F.length("stem").desc(), "stem").limit(8 * most).collect()
         # Chance alone gives lower ratios, even among many thousands of word starts.
         clear = [r["stem"] for r in best if r["ratio"] > max(EVIDENCE, best[0]["ratio"] / 3)]
@@ -289,12 +288,12 @@ def train_machine(docs: DataFrame, labels: DataFrame, allowed=None, rows: int =
     label = table["label"].to_numpy()
     x = np.stack(table["kernel"].to_numpy())
     starts = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1))
-    suspicion, changed = x.max(1), np.zeros((0, x.shape[1]))
+    suspicion, changed = x.max(1) - 0.5, np.zeros((0, x.shape[1]))
     for _ in range(4):
         worst = np.zeros(len(doc), dtype=bool)
         for a, b in zip(starts, np.append(starts[1:], len(doc))):
             worst[a + int(np.argmax(suspicion[a:b]))] = True
-        use = np.flatnonzero(worst | (label == 0))
+        use = np.flatnonzero(worst | (suspicion > 0) | (label == 0))
         use = use[(x[use].max(1) > 0) | (label[use] == 0)]
         toxic = label[use] == 1
         share = np.where(toxic, 1 / max(toxic.sum(), 1), 1 / max((~toxic).sum(), 1)) * len(use)
@@ -306,11 +305,17 @@ def train_machine(docs: DataFrame, labels: DataFrame, allowed=None, rows: int =
         _, own = machine.kernel(stems)
         sure = [stem for stem, m in zip(stems, machine.margins(own)) if m > 0.5] if len(own) == len(stems) else []
         changed = machine.kernel([s[:i] + c + s[i:] for s in sure for i in range(2, len(s)) for c in ("x", s[i])])[1]
-    times = np.add.reduceat(table["times"].to_numpy(), starts)
-    machine.scale = _calibrate(_evidence(np.maximum.reduceat(suspicion, starts), times), label[starts])
+    times = np.add.reduceat(np.where(suspicion > 0, table["times"].to_numpy(), 0), starts)
+    machine.scale = _calibrate(_evidence(_worst(suspicion, machine.bias, starts), times), label[starts])
     return machine
 
 
+def _worst(margins: np.ndarray, bias: float, starts: np.ndarray) -> np.ndarray:
+    """Worst margin of each text, as ``toxic_probability`` has it: words at 0 or below are harmless."""
+    best = np.maximum.reduceat(margins, starts)
+    return np.where(best > 0, best, min(bias, 0.0))
+
+
 def _calibrate(x: np.ndarray, label: np.ndarray) -> np.ndarray:
     """Weights that turn evidence into probabilities of label 1 (regularised logistic regression)."""
     ones = label.sum()

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import class_model, neighbours, packing, piece_tokens, quality, toxicity, web_archive
+from tessera.llm import class_model, licenses, neighbours, packing, piece_tokens, quality, toxicity, web_archive
 from tessera.llm import near_duplicates as near_duplicates_
+from tessera.llm import personal_data as personal_data_
 from tessera.session import load_table
 
 
@@ -55,3 +56,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicate documents that each document belongs to."""
     return near_duplicates_.duplicate_classes(load_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Email addresses, IP addresses, card and phone numbers and other identifiers per document."""
+    return personal_data_.personal_data_table(load_table(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.license_table(load_table(spark, tables_dir, "documents"))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 @dataclass

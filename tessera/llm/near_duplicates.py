@@ -39,6 +39,7 @@ DOUBT = 1e-6
 #: Texts of a bucket that meet in one task come from two groups of about this size.
 GROUP = 400
 PAIRS_TOGETHER = 400_000
+FILTER_BITS = 1 << 24
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -210,18 +211,41 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in cols], names=["node", "links", "root"])
 
 
-def _mapped(df: DataFrame, name: str, compute: Callable[[np.ndarray, np.ndarray], list[bytes]]) -> DataFrame:
-    """(node, ``name``) with bytes that ``compute`` makes of the word runs of each text."""
+def _mapped(df: DataFrame, name: str, compute: Callable[[np.ndarray, np.ndarray], list[bytes]], wanted: np.ndarray | None = None) -> DataFrame:
+    """(node, ``name``) with bytes that ``compute`` makes of the word runs of each text.
+
+    With ``wanted``, a table of bits from ``_node_filter``, texts whose bit is unset are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            made = compute(*shingles(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(made, pa.binary())], names=["node", name])
+            _, first = np.unique(batch.column("node").to_numpy(), return_index=True)
+            if wanted is not None:
+                slot = batch.column("node").to_numpy()[first] % (len(wanted) * 32)
+                first = first[(wanted[slot // 32] >> (slot % 32)) & 1 == 1]
+            batch = batch.take(pa.array(first))
+            if batch.num_rows:
+                made = compute(*shingles(batch.column("text")))
+                yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(made, pa.binary())], names=["node", name])
 
     schema = T.StructType([T.StructField("node", T.LongType()), T.StructField(name, T.BinaryType())])
     return df.select("node", "text").mapInArrow(run, schema)
 
 
+def _node_filter(nodes: DataFrame) -> np.ndarray:
+    """A table of ``FILTER_BITS`` bits in which those of ``nodes`` are set.
+
+    It spares most texts a shuffle.  Its size is fixed; the fuller it is, the more texts pass in vain,
+    which the join that follows drops.
+    """
+    slot = F.pmod("node", F.lit(FILTER_BITS))
+    bits = nodes.select((slot / 32).cast("int").alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 32).cast("int")).alias("bit"))
+    table = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    out = np.zeros(FILTER_BITS // 32, dtype=np.int64)
+    out[table["word"].to_numpy(np.int64)] = table["bits"].to_numpy(np.int64)
+    return out
+
+
 def link_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links between different texts: (node, links) and (node, component) of all texts with links.
 
@@ -246,8 +270,9 @@ def link_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     doubtful_folder = new_run_dir(spark, "pairs")
     _by_meeting(met.join(stored, "node"), _doubtful, layout).write.parquet(doubtful_folder)
     doubtful = spark.read.parquet(doubtful_folder)
-    texts = docs.select("node", "text").join(doubtful.select("node").distinct(), "node").dropDuplicates(["node"])
-    sets = _mapped(texts, "runs", lambda mix, bounds: [np.unique(mix[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])])
+    wanted = _node_filter(doubtful.select("node"))
+    sets = _mapped(docs, "runs", lambda mix, bounds: [np.unique(mix[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])], wanted)
+    sets = sets.dropDuplicates(["node"])
     found_folder = new_run_dir(spark, "links")
     _by_meeting(doubtful.join(sets, "node"), _verified, "node long, links long, root long").write.parquet(found_folder)
     found = spark.read.parquet(found_folder)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 def split_tokens(line: Column, sep: str = " ") -> Column:
     """ARRAY<STRING> of the tokens of ``line`` split on the literal ``sep``."""
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
+    # A single character is trimmed in linear time, also from very long runs.
+    stripped = F.rtrim(line, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(line, f"(?:{quoted})+\\z", "")
     only_separators = (stripped == F.lit("")) & (line != F.lit(""))
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(
         F.split(stripped, quoted, -1)

@@ -17,8 +17,6 @@ from tessera.functions.numbers import long_or_null
 from tessera.schemas import CELL_COLUMNS
 
 CELL = ["row_key", "family", "qualifier"]
-# Largest page of row keys sent to every task; larger pages are joined by shuffle.
-BROADCAST_PAGE_MAX = 100_000
 VERSION = CELL + ["ts"]
 
 
@@ -159,9 +157,9 @@ def page_rows(cells: DataFrame, start_key: str, n: int) -> DataFrame:
     page = keys.orderBy("row_key").limit(n)
     w = Window.orderBy("row_key")
     page = page.withColumn("page_pos", F.row_number().over(w))
-    cur = current_cells(cells.where(F.col("row_key") >= start_key))
-    page_side = F.broadcast(page) if n <= BROADCAST_PAGE_MAX else page
-    return cur.join(page_side, "row_key").select(*CELL_COLUMNS, F.col("page_pos").cast("int"))
+    # Only the page's own cells are aggregated.
+    cur = current_cells(cells.where(F.col("row_key") >= start_key).join(page.select("row_key"), "row_key", "left_semi"))
+    return cur.join(page, "row_key").select(*CELL_COLUMNS, F.col("page_pos").cast("int"))
 
 
 def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:

@@ -78,15 +78,17 @@ def parsed_fields(value: Column) -> list[Column]:
     return out
 
 
-def http_records(feed: DataFrame) -> DataFrame:
+def http_records(feed: DataFrame, *fields: str) -> DataFrame:
     """Valid records once per message, with their message position, key and arrival time.
 
     Records are parsed in the scan stage, before the de-duplicating shuffle: copies of a message
     are equal, so their parsed rows are equal too, and the parse runs with the full parallelism of
-    the input splits.
+    the input splits.  ``fields`` names the record columns to keep (default: all), so that only those
+    are shuffled.
     """
     ok = feed.where(is_valid_record(F.col("value")))
-    return ok.select(*MESSAGE_KEY, "key", "timestamp", *parsed_fields(F.col("value"))).distinct()
+    kept = [c for name, c in zip(HTTP_FIELDS, parsed_fields(F.col("value"))) if not fields or name in fields]
+    return ok.select(*MESSAGE_KEY, "key", "timestamp", *kept).distinct()
 
 
 @dataclass
@@ -200,12 +202,13 @@ def to_cells(records: DataFrame, family: str = "D", width: int = 8) -> DataFrame
 
 def from_cells(cells: DataFrame, family: str = "D") -> DataFrame:
     """Typed records rebuilt from the newest version of each data cell; a missing field is null.
+    A row with only other qualifiers has all fields null.
 
     The newest value per (row, field) is a partial aggregate; the pivot over the fixed field list
     then needs one more aggregate per row key, with no value collected in a list.
     """
     newest = (
-        cells.where((F.col("family") == family) & F.col("qualifier").isin(HTTP_FIELDS))
+        cells.where(F.col("family") == family)
         .groupBy("row_key", "qualifier")
         .agg(F.max(F.struct("ts", "value"))["value"].alias("value"))
     )

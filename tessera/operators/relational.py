@@ -68,15 +68,6 @@ def first_last_by_key(df: DataFrame, key: str, value: str, order: list[str]) ->
     )
 
 
-def checked_broadcast_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inner",
-                           max_rows: int = 1_000_000) -> DataFrame:
-    """Join a dimension by key, broadcasting it only after counting it within ``max_rows``;
-    a larger dimension is joined by shuffle."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
-
-
 def key_by(lines: DataFrame, line_col: str, sep: str, index: int, key_name: str = "key") -> DataFrame:
     """Key each line by one of its separated fields, keeping the whole line as the value."""
     import re

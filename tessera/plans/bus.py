@@ -75,9 +75,9 @@ def card_trip_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BUS_TRIP_LOAD_SQL = """
-SELECT DISTINCT card_id AS "cardID", line_id AS "lineID", begin_time AS "beginTime", end_time AS "endTime",
+SELECT card_id AS "cardID", line_id AS "lineID", begin_time AS "beginTime", end_time AS "endTime",
   station_from AS "stationFrom", station_to AS "stationTo", bus_id AS "busID"
-FROM bus_trips
+FROM (SELECT DISTINCT * FROM bus_trips)
 WHERE card_id IS NOT NULL AND regexp_full_match(begin_time, '[0-9]{14}')
   AND try_strptime(begin_time, '%Y%m%d%H%M%S') IS NOT NULL"""
 

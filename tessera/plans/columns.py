@@ -37,12 +37,12 @@ def time_conversion(spark: SparkSession, tables_dir: str, zone: str = "Asia/Shan
 
 
 def string_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = http_records(load_table(spark, tables_dir, "http_feed")).select("offset", "URL", "Domain")
+    recs = http_records(load_table(spark, tables_dir, "http_feed"), "URL", "Domain").select("offset", "URL", "Domain")
     return C.string_columns(recs, "URL", "Domain")
 
 
 def text_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = http_records(load_table(spark, tables_dir, "http_feed")).select("offset", "URL", "Domain")
+    recs = http_records(load_table(spark, tables_dir, "http_feed"), "URL", "Domain").select("offset", "URL", "Domain")
     return C.text_matching(recs, "URL", "Domain")
 
 

@@ -65,12 +65,12 @@ def http_log_daily(spark: SparkSession, tables_dir: str, load_date: str = DEFAUL
     return http.daily_rows(spark.table(table), load_date)
 
 
-def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return http.http_records(feed(spark, tables_dir))
+def records(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    return http.http_records(feed(spark, tables_dir), *fields)
 
 
 def http_subscriber_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return http.subscriber_daily_usage(records(spark, tables_dir))
+    return http.subscriber_daily_usage(records(spark, tables_dir, "MSISDN", "BeginTime", "UpPayLoad", "DownPayLoad"))
 
 
 def http_site_top_downloads(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
@@ -79,7 +79,7 @@ def http_site_top_downloads(spark: SparkSession, tables_dir: str, n: int = 3) ->
 
 def http_sessions_batch(spark: SparkSession, tables_dir: str, gap_ms: int = 10_000) -> DataFrame:
     """Sessions computed in one batch job (the streaming job must agree with it)."""
-    return http.sessions(records(spark, tables_dir), gap_ms)
+    return http.sessions(records(spark, tables_dir, "MSISDN", "BeginTime"), gap_ms)
 
 
 def http_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def salted_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return http.approx_distinct_subscribers(records(spark, tables_dir))
+    return http.approx_distinct_subscribers(records(spark, tables_dir, "MSISDN", "BeginTime"))
 
 
 def sample_subscribers(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 42) -> DataFrame:

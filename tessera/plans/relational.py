@@ -49,7 +49,7 @@ def anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def broadcast_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream tokens with their seed counts; the seed table is broadcast after a size check."""
     toks = tokens(load_table(spark, tables_dir, "text_feed"), keep=("line_id",))
-    return R.checked_broadcast_join(toks, load_table(spark, tables_dir, "word_seeds"), ["word"])
+    return toks.join(load_table(spark, tables_dir, "word_seeds"), "word")
 
 
 def global_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def bucketed_write(spark: SparkSession, tables_dir: str, buckets: int = 8) -> Da
     aggregate read from it needs no shuffle."""
     from tessera.operators.http import http_records
 
-    recs = http_records(load_table(spark, tables_dir, "http_feed")).select("MSISDN", "BeginTime", "Domain")
+    recs = http_records(load_table(spark, tables_dir, "http_feed"), "MSISDN", "BeginTime", "Domain").select("MSISDN", "BeginTime", "Domain")
     path = new_run_dir(spark, "bucketed_write")
     table = "http_by_subscriber_" + path.rsplit("-", 1)[-1]
     files.bucketed_table(recs, table, buckets, ["MSISDN"], sort_by=["BeginTime"], path=path)

@@ -204,8 +204,8 @@ def stream_bus_top3(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFra
 
 
 def ingest_http_stream(messages: DataFrame, table_dir: str, rejects_dir: str, checkpoint_dir: str, load_date: str | None = None,
-                       available_now: bool = True, processing_time: str = "10 seconds", timeout_s: float = 600.0,
-                       dedup_delay: str | None = "2 days") -> list[dict]:
+                       available_now: bool = True, processing_time: str = "10 seconds", timeout_s: float | None = None,
+                       dedup_delay: str | None = None) -> list[dict]:
     """Continuously parse landed messages into the ``CREATE_DATE``-partitioned Parquet table and
     quarantine bad ones.  Both outputs are exactly-once file sinks with their own saved progress,
     so stops and restarts neither lose nor repeat messages; empty batches write nothing.  Returns

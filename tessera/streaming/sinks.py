@@ -79,11 +79,12 @@ def start(
     return w.format(fmt or "parquet").start(path)
 
 
-def drain(query: StreamingQuery, timeout_s: float = 600.0) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; fail loudly on error or timeout."""
+def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish; fail loudly on error, or after ``timeout_s`` if given."""
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
     finally:
         if query.isActive:

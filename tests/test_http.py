@@ -215,3 +215,13 @@ def test_approx_subscribers_within_tolerance_on_table(spark, sf001):
     assert exact
     for r in exact:
         assert abs(approx[(r.domain, r.day)].approx_subscribers - r.n) <= 0.15 * r.n
+
+
+def test_row_with_other_qualifiers_only_is_kept(spark):
+    cells = spark.createDataFrame(
+        [("r1", "D", "Other", 1, "x"), ("r2", "D", "MSISDN", 1, "5"), ("r3", "M", "MSISDN", 1, "5")],
+        "row_key string, family string, qualifier string, ts long, value string",
+    )
+    from tessera.operators import http
+
+    assert {r.row_key: r.MSISDN for r in http.from_cells(cells).collect()} == {"r1": None, "r2": "5"}

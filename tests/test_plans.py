@@ -34,3 +34,10 @@ def test_group_top_n_is_limited_before_the_shuffle(spark, sf001):
     recs = http.http_records(spark.read.parquet(os.path.join(sf001, "http_feed.parquet")))
     plan = plan_of(http.site_top_downloads(recs))
     assert "WindowGroupLimit" in plan
+
+
+def test_daily_usage_shuffles_only_its_fields(spark, sf001):
+    from tessera.plans import http
+
+    shuffles = [line for line in plan_of(http.http_subscriber_daily_usage(spark, sf001)).split("\n") if "HashAggregate" in line]
+    assert shuffles and not any("URL" in line or "UA#" in line for line in shuffles)

@@ -61,12 +61,3 @@ def test_conform_and_format(spark):
     r = R.conform(df, "n INT, bus INT, s STRING").first()
     assert tuple(r) == (None, 17499, "x")
     assert R.format_records(df, ["bus", "s", "n"]).first().value == "00017499,x,"
-
-
-def test_checked_broadcast_falls_back(spark):
-    fact = spark.range(100).selectExpr("id % 5 as k")
-    dim = spark.range(5).selectExpr("id as k", "id * 10 as v")
-    small = R.checked_broadcast_join(fact, dim, ["k"], max_rows=10)
-    big = R.checked_broadcast_join(fact, dim, ["k"], max_rows=2)
-    assert small.count() == big.count() == 100
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()

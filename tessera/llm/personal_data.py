@@ -24,7 +24,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     #: Words with at least four digits in a row, which may hold signs that join codes.
-    "identifier": r"(?:\G|(?<![A-Za-z0-9._/+-]))[A-Za-z._/+-]*+[0-9]{4}[A-Za-z0-9._/+-]*+",
+    "identifier": r"(?:\G|(?<![A-Za-z0-9._/+-]))(?=[A-Za-z0-9._/+-]*[0-9]{4})[A-Za-z0-9._/+-]++",
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: A pattern needs this many different seeds after it, and this score, to find new values.

@@ -29,6 +29,8 @@ from tessera.session import new_run_dir
 #: Ranges at most this far apart are read together, up to so many bytes at once.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+#: Archived bytes that one task reads back.
+TASK_BYTES = 32 << 20
 
 INDEX = T.StructType(
     [
@@ -149,7 +151,9 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                 first = last
 
     places = index.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(run, RECORDS)
+    # The index is small beside what it points to, so tasks are sized by the archived bytes.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(run, RECORDS)
 
 
 def _page(name: str | None) -> int | None:

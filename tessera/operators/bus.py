@@ -59,12 +59,13 @@ def card_trips(trips: DataFrame, card: str) -> DataFrame:
 def busy_bus_latest(trips: DataFrame, min_trips: int = 100) -> DataFrame:
     """Latest begin and end time over the trips of buses with more than ``min_trips`` trips.
 
-    The per-bus counts are a small aggregate; a left-semi join keeps the busy buses' trips and a
-    global aggregate always returns exactly one row.
+    One aggregate per bus gives its count and latest times; the global one over the busy buses
+    always returns exactly one row.  Trips without a bus belong to none.
     """
-    busy = trips.groupBy("bus_id").count().where(F.col("count") > min_trips).select("bus_id")
-    kept = trips.join(busy, "bus_id", "left_semi")
-    return kept.agg(F.max("begin_time").alias("maxbegin"), F.max("end_time").alias("maxend"))
+    buses = trips.where(F.col("bus_id").isNotNull()).groupBy("bus_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("begin_time").alias("_begin"), F.max("end_time").alias("_end")
+    )
+    return buses.where(F.col("_n") > min_trips).agg(F.max("_begin").alias("maxbegin"), F.max("_end").alias("maxend"))
 
 
 def trip_times(trips: DataFrame) -> DataFrame:
@@ -192,16 +193,8 @@ def latest_per_card_time(trips: DataFrame) -> DataFrame:
 
 def card_cogroup(trips: DataFrame) -> DataFrame:
     """For each card, its boarding lines and alighting stations side by side, sorted with repeats;
-    a missing side is an empty list.  Both sides go into one relation (each row fills only its own
-    side's column) and are grouped once, so there is a single shuffle and no join."""
-    left = trips.where(F.col("card_id").isNotNull()).select(
-        "card_id", F.col("line_id").alias("line"), F.lit(None).cast("int").alias("station")
-    )
-    right = trips.where(F.col("card_id").isNotNull() & F.col("station_to").isNotNull()).select(
-        "card_id", F.lit(None).cast("int").alias("line"), F.col("station_to").alias("station")
-    )
-    both = left.unionByName(right)
-    return both.groupBy("card_id").agg(
-        F.sort_array(F.collect_list("line")).alias("lines"),
-        F.sort_array(F.collect_list("station")).alias("stations"),
+    a missing side is an empty list.  Both lists come from one aggregate, which skips nulls."""
+    return trips.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(
+        F.sort_array(F.collect_list("line_id")).alias("lines"),
+        F.sort_array(F.collect_list("station_to")).alias("stations"),
     )

@@ -178,6 +178,11 @@ def delete_columns(cells: DataFrame, deletions: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+def drop_families(cells: DataFrame, families: list[str]) -> DataFrame:
+    """All versions of cells outside the named families, in every row; exact repeats once."""
+    return cells_of(cells).where(~F.coalesce(F.col("family").isin(families), F.lit(False))).distinct()
+
+
 def update_existing(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Apply only the puts whose row already has a cell."""
     existing = cells.select("row_key").distinct()

@@ -50,8 +50,8 @@ def mergeable_aggregate(
     the key columns and the ``state_schema`` columns.  ``final(states)`` merges state rows into one
     result row per key (key columns and ``result_schema`` columns); it receives every state of
     each key it sees.  States are built in ``mapInPandas`` before the shuffle, so a key with very
-    many rows sends one small state per batch; the states are then hash-partitioned by key and
-    each partition's states are merged in one vectorised call, not one call per key.
+    many rows sends one small state per batch; the states are then hash-partitioned and sorted by
+    key and merged batch by batch, with the states of the last key carried over to the next batch.
     """
     types = dict(df.dtypes)
     key_schema = ", ".join(f"{k} {types[k]}" for k in keys)
@@ -62,12 +62,21 @@ def mergeable_aggregate(
                 yield partial(pdf)
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [pdf for pdf in batches if len(pdf)]
-        if frames:
-            yield final(pd.concat(frames, ignore_index=True))
+        rest = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            pdf = pdf if rest is None else pd.concat([rest, pdf], ignore_index=True)
+            last = pdf[keys].iloc[-1]
+            open_ = ((pdf[keys] == last) | (pdf[keys].isna() & last.isna())).all(axis=1)
+            if not open_.all():
+                yield final(pdf[~open_])
+            rest = pdf[open_]
+        if rest is not None:
+            yield final(rest)
 
     states = df.mapInPandas(partials, f"{key_schema}, {state_schema}")
-    return states.repartition(*keys).mapInPandas(merge, f"{key_schema}, {result_schema}")
+    return states.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(merge, f"{key_schema}, {result_schema}")
 
 
 def map_rows(df: DataFrame, fn: Callable[[pd.Series], pd.Series], col: str, return_type: str, name: str) -> DataFrame:

@@ -7,6 +7,8 @@ only costs the current step, and read only loop scalars on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,93 +52,72 @@ def top_linked(links: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).alias("pos"), "page", "in_links")
 
 
-def pagerank(links: DataFrame, iterations: int = 10, damping: float = 0.85, checkpoint_every: int = 1) -> DataFrame:
+def pagerank(links: DataFrame, iterations: int = 10, damping: float = 0.85, hub_links: int = 100_000) -> DataFrame:
     """Classic damped PageRank over distinct edges, self links included.
 
     Every page with an out-edge starts at 1.0; each step a page sends ``rank / outdegree`` along
     its edges and a receiving page gets ``(1 - damping) + damping * received``.  A page that
     receives nothing drops out and stops sending: dangling mass is lost and ranks are not
     normalised.  Contributions are summed with a partial aggregate, so a page with a huge number
-    of in-links is combined per task before the shuffle.
+    of in-links is combined per task before the shuffle.  The links that leave one page are dealt
+    into parts of about ``hub_links``, and its rank is copied to each part.
     """
-    spark = links.sparkSession
-    from tessera.session import work_root
-
-    work_root(spark)
+    work_root(links.sparkSession)
     edges = distinct_edges(links)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_share"))
-    # Hash-partitioned by source once and kept: each step then shuffles only the ranks to meet it.
-    weighted = weighted.repartition(_partitions(spark), "src").persist()
+    parts = F.ceil(F.col("_deg") / hub_links).cast("int")
+    weighted = edges.join(out_deg, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), parts).cast("int").alias("part"), "dst", (F.lit(1.0) / F.col("_deg")).alias("_share")
+    )
+    # Hash-partitioned once and kept: each step then shuffles only the ranks to meet it.
+    weighted = weighted.repartition(_partitions(links.sparkSession), "src", "part").persist()
+    hubs = out_deg.where(parts > 1).select(F.col("src").alias("node"), parts.alias("_parts")).persist()
     ranks = out_deg.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
     try:
-        for i in range(iterations):
-            contribs = weighted.join(ranks, weighted["src"] == ranks["node"]).select(
-                F.col("dst").alias("node"), (F.col("rank") * F.col("_share")).alias("_c")
+        for _ in range(iterations):
+            sent = ranks.join(hubs, "node", "left").select(
+                F.col("node").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)).alias("part")
             )
-            ranks = contribs.groupBy("node").agg(
-                (F.lit(1.0 - damping) + F.lit(damping) * F.sum("_c")).alias("rank")
-            )
-            if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < iterations:
-                ranks = ranks.checkpoint(eager=True)
-        return ranks.checkpoint(eager=True) if iterations else ranks
+            contribs = weighted.join(sent, ["src", "part"]).select(F.col("dst").alias("node"), (F.col("rank") * F.col("_share")).alias("_c"))
+            ranks = contribs.groupBy("node").agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("_c")).alias("rank"))
+            ranks = ranks.checkpoint(eager=True)
+        return ranks
     finally:
         weighted.unpersist()
+        hubs.unpersist()
 
 
 class FixpointNotReached(RuntimeError):
     """Raised when an iterative job hits its iteration cap before converging."""
 
 
-def transitive_closure(links: DataFrame, max_iterations: int = 10_000, rewrite_limit: int = 50_000_000) -> DataFrame:
+#: Known pairs are kept as the results of single steps, and rewritten as one after this many.
+MERGE_AFTER = 10
+
+
+def transitive_closure(links: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     """All (src, dst) pairs joined by a directed path of one or more edges, each once.
 
     Semi-naive evaluation: each step extends only the pairs found in the previous step (the
     frontier) by one edge and keeps those not already known, until nothing new appears.  Reaching
     ``max_iterations`` first is an error, never a partial result.
 
-    The known pairs stay hash-partitioned on the pair so the anti join never reshuffles them.
-    While there are at most ``rewrite_limit`` of them they are rewritten as one checkpoint each
-    step (cheapest for small results); beyond that they move to a table bucketed on the pair, and
-    each step only appends its new pairs, so no step rewrites the whole result.
+    A step stores only its new pairs.  Both sides of its joins are shuffled, so that adaptive
+    execution can split a page with very many links on either side.
     """
-    import uuid
-
-    from tessera.session import new_run_dir, work_root
-
-    spark = links.sparkSession
-    work_root(spark)
-    n = _partitions(spark)
-    edges = distinct_edges(links)
-    step = edges.select(F.col("src").alias("mid"), F.col("dst").alias("dst")).repartition(n, "mid").persist()
-    known = edges.repartition(n, "src", "dst").checkpoint(eager=True)
-    known_rows = known.count()
-    table = None
-    frontier = known
-    try:
-        for _ in range(max_iterations):
-            extended = (
-                frontier.select("src", F.col("dst").alias("mid")).join(step, "mid").select("src", "dst").distinct()
-            )
-            new = extended.join(known, ["src", "dst"], "left_anti").checkpoint(eager=True)
-            new_rows = new.count()
-            if new_rows == 0:
-                return known
-            known_rows += new_rows
-            if table is None and known_rows <= rewrite_limit:
-                known = known.unionByName(new).repartition(n, "src", "dst").checkpoint(eager=True)
-            else:
-                if table is None:
-                    table = f"closure_pairs_{uuid.uuid4().hex[:12]}"
-                    base = known.unionByName(new)
-                    base.write.bucketBy(n, "src", "dst").option("path", new_run_dir(spark, table)).saveAsTable(table)
-                else:
-                    new.write.insertInto(table)
-                known = spark.table(table)
-            frontier = new
-        raise FixpointNotReached(f"transitive closure did not converge in {max_iterations} steps")
-    finally:
-        step.unpersist()
+    work_root(links.sparkSession)
+    known = [distinct_edges(links).checkpoint(eager=True)]
+    step = known[0].select(F.col("src").alias("mid"), "dst")
+    frontier = known[0]
+    for _ in range(max_iterations):
+        extended = frontier.select("src", F.col("dst").alias("mid")).join(step, "mid").select("src", "dst").distinct()
+        frontier = extended.join(reduce(DataFrame.union, known), ["src", "dst"], "left_anti").checkpoint(eager=True)
+        if frontier.isEmpty():
+            return reduce(DataFrame.union, known)
+        known.append(frontier)
+        if len(known) > MERGE_AFTER:
+            known = [reduce(DataFrame.union, known).coalesce(_partitions(links.sparkSession)).checkpoint(eager=True)]
+    raise FixpointNotReached(f"transitive closure did not converge in {max_iterations} steps")
 
 
 def connected_components(links: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:

@@ -9,35 +9,24 @@ is broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tessera.session import work_root
 
-def _number_within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen = 0
-    for pdf in batches:
-        n = len(pdf)
-        pdf = pdf.assign(_i=pd.RangeIndex(seen, seen + n).to_numpy(dtype="int64"))
-        seen += n
-        yield pdf
+#: Spark's increasing ids hold the partition above this bit and the row's place in it below.
+PLACE_BITS = 33
 
 
 def with_positions(df: DataFrame, order: list[Column | str], name: str = "pos") -> DataFrame:
     """``df`` with a 1-based position column following ``order`` (ties keep an arbitrary but
     consistent order; pass a unique tie-breaker for a deterministic result)."""
-    from tessera.session import work_root
-
     work_root(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_p", F.spark_partition_id())
-    schema = T.StructType(list(ordered.schema.fields) + [T.StructField("_i", T.LongType(), False)])
-    numbered = ordered.mapInPandas(_number_within_partition, schema).checkpoint(eager=True)
+    numbered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    numbered = numbered.withColumn("_p", F.shiftright("_id", PLACE_BITS))
     sizes = numbered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.select(
-        "_p", (F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))).alias("_start")
-    ).fillna(0, ["_start"])
-    out = numbered.join(F.broadcast(starts), "_p").withColumn(name, (F.col("_start") + F.col("_i") + 1).cast("bigint"))
-    return out.drop("_p", "_i", "_start")
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1)
+    out = numbered.join(F.broadcast(starts), "_p").withColumn(name, (F.col("_start") + place + 1).cast("bigint"))
+    return out.drop("_p", "_id", "_start")

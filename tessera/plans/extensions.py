@@ -12,10 +12,6 @@ from tessera.operators import extensions as X
 from tessera.session import load_table, new_run_dir
 
 
-def _host(urls: pd.Series) -> pd.Series:
-    return urls.str.extract(r"^[a-z]+://([^/?#]+)", expand=False)
-
-
 def map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each access line's length in bytes from a vectorised user function."""
     lines = load_table(spark, tables_dir, "access_lines").select("source_file", "line_no", "line")
@@ -62,36 +58,38 @@ def map_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def foreach_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocklist words written by executors, one output file per partition, then read back.
 
-    Each task writes to a file private to its attempt and renames it to a name fixed by the
-    partition id when done, so a retried or speculative task replaces its partition's file
-    instead of adding a second one.
+    Each task writes to a file private to its attempt, in the store of the shared work folder, and
+    renames it to a name fixed by the partition id when done.  A retried or speculative task finds
+    its partition's file and removes its own.
     """
-    import os
-
     out = new_run_dir(spark, "foreach_partition")
     words = load_table(spark, tables_dir, "blocklist").select("word")
 
     def open_writer():
+        from pyarrow import fs
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        os.makedirs(out, exist_ok=True)
-        final = os.path.join(out, f"part-{ctx.partitionId():05d}.txt")
-        tmp = os.path.join(out, f".part-{ctx.partitionId():05d}.attempt-{ctx.attemptNumber()}")
-        return open(tmp, "w", encoding="utf-8"), tmp, final
+        store, folder = fs.FileSystem.from_uri(out.replace("file:/", "/") if out.startswith("file:") else out)
+        store.create_dir(folder)
+        own = f"{folder}/.part-{ctx.partitionId():05d}.attempt-{ctx.taskAttemptId()}"
+        return store, store.open_output_stream(own), own, f"{folder}/part-{ctx.partitionId():05d}.txt"
 
     def write(resource, row):
-        resource[0].write(row.word + "\n")
+        resource[1].write(f"{row.word}\n".encode())
 
     def close(resource):
-        handle, tmp, final = resource
-        handle.close()
-        os.replace(tmp, final)
+        store, stream, own, final = resource
+        stream.close()
+        if store.get_file_info(final).is_file:
+            store.delete_file(own)
+        else:
+            store.move(own, final)
 
     def abort(resource):
-        handle, tmp, _ = resource
-        handle.close()
-        os.remove(tmp)
+        store, stream, own, _ = resource
+        stream.close()
+        store.delete_file(own)
 
     X.foreach_partition(words, open_writer, write, close, abort)
     return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("word"))

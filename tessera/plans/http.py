@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.numbers import long_or_null
 from tessera.operators import extensions, http
 from tessera.schemas import HTTP_FIELDS, HTTP_RECORD_SCHEMA
 from tessera.session import load_table, new_run_dir, session_tag
@@ -74,7 +75,7 @@ def http_subscriber_daily_usage(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def http_site_top_downloads(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    return http.site_top_downloads(records(spark, tables_dir), n)
+    return http.site_top_downloads(records(spark, tables_dir, "Domain", "DownPayLoad"), n)
 
 
 def http_sessions_batch(spark: SparkSession, tables_dir: str, gap_ms: int = 10_000) -> DataFrame:
@@ -118,7 +119,7 @@ def udaf_average(spark: SparkSession, tables_dir: str, salts: int | None = None)
         salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     extensions.register_average(spark, "avg_duration_ms")
     view = f"http_durations_{session_tag(tables_dir)}"
-    records(spark, tables_dir).select(
+    records(spark, tables_dir, "Domain", "BeginTime", "EndTime").select(
         "Domain",
         F.try_subtract(F.col("EndTime"), F.col("BeginTime")).alias("duration_ms"),
         F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(salts)).alias("salt"),
@@ -134,58 +135,53 @@ def udaf_average(spark: SparkSession, tables_dir: str, salts: int | None = None)
 
 
 TRAFFIC_STATE = "requests bigint, total_bytes bigint, max_bytes bigint, sites array<string>"
+#: Largest record so far while there is none.  A null would turn the whole column into floats.
+NO_RECORD = -(2**63)
+
+
+def _merge_sites(sites):
+    return sorted(set(sites), key=lambda s: s.encode("utf-8"))
 
 
 def _traffic_partial(rows):
     """Per subscriber in one batch: requests, byte sums and maximum, distinct sites."""
-    import pandas as pd
-
-    def integers(col):
-        text = rows[col].where(rows[col].str.fullmatch(r"[+-]?[0-9]+", na=False))
-        return text.map(lambda v: int(v) if isinstance(v, str) else None)
-
-    both = integers("UpPayLoad").combine(integers("DownPayLoad"), lambda a, b: None if a is None or b is None else a + b)
-    frame = pd.DataFrame({"msisdn": rows["msisdn"], "b": both, "site": rows["Domain"]})
-    out = []
-    for key, g in frame.groupby("msisdn", sort=False):
-        vals = [v for v in g["b"] if v is not None and v == v]
-        out.append({
-            "msisdn": key,
-            "requests": len(g),
-            "total_bytes": int(sum(vals)),
-            "max_bytes": int(max(vals)) if vals else None,
-            "sites": sorted({s for s in g["site"] if isinstance(s, str)}),
-        })
-    return pd.DataFrame(out, columns=["msisdn", "requests", "total_bytes", "max_bytes", "sites"]).astype(
-        {"requests": "int64", "total_bytes": "int64", "max_bytes": "Int64"}
+    out = rows.groupby("msisdn", sort=False).agg(
+        requests=("total", "size"), total_bytes=("total", "sum"), max_bytes=("largest", "max")
     )
+    sites = rows.dropna(subset=["Domain"]).groupby("msisdn", sort=False)["Domain"].agg(_merge_sites)
+    out = out.join(sites.rename("sites")).reset_index()
+    out["sites"] = out["sites"].map(lambda v: v if isinstance(v, list) else [])
+    return out
 
 
 def _traffic_final(states):
     """Merge the partial states of every subscriber present."""
-    import pandas as pd
-
-    grouped = states.groupby("msisdn", sort=False)
-    out = grouped.agg(requests=("requests", "sum"), total_bytes=("total_bytes", "sum"), max_bytes=("max_bytes", "max"))
-    sites = states[["msisdn", "sites"]].explode("sites").dropna()
-    merged = sites.groupby("msisdn", sort=False)["sites"].agg(lambda v: sorted(set(v), key=lambda x: x.encode("utf-8")))
-    out = out.join(merged.rename("sites")).reset_index()
-    out["sites"] = out["sites"].map(lambda v: v if isinstance(v, list) else [])
-    return out.astype({"requests": "int64", "total_bytes": "int64", "max_bytes": "Int64"})[
-        ["msisdn", "requests", "total_bytes", "max_bytes", "sites"]
-    ]
+    out = states.groupby("msisdn", sort=False).agg(
+        requests=("requests", "sum"), total_bytes=("total_bytes", "sum"), max_bytes=("max_bytes", "max"),
+        sites=("sites", lambda lists: _merge_sites(s for sites in lists for s in sites)),
+    ).reset_index()
+    out["max_bytes"] = out["max_bytes"].astype("Int64").mask(out["max_bytes"] == NO_RECORD)
+    return out
 
 
 def mergeable_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-subscriber traffic summary from a user aggregator with mergeable partial states."""
-    recs = records(spark, tables_dir).where(F.col("MSISDN") != "").select(
-        F.col("MSISDN").alias("msisdn"), "UpPayLoad", "DownPayLoad", "Domain"
+    return subscriber_traffic(records(spark, tables_dir, "MSISDN", "UpPayLoad", "DownPayLoad", "Domain"))
+
+
+def subscriber_traffic(recs: DataFrame) -> DataFrame:
+    """Requests, bytes and sites per subscriber.  A record whose payloads are not both integers in
+    the range of BIGINT adds no bytes."""
+    size = F.try_add(long_or_null(F.col("UpPayLoad")), long_or_null(F.col("DownPayLoad")))
+    rows = recs.where(F.col("MSISDN") != "").select(
+        F.col("MSISDN").alias("msisdn"), F.coalesce(size, F.lit(0)).alias("total"),
+        F.coalesce(size, F.lit(NO_RECORD)).alias("largest"), "Domain",
     )
-    return extensions.mergeable_aggregate(recs, ["msisdn"], _traffic_partial, _traffic_final, TRAFFIC_STATE, TRAFFIC_STATE)
+    return extensions.mergeable_aggregate(rows, ["msisdn"], _traffic_partial, _traffic_final, TRAFFIC_STATE, TRAFFIC_STATE)
 
 
 def http_field_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return http.field_functions(records(spark, tables_dir))
+    return http.field_functions(records(spark, tables_dir, "MSISDN", "URL", "Domain", "DestinationPort", "DownPayLoad"))
 
 
 def subscriber_day_sets(spark: SparkSession, tables_dir: str, day_a: str = "2025-06-01", day_b: str = "2025-06-02") -> DataFrame:

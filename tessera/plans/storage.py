@@ -34,14 +34,16 @@ def text_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
 
 
-def bucketed_write(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+def bucketed_write(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """Valid HTTP records saved as a table bucketed and sorted by subscriber; the per-subscriber
-    aggregate read from it needs no shuffle."""
+    aggregate read from it needs no shuffle.  By default there are as many buckets as the session has
+    shuffle partitions."""
     from tessera.operators.http import http_records
 
     recs = http_records(load_table(spark, tables_dir, "http_feed"), "MSISDN", "BeginTime", "Domain").select("MSISDN", "BeginTime", "Domain")
     path = new_run_dir(spark, "bucketed_write")
     table = "http_by_subscriber_" + path.rsplit("-", 1)[-1]
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     files.bucketed_table(recs, table, buckets, ["MSISDN"], sort_by=["BeginTime"], path=path)
     return spark.table(table).groupBy("MSISDN").agg(F.count(F.lit(1)).alias("requests"),
                                                    F.min("BeginTime").alias("first_begin"))
@@ -49,12 +51,13 @@ def bucketed_write(spark: SparkSession, tables_dir: str, buckets: int = 8) -> Da
 
 def save_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save modes on one target: error when absent writes, ignore keeps, append adds, overwrite
-    replaces.  The result is the target after: write(blocked) + ignore(all) + append(unblocked)."""
+    replaces.  The result is the target after: write(all) + overwrite(blocked) + ignore(all) + append(unblocked)."""
     block = load_table(spark, tables_dir, "blocklist")
     path = new_run_dir(spark, "save_modes")
     blocked = block.where(F.col("blocked") == F.lit(True))
     unblocked = block.where(~F.coalesce(F.col("blocked"), F.lit(False)))
-    blocked.write.mode("errorifexists").parquet(path)
+    block.write.mode("errorifexists").parquet(path)
+    blocked.write.mode("overwrite").parquet(path)
     block.write.mode("ignore").parquet(path)
     unblocked.write.mode("append").parquet(path)
     return spark.read.schema(block.schema).parquet(path)

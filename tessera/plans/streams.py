@@ -25,9 +25,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def table_stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """A landed table as a stream; a micro-batch takes files of about ``batch_bytes``, so that a long
+    backlog is saved step by step."""
     schema = load_table(spark, tables_dir, name).schema
-    return file_stream(spark, table_path(tables_dir, name), schema)
+    return file_stream(spark, table_path(tables_dir, name), schema, options={"maxBytesPerTrigger": str(batch_bytes)})
 
 
 def _snapshot(spark: SparkSession, stream: DataFrame, name: str, schema: T.StructType) -> DataFrame:

@@ -35,9 +35,9 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when that is unset (a local run or a
-    test) is a fresh temporary folder taken, once per Spark application, and registered as the
-    checkpoint folder.
+    The cluster names it in ``spark.checkpoint.dir``.  A local session without that setting gets a
+    fresh temporary folder, once per Spark application, registered as the checkpoint folder.  On a
+    cluster a missing setting is an error, since executors cannot see the driver's folders.
     """
     sc = spark.sparkContext
     root = (
@@ -46,6 +46,8 @@ def work_root(spark: SparkSession) -> str:
         or sc.getCheckpointDir()
     )
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tessera-")
         _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:

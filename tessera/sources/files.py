@@ -29,7 +29,9 @@ def json_column(df: DataFrame, col: str, schema: str, alias: str = "r") -> DataF
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
-    writer = df.write.mode(mode)
+    """Rows are first gathered by ``partition_by``, so that a folder gets few files; the shuffle
+    splits large folders among several tasks."""
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -53,8 +55,11 @@ def bucketed_table(
     df: DataFrame, table: str, buckets: int, by: list[str], sort_by: list[str] | None = None,
     partition_by: list[str] | None = None, path: str | None = None,
 ) -> None:
-    """Save as a bucketed catalog table so later joins and aggregates on ``by`` skip the shuffle."""
-    writer = df.write.mode("overwrite").bucketBy(buckets, *by)
+    """Save as a bucketed catalog table so later joins and aggregates on ``by`` skip the shuffle.
+    Rows are gathered by bucket first, so that a bucket gets few files."""
+    bucket = F.pmod(F.hash(*by), F.lit(buckets))
+    gathered = df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    writer = gathered.write.mode("overwrite").bucketBy(buckets, *by)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     if partition_by:

@@ -164,3 +164,10 @@ def test_keys_only_scan(spark):
     assert sorted(r.row_key for r in C.row_keys(store, [("M", "a")]).collect()) == ["r2"]
     scoped = C.current_cells(store, [("D", "b")]).collect()
     assert [(r.row_key, r.qualifier) for r in scoped] == [("r1", "b")]
+
+
+def test_drop_families_in_every_row(spark):
+    rows = [("r1", "A", "q", 1, "x"), ("r1", "B", "q", 1, "y"), ("r2", "A", "p", 2, "z"), ("r2", "C", "p", 2, None), ("r2", "C", "p", 2, None)]
+    stored = spark.createDataFrame(rows, "row_key string, family string, qualifier string, ts long, value string")
+    got = sorted(tuple(r)[:2] for r in C.drop_families(stored, ["A"]).collect())
+    assert got == [("r1", "B"), ("r2", "C")]

@@ -107,18 +107,21 @@ def test_logistic_regression_matches_numpy(spark):
 
 
 @pytest.mark.parametrize("edges", GRAPHS)
-def test_closure_bucketed_mode_matches(spark, edges):
-    got = sorted(tuple(r) for r in graph.transitive_closure(edges_df(spark, edges), rewrite_limit=0).collect())
+def test_closure_after_merging_known_pairs(spark, edges, monkeypatch):
+    monkeypatch.setattr(graph, "MERGE_AFTER", 1)
+    got = sorted(tuple(r) for r in graph.transitive_closure(edges_df(spark, edges)).collect())
     assert got == closure_brute_force(edges)
 
 
-def test_closure_bucketed_anti_join_keeps_known_side_in_place(spark):
-    edges = edges_df(spark, [(str(i), str(i + 1)) for i in range(8)])
-    pairs = graph.transitive_closure(edges, rewrite_limit=0)
-    probe = edges.join(pairs, ["src", "dst"], "left_anti")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = probe._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "Bucketed: true" in plan
+def test_closure_through_a_hub(spark):
+    edges = [(f"in{i}", "hub") for i in range(30)] + [("hub", f"out{i}") for i in range(30)]
+    got = sorted(tuple(r) for r in graph.transitive_closure(edges_df(spark, edges)).collect())
+    assert got == closure_brute_force(edges)
+
+
+def test_pagerank_deals_the_links_of_a_hub_into_parts(spark):
+    edges = [("hub", f"p{i}") for i in range(40)] + [(f"p{i}", "hub") for i in range(40)] + [("p1", "p2")]
+    got = {r.node: r.rank for r in graph.pagerank(edges_df(spark, edges), 5, hub_links=3).collect()}
+    want = pagerank_brute_force(edges, 5)
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)

@@ -225,3 +225,31 @@ def test_row_with_other_qualifiers_only_is_kept(spark):
     from tessera.operators import http
 
     assert {r.row_key: r.MSISDN for r in http.from_cells(cells).collect()} == {"r1": None, "r2": "5"}
+
+
+def test_traffic_sums_large_integers_exactly_however_input_is_split(spark):
+    values = [
+        record(UpPayLoad="9007199254740992", DownPayLoad="1", Domain="b.test"),
+        record(UpPayLoad="-", DownPayLoad="5"),
+        record(UpPayLoad="12345678901234567890", DownPayLoad="5"),
+        record(msisdn="139", UpPayLoad="x", DownPayLoad="5"),
+        record(msisdn="137", UpPayLoad="-7", DownPayLoad="5"),
+    ]
+    recs = http.http_records(messages(spark, values))
+    for parts in (1, 5):
+        got = {r.msisdn: tuple(r)[1:] for r in plans.subscriber_traffic(recs.repartition(parts)).collect()}
+        assert got == {
+            "13800000000": (3, 9007199254740993, 9007199254740993, ["a.test", "b.test"]),
+            "139": (1, 0, None, ["a.test"]),
+            "137": (1, -2, -2, ["a.test"]),
+        }
+
+
+def test_states_of_a_key_meet_across_batches(spark):
+    recs = http.http_records(messages(spark, [record(msisdn=str(i % 3), UpPayLoad="1", DownPayLoad=str(i)) for i in range(60)]))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = {r.msisdn: (r.requests, r.total_bytes) for r in plans.subscriber_traffic(recs.repartition(2)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == {str(k): (20, sum(i + 1 for i in range(k, 60, 3))) for k in range(3)}

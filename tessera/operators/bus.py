@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.times import parse_time_formats, parse_utc
+from tessera.functions.times import parse_time_formats, parse_utc, utc_date
 
 COMPACT_TIME = r"^[0-9]{14}\z"
 
@@ -87,6 +87,27 @@ def trip_times(trips: DataFrame) -> DataFrame:
     )
 
 
+def peak_riders(trips: DataFrame) -> DataFrame:
+    """The most riders on board each bus at a boarding time of each UTC day, and when that was first.
+
+    Each different trip is one rider, on board from the boarding time until just before the alighting
+    time, also past midnight.  Riders are netted per bus and second before the running sum.
+    """
+    begin, end = parse_time_formats(F.col("begin_time")), parse_time_formats(F.col("end_time"))
+    rides = trips.distinct().select("bus_id", begin.alias("begin"), end.alias("end")).where("end > begin")
+    on = F.struct(F.col("begin").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("boards"))
+    off = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("boards"))
+    moments = rides.select("bus_id", F.inline(F.array(on, off))).groupBy("bus_id", "at").agg(
+        F.sum("change").alias("change"), F.sum("boards").alias("boards")
+    )
+    so_far = Window.partitionBy("bus_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    loads = moments.withColumn("load", F.sum("change").over(so_far)).where("boards > 0")
+    return loads.groupBy("bus_id", utc_date(F.col("at")).alias("day")).agg(
+        F.sum("boards").alias("boardings"), F.max("load").alias("peak_riders"),
+        F.max_by("at", F.struct(F.col("load"), -F.unix_micros("at"))).alias("peak_at"),
+    )
+
+
 def compact_trips(trips: DataFrame) -> DataFrame:
     """Distinct trips whose begin time has exactly 14 digits."""
     return trips.where(F.col("begin_time").rlike(COMPACT_TIME)).distinct()

@@ -58,6 +58,17 @@ def search_prefix_value(docs: DataFrame, prefix: str | None = None, value: str |
     return docs.where(cond).select("doc_id", "index_name")
 
 
+def term_index(docs: DataFrame) -> DataFrame:
+    """Each field's terms with the documents that hold them: how often, and in how many documents.
+
+    Terms are counted per document first, so a frequent term costs one row per document.
+    """
+    terms = flatten(docs).select("field", F.explode(word_tokens(F.col("value"))).alias("term"), "doc_id", "index_name")
+    found = terms.groupBy("field", "term", "doc_id", "index_name").agg(F.count(F.lit(1)).alias("occurrences"))
+    spread = found.groupBy("field", "term").agg(F.count(F.lit(1)).alias("docs"))
+    return found.join(spread, ["field", "term"])
+
+
 def checkin_times(docs: DataFrame, field: str = "checkintime") -> DataFrame:
     """Check-in times in several layouts normalised to one UTC timestamp and reformatted."""
     raw = F.try_element_at(F.col("fields"), F.lit(field))

@@ -74,6 +74,10 @@ def card_trip_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bus.card_cogroup(trips(spark, tables_dir))
 
 
+def bus_peak_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bus.peak_riders(trips(spark, tables_dir))
+
+
 BUS_TRIP_LOAD_SQL = """
 SELECT card_id AS "cardID", line_id AS "lineID", begin_time AS "beginTime", end_time AS "endTime",
   station_from AS "stationFrom", station_to AS "stationTo", bus_id AS "busID"
@@ -147,3 +151,17 @@ r AS (SELECT card_id, list_sort(list(station_to)) AS stations FROM bus_trips
 SELECT coalesce(l.card_id, r.card_id) AS card_id, coalesce(l.lines, []::INT[]) AS lines,
   coalesce(r.stations, []::INT[]) AS stations
 FROM l FULL OUTER JOIN r ON l.card_id = r.card_id"""
+
+_TIME = """CASE WHEN regexp_full_match({0}, '[0-9]{{14}}') THEN try_strptime({0}, '%Y%m%d%H%M%S')
+  WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_strptime({0}, '%Y-%m-%d %H:%M:%S') END"""
+
+BUS_PEAK_RIDERS_SQL = f"""
+WITH r AS (
+  SELECT bus_id, {_TIME.format("begin_time")} AS b, {_TIME.format("end_time")} AS e FROM (SELECT DISTINCT * FROM bus_trips)
+), ok AS (SELECT * FROM r WHERE e > b), t AS (SELECT bus_id, b, count(*) AS n FROM ok GROUP BY ALL
+), loads AS (
+  SELECT t.bus_id, t.b, any_value(t.n) AS n, count(*) AS riders
+  FROM t JOIN ok ON t.bus_id IS NOT DISTINCT FROM ok.bus_id AND ok.b <= t.b AND t.b < ok.e GROUP BY t.bus_id, t.b)
+SELECT bus_id, CAST(b AS DATE) AS day, sum(n)::BIGINT AS boardings, max(riders) AS peak_riders,
+  first(b ORDER BY riders DESC, b) AS peak_at
+FROM loads GROUP BY ALL"""

@@ -85,6 +85,11 @@ def delete_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.delete_columns(store(spark, tables_dir), dels)
 
 
+def drop_family(spark: SparkSession, tables_dir: str, family: str = "M") -> DataFrame:
+    """The cell table without one family, in every row."""
+    return write_version(C.drop_families(store(spark, tables_dir), [family]), "drop_family")
+
+
 def update_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.update_existing(store(spark, tables_dir), C.puts_of(ops(spark, tables_dir)))
 
@@ -191,3 +196,5 @@ OPS_UNKNOWN_ROWS_SQL = """
 SELECT op, count(*) FILTER (WHERE k) AS known, count(*) FILTER (WHERE NOT k) AS unknown,
   count(DISTINCT row_key) FILTER (WHERE NOT k) AS unknown_keys
 FROM (SELECT op, row_key, row_key IN (SELECT row_key FROM cell_store) AS k FROM cell_ops) GROUP BY op"""
+
+DROP_FAMILY_SQL = "SELECT DISTINCT row_key, family, qualifier, ts, value FROM cell_store WHERE family IS DISTINCT FROM 'M'"

@@ -36,6 +36,13 @@ def search_prefix_value(spark: SparkSession, tables_dir: str, prefix: str | None
     return D.search_prefix_value(docs(spark, tables_dir), prefix, value)
 
 
+def document_term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The term index of all documents, as written to its table."""
+    folder = new_run_dir(spark, "term_index")
+    D.term_index(docs(spark, tables_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def doc_checkin_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.checkin_times(docs(spark, tables_dir))
 
@@ -93,3 +100,9 @@ WITH c AS (
   SELECT map_from_entries(list_sort(list_filter(map_entries(fields), lambda e: e.value IS NOT NULL))) AS f FROM doc_store
 )
 SELECT DISTINCT sha256(to_json(f)::VARCHAR) AS doc_id, f AS fields FROM c"""
+
+DOCUMENT_TERM_INDEX_SQL = f"""
+WITH v AS (SELECT doc_id, index_name, unnest(map_entries(fields)) AS e FROM doc_store),
+t AS (SELECT doc_id, index_name, e.key AS field, unnest({_TOKENS.format("e.value")}) AS term FROM v WHERE e.value IS NOT NULL)
+SELECT field, term, doc_id, index_name, count(*) AS occurrences, count(*) OVER (PARTITION BY field, term) AS docs
+FROM t GROUP BY field, term, doc_id, index_name"""

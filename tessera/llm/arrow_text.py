@@ -70,23 +70,28 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of a slice hold about ``most`` bytes; no text is divided."""
+    """Cut batches so that the texts of a slice hold about ``most`` bytes, or its lists so many values;
+    no text or list is divided."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        cells = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(cells.type) else pc.binary_length
+        size = pc.fill_null(length(cells), 0).to_numpy(zero_copy_only=False)
         cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // most)) + 1
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
 
 
 def add_columns(
-    df: DataFrame, text: str, added: T.StructType, compute: Callable[[pa.Array], dict], keep: list[str] | None = None
+    df: DataFrame, text: str, added: T.StructType, compute: Callable[[pa.Array], dict], keep: list[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``df`` with the columns ``added``, which ``compute`` derives from an Arrow array of texts.
 
     ``keep`` names the input columns to return (default: all).  An input column with the name of
-    an added one is replaced.  ``compute`` runs on slices of whole texts inside tasks.
+    an added one is replaced.  ``compute`` runs on slices of whole texts inside tasks, of about
+    ``slice_bytes`` each.
     """
     new = {f.name.lower() for f in added}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
@@ -94,7 +99,7 @@ def add_columns(
     schema = T.StructType([df.schema[c] for c in kept] + list(added.fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, slice_bytes):
             out = compute(pc.fill_null(batch.column(text), ""))
             cols = [batch.column(c) for c in kept] + [
                 x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in (out[n] for n in names)

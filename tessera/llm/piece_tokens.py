@@ -25,10 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.arrow_text import add_columns, spell
+from tessera.llm.arrow_text import add_columns, slices, spell
 
 SPACE = "▁"
 LONG_WORD = 400
+#: Bytes of text that are encoded at once, and ids that are decoded at once.
+ENCODE_BYTES = 4 << 20
+DECODE_IDS = 1 << 20
 NONE = np.int32(2**31 - 1)
 _UNKNOWN = 1 << 16  # symbols from here on are single characters that no piece contains
 
@@ -300,7 +303,7 @@ def encode_texts(df: DataFrame, model_path: str, text: str = "text", keep: list[
     """``df`` with ``ids``, the token ids of the whole text with an end id.  A null text counts as
     an empty one, which has the end id alone.  An input column named ``ids`` is replaced."""
     added = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
-    return add_columns(df, text, added, lambda texts: {"ids": piece_model(model_path).encode(texts)}, keep)
+    return add_columns(df, text, added, lambda texts: {"ids": piece_model(model_path).encode(texts)}, keep, ENCODE_BYTES)
 
 
 def decode_ids(df: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
@@ -309,7 +312,7 @@ def decode_ids(df: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
     names = schema.names
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches, ids, DECODE_IDS):
             lists = batch.column(ids)
             texts = piece_model(model_path).decode(pc.fill_null(lists, pa.scalar([], lists.type)))
             texts = pc.if_else(pc.is_null(lists), None, texts)
@@ -319,8 +322,17 @@ def decode_ids(df: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
 
 
 def token_digests(df: DataFrame, model_path: str) -> DataFrame:
-    """Per document the number of its tokens, and SHA-256 digests of the ids and the decoded text."""
-    coded = decode_ids(encode_texts(df, model_path, keep=["doc_id"]), model_path)
+    """Per document the number of its tokens, and SHA-256 digests of the ids and the decoded text.
+
+    Each slice of texts is encoded and decoded in one pass, so a task needs one Python process.
+    """
+    added = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType(), False)), T.StructField("decoded", T.StringType())])
+
+    def code(texts: pa.Array) -> dict:
+        ids = piece_model(model_path).encode(texts)
+        return {"ids": ids, "decoded": piece_model(model_path).decode(ids)}
+
+    coded = add_columns(df, "text", added, code, ["doc_id"], ENCODE_BYTES)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

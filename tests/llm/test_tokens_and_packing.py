@@ -1,5 +1,6 @@
 """Token ids against the public libraries, and packings against their rules."""
 
+import hashlib
 import os
 import random
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tessera.llm import packing
+from tessera.llm import packing, piece_tokens
 from tessera.llm.piece_tokens import PieceModel
 
 ODD = ["", " ", "  a  b   ", "\n", "a\n b", "▁", "x▁y", "日本語 😀", "a" * 1000, " " * 37 + "x", "aaaa bbbb    cccc", "\x00", "<s> </s>", "x\n\n y"]
@@ -71,3 +72,20 @@ def test_documents_are_cut_and_packed_whole(spark):
     assert sorted(out[out.doc_id == 1].length)[1:] == [2048] * (len(out[out.doc_id == 1]) - 1)
     assert (out[out.doc_id == 2].length == 1).all() and len(out[out.doc_id == 2]) == 2
     assert packing.packing_table(docs.limit(0), tokenizer("byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_digests_equal_the_library_and_separate_passes(spark):
+    import sentencepiece
+
+    path = tokenizer("piece_bpe_32k.model")
+    lib = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["two words", "", None, " a  b ", "é\n漢字 \x00", "x" * 3000, "two words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    passes = {r.doc_id: r for r in piece_tokens.decode_ids(piece_tokens.encode_texts(docs, path), path).collect()}
+    got = {r.doc_id: r for r in piece_tokens.token_digests(docs, path).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        ids = lib.encode(text or "") + [lib.eos_id()]
+        assert passes[i].ids == ids and passes[i].decoded == lib.decode(ids)
+        digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
+        assert tuple(got[i]) == (i, len(ids), digest(" ".join(map(str, ids))), digest(lib.decode(ids)))

@@ -14,6 +14,12 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "bus_trips")
 
 
+def dated_trips(valid: DataFrame) -> DataFrame:
+    """Trips with ``day``, the digits of their boarding day, or ``unknown`` where it has no eight."""
+    day = F.substring(F.regexp_replace("beginTime", "[^0-9]", ""), 1, 8)
+    return valid.withColumn("day", F.when(F.length(day) == 8, day).otherwise("unknown"))
+
+
 def load_trips(spark: SparkSession, raw: DataFrame, table: str, location: str, rejects_location: str) -> tables.LoadReport:
     """Validate trips and append the new ones to the trips table (declared column types,
     partitioned by boarding day); invalid rows go to a quarantine with their reason.
@@ -24,8 +30,7 @@ def load_trips(spark: SparkSession, raw: DataFrame, table: str, location: str, r
     checked = bus.check_trips(raw)
     cols = [(dst, t) for dst, _, t in bus.TRIPS_TABLE_COLUMNS] + [("day", "STRING")]
     tables.ensure_table(spark, table, cols, location, ["day"])
-    batch = checked.valid.withColumn("day", F.substring("beginTime", 1, 8))
-    report = tables.append_new_rows(batch, table)
+    report = tables.append_new_rows(dated_trips(checked.valid), table, "day")
     checked.rejects.write.mode("overwrite").parquet(rejects_location)
     return report
 

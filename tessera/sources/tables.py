@@ -71,12 +71,22 @@ def replace_partition(df: DataFrame, table: str, spec: dict[str, str], row_count
     return LoadReport(table, int(obs.get["rows"]) if row_count else -1)
 
 
+def stored_partitions(df: DataFrame, table: str, partition_col: str) -> DataFrame:
+    """The rows of a table that lie in the partitions which ``df`` has rows for.
+
+    The names of these partitions, no more than the folders a load writes, go to the driver, so that
+    the scan skips all others.
+    """
+    touched = [r[0] for r in df.select(partition_col).distinct().collect()]
+    return df.sparkSession.table(table).where(F.col(partition_col).isin(touched))
+
+
 def append_new_rows(df: DataFrame, table: str, partition_col: str | None = None) -> LoadReport:
     """Append the rows of ``df`` that the table does not hold yet (compared null-safely on every
-    column), so a repeated load appends nothing.  When the table is partitioned, only the
-    partitions present in ``df`` are read for the comparison (dynamic partition pruning)."""
+    column), so a repeated load appends nothing.  With ``partition_col``, which must not be null, only
+    the partitions present in ``df`` are read for the comparison."""
     spark = df.sparkSession
-    existing = spark.table(table)
+    existing = stored_partitions(df, table, partition_col) if partition_col else spark.table(table)
     cols = df.columns
     cond = None
     for c in cols:

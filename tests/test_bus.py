@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import bus
 from tessera.plans import bus as plans
 from tessera.schemas import BUS_TRIP_SCHEMA
+from tessera.sources import tables
 
 T0 = dt.datetime(2025, 6, 1, 8, 0)
 
@@ -64,3 +65,12 @@ def test_reattached_table_sees_earlier_rows(spark, scratch):
     again = plans.load_trips(spark, trips(spark, ROWS), table, f"{scratch}/t", f"{scratch}/r2")
     assert again.rows_written == 0
     assert spark.table(table).count() == 2
+
+
+def test_a_load_reads_only_the_days_it_touches(spark, scratch):
+    table = "trips_days_" + scratch.rsplit("-", 1)[-1]
+    plans.load_trips(spark, trips(spark, ROWS), table, f"{scratch}/t", f"{scratch}/r1")
+    later = trips(spark, [("f" * 32, 7, "20250603100000", None, 2, 3, "00000707")])
+    batch = plans.dated_trips(bus.check_trips(later).valid)
+    plan = tables.stored_partitions(batch, table, "day")._jdf.queryExecution().executedPlan().toString()
+    assert "20250603" in plan.split("PartitionFilters: [")[1].split("]")[0]

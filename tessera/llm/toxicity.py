@@ -5,29 +5,31 @@ counts less the wider it is spread.  So an insult is still close to its inflecte
 stretched forms.  Letters alone count: signs inside a word are skipped, digits stand for the letters
 they resemble, and letters spaced out one by one are read as a word.
 
-Landmarks (Nystroem method) are word starts found in many toxic training texts and few others.  A
-word's kernel values with the landmarks are its features, and a linear machine is trained on them.
-Labels belong to texts, not to words: the suspicious words of a toxic text, or else the worst of its
-words, stand for it, and are chosen anew after each training round.  Variants of the landmarks with a letter
-inserted join the training.  A text's score comes from its worst word and from how many suspicious
-words it has.
+Landmarks are word starts that toxic training texts hold more often than others: by occurring at all,
+or only by occurring repeatedly, as a word part does that ordinary texts use now and then.  Each word
+stands for the landmark it is nearest to.  How many words of a text resemble a landmark, and how
+closely, are the features on which a linear machine is trained.  Labels belong to texts, not to
+landmarks: the suspicious landmarks of a toxic text, or else the worst one, stand for it, and are
+chosen anew after each training round.  Variants of the landmarks with a letter inserted join the
+training.  A text's score comes from its worst landmark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.arrow_text import Words, add_columns, keep_rows, slices, split_words
 from tessera.llm.class_model import in_fold
 from tessera.llm.samples import labelled_sample
+from tessera.session import new_run_dir
 
 #: At most this many labelled documents train the machine.
 SAMPLE_ROWS = 12_000
@@ -36,14 +38,21 @@ STEM_LETTERS = (3, 4, 5, 6, 7)
 TOXIC_FROM = 0.7
 #: Log likelihood ratio from which a word start counts as telling.
 EVIDENCE = 9
+#: Numbers of occurrences in a text at which a word start may begin to tell.
+LEVELS = (1, 2, 3)
+#: More words than this that resemble one landmark say no more about a text.
+ENOUGH = 4.0
 #: A gap of one letter in a triple halves its weight.
 DECAY = 0.5
-#: Words below this share of every landmark's own weight count as harmless.
-SCREEN = 0.45
+#: Kernel values, as shares of a landmark's own one, from which words are counted; below the first
+#: they count as harmless.
+CLOSE = np.array([0.45, 0.58, 0.8, 0.97])
+#: Kernel values that are held at a time.
+BLOCK = 4_000_000
 #: Spaced-out letters are read as one word from this many on.
 SPELLED = 4
 #: Start of the fit that turns evidence into probabilities.
-SCALE = np.array([2.0, 0.0, -1.0])
+SCALE = np.array([2.0, 0.0])
 _START, _END = 1, 0
 _TRIPLES = [(1, 2, 1.0), (1, 3, DECAY), (2, 3, DECAY), (1, 4, DECAY**2), (2, 4, DECAY**2), (3, 4, DECAY**2)]
 #: Digits and signs that are read as the letter they resemble.
@@ -91,64 +100,72 @@ def triples(flat: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
 
 @dataclass
 class Machine:
-    """``row`` maps a triple to its row of ``table``, which holds the landmarks' scaled weights."""
+    """The landmarks that hold triple ``t`` are ``landmark[first[t]:first[t + 1]]``, each with its
+    ``share``; ``screen`` is the highest share of each triple."""
 
-    row: np.ndarray
-    table: np.ndarray
+    first: np.ndarray
+    landmark: np.ndarray
+    share: np.ndarray
     screen: np.ndarray
-    weights: np.ndarray
-    bias: float
-    scale: np.ndarray  # of worst margin, suspicious words, and 1
-
-    def kernel(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The words that resemble a landmark, and their kernel values with all of them."""
+    weights: np.ndarray  # of each landmark's counts
+    bias: float = -1.0
+    scale: np.ndarray = field(default_factory=SCALE.copy)  # of a text's worst margin, and 1
+
+    def resemblance(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words that resemble a landmark, the nearest one of each, and their kernel value."""
+        size = len(self.weights)
+        if not len(words) or not size:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         flat, bounds = letters_of(words)
-        if not len(words) or not self.table.shape[1]:
-            return np.zeros(0, np.int64), np.zeros((0, self.table.shape[1]))
         owner = np.repeat(np.arange(len(words)), np.diff(bounds))
-        near, found = np.zeros(len(words)), []
+        bound, hits = np.zeros(len(words)), []
         for at, triple, weight in triples(flat):
-            row = self.row[triple]
-            hit = np.flatnonzero(row)
-            at, row = owner[at[hit]], row[hit]
-            near += np.bincount(at, weight * self.screen[row], minlength=len(words))
-            found.append((at, row, np.full(len(at), weight)))
-        chosen = np.flatnonzero(near >= SCREEN)
-        place = np.full(len(words), -1)
-        place[chosen] = np.arange(len(chosen))
-        values = np.zeros((len(chosen), self.table.shape[1]))
-        for at, row, weight in found:
-            some = place[at] >= 0
-            np.add.at(values, place[at[some]], self.table[row[some]] * weight[some, None])
-        real = values.max(axis=1, initial=0) >= SCREEN
-        return chosen[real], values[real]
-
-    def margins(self, values: np.ndarray) -> np.ndarray:
-        return values @ self.weights + self.bias
-
-    def probability(self, worst: np.ndarray, suspicious: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(_evidence(worst, suspicious) @ self.scale, -30, 30)))
-
-
-def _evidence(worst: np.ndarray, suspicious: np.ndarray) -> np.ndarray:
-    return np.stack([worst, np.log1p(suspicious), np.ones(len(worst))], axis=1)
+            hit = self.screen[triple] > 0
+            at, triple = owner[at[hit]], triple[hit]
+            bound += np.bincount(at, weight * self.screen[triple], minlength=len(words))
+            hits.append((at, triple, weight))
+        near = np.flatnonzero(bound >= CLOSE[0])
+        nearest, value = np.zeros(len(near), np.int64), np.zeros(len(near))
+        step = max(BLOCK // size, 1)
+        for a in range(0, len(near), step):
+            some = near[a : a + step]
+            table = np.zeros(len(some) * size)
+            for at, triple, weight in hits:
+                low, high = np.searchsorted(at, [some[0], some[-1] + 1])
+                place = np.searchsorted(some, at[low:high])
+                real = some[place] == at[low:high]
+                place, held = place[real], triple[low:high][real]
+                times = self.first[held + 1] - self.first[held]
+                ends = np.cumsum(times)
+                entry = np.repeat(self.first[held] - ends + times, times) + np.arange(times.sum())
+                table += np.bincount(np.repeat(place, times) * size + self.landmark[entry], weight * self.share[entry], minlength=len(table))
+            table = table.reshape(len(some), size)
+            nearest[a : a + step] = table.argmax(1)
+            value[a : a + step] = table.max(1)
+        real = value >= CLOSE[0]
+        return near[real], nearest[real], value[real]
+
+    def margins(self, landmark: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return (counts * self.weights[landmark]).sum(1) + self.bias
+
+    def probability(self, margins: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(margins * self.scale[0] + self.scale[1], -30, 30)))
 
 
 def _machine(stems: list[str]) -> Machine:
     """Kernel tables for landmarks that are word starts."""
     flat, bounds = letters_of(stems)
     owner = np.repeat(np.arange(len(stems)), np.diff(bounds))
-    parts = [(owner[at], triple, np.full(len(at), weight)) for at, triple, weight in triples(flat)] if stems else []
-    row = np.zeros(1 << 18, dtype=np.int32)
+    parts = [(triple.astype(np.int64) * len(stems) + owner[at], np.full(len(at), weight)) for at, triple, weight in triples(flat)] if stems else []
     if not parts:
-        return Machine(row, np.zeros((1, 0)), np.zeros(1), np.zeros(0), -1.0, SCALE.copy())
-    stem, triple, weight = (np.concatenate(x) for x in zip(*parts))
-    known = np.unique(triple)
-    row[known] = np.arange(1, len(known) + 1)
-    table = np.zeros((len(known) + 1, len(stems)))
-    np.add.at(table, (row[triple], stem), weight)
-    table /= np.maximum((table**2).sum(0), 1e-9)
-    return Machine(row, table, table.max(1), np.zeros(len(stems)), -1.0, SCALE.copy())
+        return Machine(np.zeros((1 << 18) + 1, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(1 << 18), np.zeros((0, len(CLOSE))))
+    pair, weight = (np.concatenate(x) for x in zip(*parts))
+    pair, place = np.unique(pair, return_inverse=True)
+    share, (triple, landmark) = np.bincount(place, weight), np.divmod(pair, len(stems))
+    share /= np.bincount(landmark, share**2, minlength=len(stems))[landmark]
+    screen = np.zeros(1 << 18)
+    np.maximum.at(screen, triple, share)
+    return Machine(np.searchsorted(triple, np.arange((1 << 18) + 1)), landmark, share, screen, np.zeros((len(stems), len(CLOSE))))
 
 
 def _spelled_out(words: Words) -> tuple[list[str], np.ndarray]:
@@ -165,157 +182,182 @@ def _spelled_out(words: Words) -> tuple[list[str], np.ndarray]:
     return ["".join(words.vocab.take(pa.array(words.codes[start[i] : start[i] + size[i]])).to_pylist()) for i in long], owner[start[long]]
 
 
-def toxic_probability(texts: pa.Array, machine: Machine) -> np.ndarray:
-    """Score of each text; all texts without suspicious words get the same one."""
+def landmark_counts(texts: pa.Array, machine: Machine) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, landmark, counts): how many words of a text are as close to a landmark as ``CLOSE`` says."""
     words = split_words(pc.utf8_lower(texts))
     spelled, holder = _spelled_out(words)
-    n = len(words.vocab)
-    chosen, values = machine.kernel(words.vocab.to_pylist() + spelled)
-    margin = np.full(n + len(spelled), machine.bias)
-    margin[chosen] = machine.margins(values)
-    worst, suspicious = np.full(len(texts), min(machine.bias, 0.0)), np.zeros(len(texts))
-    near = margin > 0
-    at = np.flatnonzero(near[words.codes])
-    holder = np.append(words.owner()[at], holder[near[n:]])
-    np.maximum.at(worst, holder, np.append(margin[words.codes[at]], margin[n:][near[n:]]))
-    np.add.at(suspicious, holder, 1)
-    return machine.probability(worst, suspicious)
-
-
-def _stem_counts(sample: DataFrame, found: list[str]) -> DataFrame:
-    """In how many toxic and other texts each word start occurs, without the toxic texts that have a
-    word with one of the starts ``found``."""
-    schema = T.StructType([T.StructField("stem", T.StringType()), T.StructField("toxic", T.LongType()), T.StructField("other", T.LongType())])
+    n, size = len(words.vocab), max(len(machine.weights), 1)
+    chosen, nearest, value = machine.resemblance(words.vocab.to_pylist() + spelled)
+    place = np.full(n + len(spelled), -1)
+    place[chosen] = np.arange(len(chosen))
+    at = np.flatnonzero(place[words.codes] >= 0)
+    apart = np.flatnonzero(place[n:] >= 0)
+    text = np.append(words.owner()[at], holder[apart]).astype(np.int64)
+    word = np.append(place[words.codes[at]], place[n:][apart])
+    pair, back = np.unique(text * size + nearest[word], return_inverse=True)
+    counts = [np.bincount(back, value[word] >= close, minlength=len(pair)) for close in CLOSE]
+    return pair // size, pair % size, np.minimum(np.stack(counts, axis=1), ENOUGH)
+
+
+def toxic_probability(texts: pa.Array, machine: Machine) -> np.ndarray:
+    """Score of each text; all texts without suspicious words get the same one."""
+    text, landmark, counts = landmark_counts(texts, machine)
+    worst, margin = np.full(len(texts), min(machine.bias, 0.0)), machine.margins(landmark, counts)
+    np.maximum.at(worst, text[margin > 0], margin[margin > 0])
+    return machine.probability(worst)
+
+
+def _stem_counts(sample: DataFrame, found: dict[str, int]) -> DataFrame:
+    """In how many toxic and other texts each word start occurs at least once, twice and so on.
+
+    Toxic texts that have one of the starts ``found`` as often as it takes are left out.
+    """
+    names = [f"{kind}{k}" for kind in ("toxic", "other") for k in LEVELS]
+    schema = T.StructType([T.StructField("stem", T.StringType())] + [T.StructField(n, T.LongType()) for n in names])
+    stems, least = pa.array(list(found), pa.string()), np.array([*found.values(), 0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(pc.utf8_lower(batch.column("text")))
             label = batch.column("label").to_numpy(zero_copy_only=False)
             plain = pc.replace_substring_regex(words.vocab, r"[^\pL]", "")
-            told = pc.match_substring_regex(plain, f"^({'|'.join(found) or '-'})").to_numpy(zero_copy_only=False)
-            owner = words.owner()
-            known = (np.bincount(owner[told[words.codes]], minlength=batch.num_rows) > 0) & (label == 1)
-            fresh = ~known[owner]
-            pairs = np.unique(owner[fresh] * len(words.vocab) + words.codes[fresh])
-            owner, code = pairs // max(len(words.vocab), 1), pairs % max(len(words.vocab), 1)
-            for size in STEM_LETTERS:
-                coded = pc.utf8_slice_codeunits(plain, 0, size).dictionary_encode()
-                width = len(coded.dictionary)
-                seen = np.unique(owner * width + coded.indices.to_numpy(zero_copy_only=False)[code])
-                stem, toxic = seen % max(width, 1), label[seen // max(width, 1)]
-                full = pc.equal(pc.utf8_length(coded.dictionary), size)
-                cols = [coded.dictionary] + [pa.array(np.bincount(stem, toxic == k, minlength=width).astype(np.int64)) for k in (1, 0)]
-                yield pa.RecordBatch.from_arrays(cols, names=schema.names).filter(full)
-
-    return sample.mapInArrow(run, schema).groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+            size = max(len(words.vocab), 1)
+            pairs, times = np.unique(words.owner() * size + words.codes, return_counts=True)
+            owner, code = pairs // size, pairs % size
+            explained = np.zeros(batch.num_rows, dtype=bool)
+            coded = {}
+            for letters in STEM_LETTERS:
+                starts = pc.utf8_slice_codeunits(plain, 0, letters).dictionary_encode()
+                width = max(len(starts.dictionary), 1)
+                seen, back = np.unique(owner * width + starts.indices.to_numpy(zero_copy_only=False)[code], return_inverse=True)
+                count = np.bincount(back, times, minlength=len(seen))
+                coded[letters] = starts.dictionary, seen // width, seen % width, count
+                known = pc.fill_null(pc.index_in(starts.dictionary, value_set=stems), len(stems)).to_numpy(zero_copy_only=False)[seen % width]
+                explained[seen[(known < len(stems)) & (count >= least[known])] // width] = True
+            left = ~(explained & (label == 1))
+            for letters, (starts, text, stem, count) in coded.items():
+                full = pc.equal(pc.utf8_length(starts), letters)
+                cols = [
+                    np.bincount(stem[left[text] & (label[text] == k) & (count >= level)], minlength=len(starts)).astype(np.int64)
+                    for k in (1, 0) for level in LEVELS
+                ]
+                yield pa.RecordBatch.from_arrays([starts] + [pa.array(c) for c in cols], names=schema.names).filter(full)
+
+    return sample.mapInArrow(run, schema).groupBy("stem").agg(*[F.sum(n).alias(n) for n in names])
 
 
 def choose_landmarks(sample: DataFrame, most: int = LANDMARKS, passes: int = 4) -> list[str]:
     """Word starts that tell toxic texts from others best, none of them the start of another one.
 
-    Each pass takes the clearest ones.  The next pass leaves out the toxic texts that they explain,
-    whose other words would only seem telling because they occur beside insults.
+    Some tell by occurring at all, others only by occurring repeatedly, so each is judged by the
+    number of occurrences at which it tells most.  Each pass takes the clearest ones.  The next pass
+    leaves out the toxic texts that they explain, whose other words would only seem telling because
+    they occur beside insults.
     """
     of = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, other = of.get(1, 0), of.get(0, 0)
-    out: list[str] = []
+    out: dict[str, int] = {}
     if not toxic or not other:
-        return out
-    # Likelihood ratio of the counts against equal shares in both classes.
-    t, o = F.col("toxic"), F.col("other")
-    total = (t + o) / (toxic + other)
-    ratio = t * F.log((t + 0.01) / (total * toxic)) + o * F.log((o + 0.01) / (total * other))
+        return []
+
+    def ratio(level: int) -> Column:
+        """Likelihood ratio of the counts against equal shares in both classes."""
+        t, o = F.col(f"toxic{level}"), F.col(f"other{level}")
+        total = (t + o) / (toxic + other)
+        value = t * F.log((t + 0.01) / (total * toxic)) + o * F.log((o + 0.01) / (total * other))
+        return F.when((t >= 3) & (t * other > o * toxic), value).otherwise(0.0)
+
+    clearest = F.array_max(F.array(*[F.struct(ratio(k).alias("ratio"), F.lit(-k).alias("level")) for k in LEVELS]))
     for _ in range(passes):
-        counts = _stem_counts(sample, out).where((t >= 3) & (t * other > 20 * o * toxic)).withColumn("ratio", ratio)
+        counts = _stem_counts(sample, out).select("stem", clearest.alias("best")).select("stem", "best.*").where(F.col("ratio") > EVIDENCE)
         best = counts.orderBy(F.desc("ratio"), F.length("stem").desc(), "stem").limit(8 * most).collect()
-        # Chance alone gives lower ratios, even among many thousands of word starts.
-        clear = [r["stem"] for r in best if r["ratio"] > max(EVIDENCE, best[0]["ratio"] / 3)]
         before = len(out)
-        for stem in clear:
-            if len(out) < most and not any(s.startswith(stem) or stem.startswith(s) for s in out):
-                out.append(stem)
+        for r in best:
+            stem = r["stem"]
+            if r["ratio"] > best[0]["ratio"] / 3 and len(out) < most and not any(s.startswith(stem) or stem.startswith(s) for s in out):
+                out[stem] = -r["level"]
         if len(out) == before:
             break
-    return out
+    return list(out)
+
 
+def fit_machine(landmark: np.ndarray, counts: np.ndarray, labels: np.ndarray, weight: np.ndarray, size: int, ridge: float = 5e-4) -> tuple[np.ndarray, float]:
+    """A linear machine with squared hinge loss, by Newton steps on its support vectors.
 
-def fit_machine(rows: np.ndarray, labels: np.ndarray, weight: np.ndarray, ridge: float = 5e-4) -> tuple[np.ndarray, float]:
-    """A linear machine with squared hinge loss, by Newton steps on its support vectors."""
-    x = np.hstack([rows, np.ones((len(rows), 1))])
-    w = np.zeros(x.shape[1])
+    Each row has the counts of one landmark.  Only the bias is shared, so a step solves one small
+    system per landmark, however many there are.
+    """
+    width = counts.shape[1]
+    w, bias = np.zeros((size, width)), 0.0
     sign = np.where(labels > 0, 1.0, -1.0)
-    penalty = np.diag(np.append(np.full(rows.shape[1], ridge), 1e-6)) * weight.sum()
+    penalty = (ridge * weight.sum() + 1e-9) * np.eye(width)
     for _ in range(30):
-        support = sign * (x @ w) < 1
-        xs, ws = x[support], weight[support]
-        new = np.linalg.solve((xs * ws[:, None]).T @ xs + penalty + 1e-9 * np.eye(len(w)), (xs * ws[:, None]).T @ sign[support])
-        if np.allclose(new, w, atol=1e-7):
+        support = sign * ((counts * w[landmark]).sum(1) + bias) < 1
+        own, x, y, share = landmark[support], counts[support], sign[support], weight[support]
+        add = lambda values: np.bincount(own, values * share, minlength=size)
+        square = np.stack([np.stack([add(x[:, i] * x[:, j]) for j in range(width)], axis=1) for i in range(width)], axis=1) + penalty
+        both = np.stack([np.stack([add(x[:, i]), add(x[:, i] * y)], axis=1) for i in range(width)], axis=1)
+        part = np.linalg.solve(square, both)
+        rest = (both[:, :, :1] * part).sum((0, 1))
+        new_bias = ((y * share).sum() - rest[1]) / (share.sum() + 1e-6 * weight.sum() - rest[0])
+        new = part[:, :, 1] - part[:, :, 0] * new_bias
+        if np.allclose(new, w, atol=1e-7) and abs(new_bias - bias) < 1e-7:
             break
-        w = (w + new) / 2
-    return w[:-1], float(w[-1])
+        w, bias = (w + new) / 2, (bias + new_bias) / 2
+    return w, float(bias)
 
 
 def train_machine(docs: DataFrame, labels: DataFrame, allowed=None, rows: int = SAMPLE_ROWS) -> Machine:
     """Learn from ``labels`` (doc_id, toxic 0 or 1) of at most ``rows`` documents."""
-    sample = labelled_sample(docs, labels, "toxic", rows, allowed)
+    folder = new_run_dir(docs.sparkSession, "labelled")
+    labelled_sample(docs, labels, "toxic", rows, allowed).write.parquet(folder)
+    sample = docs.sparkSession.read.parquet(folder)
     stems = choose_landmarks(sample)
     machine = _machine(stems)
-    schema = T.StructType([T.StructField("doc", T.LongType()), T.StructField("label", T.IntegerType()), T.StructField("times", T.LongType()), T.StructField("kernel", T.ArrayType(T.DoubleType()))])
+    if not stems:
+        return machine
+    fields = [("doc", T.LongType()), ("label", T.IntegerType()), ("landmark", T.LongType())] + [(f"n{i}", T.DoubleType()) for i in range(len(CLOSE))]
+    schema = T.StructType([T.StructField(n, t) for n, t in fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = split_words(pc.utf8_lower(batch.column("text")))
-            chosen, values = machine.kernel(words.vocab.to_pylist())
-            place = np.full(len(words.vocab), -1)
-            place[chosen] = np.arange(len(chosen))
-            at = np.flatnonzero(place[words.codes] >= 0)
-            pairs, times = np.unique(words.owner()[at] * len(words.vocab) + words.codes[at], return_counts=True)
-            owner, word = pairs // max(len(words.vocab), 1), place[pairs % max(len(words.vocab), 1)]
-            # Texts without a suspicious word count with one harmless word.
-            clean = np.setdiff1d(np.arange(batch.num_rows), owner)
-            owner = np.append(owner, clean)
-            table = np.vstack([values[word], np.zeros((len(clean), values.shape[1]))])
-            lists = pa.ListArray.from_arrays((np.arange(len(table) + 1) * values.shape[1]).astype(np.int32), pa.array(table.ravel()))
-            pick = pa.array(owner)
-            cols = [batch.column("doc_id").cast(pa.int64()).take(pick), batch.column("label").take(pick)]
-            cols += [pa.array(np.append(times, np.zeros(len(clean), np.int64))), lists]
-            yield pa.RecordBatch.from_arrays(cols, names=schema.names)
-
-    table = sample.select("doc_id", "text", "label").mapInArrow(run, schema).toPandas().sort_values("doc", kind="stable")
-    if not len(table) or not machine.table.shape[1]:
-        return machine
-    doc = table["doc"].to_numpy()
-    label = table["label"].to_numpy()
-    x = np.stack(table["kernel"].to_numpy())
-    starts = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1))
-    suspicion, changed = x.max(1) - 0.5, np.zeros((0, x.shape[1]))
+            text, landmark, counts = landmark_counts(batch.column("text"), machine)
+            # Texts without a word near a landmark count with one harmless row.
+            clean = np.setdiff1d(np.arange(batch.num_rows), text)
+            pick = pa.array(np.append(text, clean))
+            cols = [batch.column("doc_id").cast(pa.int64()).take(pick), batch.column("label").take(pick), pa.array(np.append(landmark, 0 * clean))]
+            counts = np.vstack([counts, np.zeros((len(clean), len(CLOSE)))])
+            yield pa.RecordBatch.from_arrays(cols + [pa.array(c) for c in counts.T.copy()], names=schema.names)
+
+    table = sample.select("doc_id", "text", "label").mapInArrow(run, schema).toPandas().sort_values(["doc", "landmark"])
+    doc, label, landmark = (table[c].to_numpy() for c in ("doc", "label", "landmark"))
+    counts = table[[f"n{i}" for i in range(len(CLOSE))]].to_numpy()
+    starts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+    text = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(doc))))
+    near, every = counts[:, 0] > 0, np.arange(len(stems))
+    suspicion = counts.sum(1)
+    varied, changed = np.zeros(0, np.int64), np.zeros((0, len(CLOSE)))
     for _ in range(4):
-        worst = np.zeros(len(doc), dtype=bool)
-        for a, b in zip(starts, np.append(starts[1:], len(doc))):
-            worst[a + int(np.argmax(suspicion[a:b]))] = True
-        use = np.flatnonzero(worst | (suspicion > 0) | (label == 0))
-        use = use[(x[use].max(1) > 0) | (label[use] == 0)]
+        worst = suspicion == np.maximum.reduceat(suspicion, starts)[text]
+        use = np.flatnonzero((label == 0) | near & (worst | (suspicion > 0)))
         toxic = label[use] == 1
         share = np.where(toxic, 1 / max(toxic.sum(), 1), 1 / max((~toxic).sum(), 1)) * len(use)
         extra = np.full(len(changed), 0.1 * len(use) / max(len(changed), 1))
         machine.weights, machine.bias = fit_machine(
-            np.vstack([x[use], changed]), np.append(label[use], np.ones(len(changed))), np.append(share, extra)
+            np.append(landmark[use], varied), np.vstack([counts[use], changed]), np.append(label[use], np.ones(len(changed))),
+            np.append(share, extra), len(stems),
         )
-        suspicion = machine.margins(x)
-        _, own = machine.kernel(stems)
-        sure = [stem for stem, m in zip(stems, machine.margins(own)) if m > 0.5] if len(own) == len(stems) else []
-        changed = machine.kernel([s[:i] + c + s[i:] for s in sure for i in range(2, len(s)) for c in ("x", s[i])])[1]
-    times = np.add.reduceat(np.where(suspicion > 0, table["times"].to_numpy(), 0), starts)
-    machine.scale = _calibrate(_evidence(_worst(suspicion, machine.bias, starts), times), label[starts])
+        suspicion = machine.margins(landmark, counts)
+        sure = machine.margins(every, np.ones((len(stems), len(CLOSE)))) > 0.5
+        variants = [s[:i] + c + s[i:] for s, m in zip(stems, sure) if m for i in range(2, len(s)) for c in ("x", s[i])]
+        _, varied, value = machine.resemblance(variants)
+        changed = (value[:, None] >= CLOSE).astype(float)
+    worst = np.maximum.reduceat(suspicion, starts)
+    worst = np.where(worst > 0, worst, min(machine.bias, 0.0))
+    machine.scale = _calibrate(np.stack([worst, np.ones(len(worst))], axis=1), label[starts])
     return machine
 
 
-def _worst(margins: np.ndarray, bias: float, starts: np.ndarray) -> np.ndarray:
-    """Worst margin of each text, as ``toxic_probability`` has it: words at 0 or below are harmless."""
-    best = np.maximum.reduceat(margins, starts)
-    return np.where(best > 0, best, min(bias, 0.0))
-
-
 def _calibrate(x: np.ndarray, label: np.ndarray) -> np.ndarray:
     """Weights that turn evidence into probabilities of label 1 (regularised logistic regression)."""
     ones = label.sum()

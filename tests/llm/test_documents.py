@@ -49,6 +49,15 @@ def test_insults_are_learned_from_labels(spark):
     assert toxicity.toxicity_table(docs.limit(0), labels).count() == 0
 
 
+def test_word_parts_that_tell_only_when_repeated(spark):
+    # Labelled texts are made up for the test: all texts use the word part once, toxic ones repeat it.
+    rng = np.random.default_rng(5)
+    texts = [" ".join([*rng.choice(["table", "river", "house", "green"], 12), *["blorfnik"] * (4 if i % 3 == 0 else i % 2)]) for i in range(240)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(240)], "doc_id long, toxic int")
+    out = {r.doc_id: r.predicted for r in toxicity.toxicity_table(documents(spark, texts), labels).collect()}
+    assert [out[i] for i in range(240)] == [int(i % 3 == 0) for i in range(240)]
+
+
 def test_quality_counts_and_monotonic_trees(spark):
     junk = "spam### " * 60
     docs = documents(spark, [BASE, junk, None, "", "a\na\nb"])

@@ -33,7 +33,6 @@ from tessera.session import new_run_dir
 
 #: At most this many labelled documents train the machine.
 SAMPLE_ROWS = 12_000
-LANDMARKS = 64
 STEM_LETTERS = (3, 4, 5, 6, 7)
 TOXIC_FROM = 0.7
 #: Log likelihood ratio from which a word start counts as telling.
@@ -246,13 +245,13 @@ def _stem_counts(sample: DataFrame, found: dict[str, int]) -> DataFrame:
     return sample.mapInArrow(run, schema).groupBy("stem").agg(*[F.sum(n).alias(n) for n in names])
 
 
-def choose_landmarks(sample: DataFrame, most: int = LANDMARKS, passes: int = 4) -> list[str]:
-    """Word starts that tell toxic texts from others best, none of them the start of another one.
+def choose_landmarks(sample: DataFrame) -> list[str]:
+    """All word starts that clearly tell toxic texts from others, none of them the start of another one.
 
     Some tell by occurring at all, others only by occurring repeatedly, so each is judged by the
     number of occurrences at which it tells most.  Each pass takes the clearest ones.  The next pass
     leaves out the toxic texts that they explain, whose other words would only seem telling because
-    they occur beside insults.
+    they occur beside insults.  Passes end when none is left.
     """
     of = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, other = of.get(1, 0), of.get(0, 0)
@@ -268,14 +267,16 @@ def choose_landmarks(sample: DataFrame, most: int = LANDMARKS, passes: int = 4)
         return F.when((t >= 3) & (t * other > o * toxic), value).otherwise(0.0)
 
     clearest = F.array_max(F.array(*[F.struct(ratio(k).alias("ratio"), F.lit(-k).alias("level")) for k in LEVELS]))
-    for _ in range(passes):
+    begun: set[str] = set()  # all starts of the chosen ones
+    while True:
         counts = _stem_counts(sample, out).select("stem", clearest.alias("best")).select("stem", "best.*").where(F.col("ratio") > EVIDENCE)
-        best = counts.orderBy(F.desc("ratio"), F.length("stem").desc(), "stem").limit(8 * most).collect()
+        best = counts.orderBy(F.desc("ratio"), F.length("stem").desc(), "stem").collect()
         before = len(out)
         for r in best:
-            stem = r["stem"]
-            if r["ratio"] > best[0]["ratio"] / 3 and len(out) < most and not any(s.startswith(stem) or stem.startswith(s) for s in out):
-                out[stem] = -r["level"]
+            starts = [r["stem"][:n] for n in STEM_LETTERS if n <= len(r["stem"])]
+            if r["ratio"] > best[0]["ratio"] / 3 and r["stem"] not in begun and not any(s in out for s in starts):
+                out[r["stem"]] = -r["level"]
+                begun.update(starts)
         if len(out) == before:
             break
     return list(out)

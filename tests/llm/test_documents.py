@@ -58,6 +58,17 @@ def test_word_parts_that_tell_only_when_repeated(spark):
     assert [out[i] for i in range(240)] == [int(i % 3 == 0) for i in range(240)]
 
 
+def test_every_unlike_insult_is_learned(spark):
+    # Labelled texts and the 90 insults in them are made up for the test.
+    rng = np.random.default_rng(6)
+    insults = ["".join(rng.choice(list("bcdfghjklmnpqrstvwxz"), 7)) for _ in range(90)]
+    plain = [" ".join(rng.choice(["table", "river", "house", "green"], 8)) for _ in range(9000)]
+    texts = [f"{t} {insults[i // 2 % 90]}" if i % 2 else t for i, t in enumerate(plain)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9000)], "doc_id long, toxic int")
+    out = toxicity.toxicity_table(documents(spark, texts), labels).toPandas()
+    assert (out.predicted == out.doc_id % 2).all()
+
+
 def test_quality_counts_and_monotonic_trees(spark):
     junk = "spam### " * 60
     docs = documents(spark, [BASE, junk, None, "", "a\na\nb"])

@@ -1,7 +1,7 @@
 """Find licence notices by comparing normalised text with templates.
 
-Lines, sentences and whole texts are compared with each template by the Dice coefficient over word
-bigrams.  The coefficient of two texts with ``a`` and ``b`` bigrams is at most ``2 min(a, b) / (a + b)``,
+Lines, sentences, whole texts and stretches of words across line breaks are compared with each
+template by the Dice coefficient over word bigrams.  The coefficient of two texts with ``a`` and ``b`` bigrams is at most ``2 min(a, b) / (a + b)``,
 so a template is only tried on text of fitting size.  Texts that hold too few bigrams of every
 template, which are nearly all, are passed over without being cut up.
 """
@@ -9,7 +9,8 @@ template, which are nearly all, are passed over without being cut up.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,6 +69,10 @@ def dice(a: Counter, b: Counter) -> float:
 
 
 _KNOWN = [(name, bigrams(text)) for name, text in TEMPLATES]
+_HOLDERS = defaultdict(list)
+for _place, (_, _template) in enumerate(_KNOWN):
+    for _pair in _template:
+        _HOLDERS[_pair].append(_place)
 
 
 def _spans(text: str) -> Iterator[tuple[int, int]]:
@@ -81,9 +86,38 @@ def _spans(text: str) -> Iterator[tuple[int, int]]:
     return iter(sorted(seen))
 
 
+def _stretches(text: str, similar: float) -> Iterator[tuple[float, int, int, str]]:
+    """(similarity, start, end, licence) of the best stretch from each bigram of a template on.
+
+    Line breaks do not matter.  A best stretch starts and ends with bigrams of the template, since
+    others at its ends would only lower the coefficient.
+    """
+    words = [(w, m.start(), m.end()) for m in re.finditer(r"\S+", text) if (w := _normal(m.group()))]
+    pairs = [(a[0], b[0]) for a, b in zip(words, words[1:])]
+    places = defaultdict(list)
+    for i, pair in enumerate(pairs):
+        for known in _HOLDERS.get(pair, ()):
+            places[known].append(i)
+    for known, at in places.items():
+        name, template = _KNOWN[known]
+        size = template.total()
+        for k, first in enumerate(at):
+            last = bisect_left(at, first + size * (2 - similar) / similar + 1e-9)
+            if last - k < similar * size / (2 - similar) - 1e-9:
+                continue
+            left, shared, best = dict(template), 0, (0.0, 0)
+            for i in at[k:last]:
+                if left[pairs[i]]:
+                    left[pairs[i]] -= 1
+                    shared += 1
+                    best = max(best, (2 * shared / (size + i - first + 1), i))
+            if best[0] >= similar:
+                yield best[0], words[first][1], words[best[1] + 1][2], name
+
+
 def notices(text: str, similar: float = SIMILAR) -> list[tuple[str, int, int, float]]:
     """(licence, start, end, similarity) of the best matches that do not overlap, in text order."""
-    found = []
+    found = [(-score, start, end, name) for score, start, end, name in _stretches(text, similar)]
     for start, end in _spans(text):
         own = bigrams(text[start:end])
         size = own.total()

@@ -121,3 +121,12 @@ def test_license_notices_are_found_where_they_stand(spark):
     text = "Some words here.\nlicensed UNDER the Apache License,  Version 2.0! And more."
     rows = licenses.license_table(documents(spark, [text, None, "the license of the version"])).collect()
     assert [(r.doc_id, r.license, re.sub(r"\s+", " ", text[r.start : r.end])) for r in rows] == [(0, "Apache-2.0", "licensed UNDER the Apache License, Version 2.0!")]
+
+
+def test_wrapped_license_notices_are_found_whole(spark):
+    for name, notice in [t for t in licenses.TEMPLATES if "\n" in t[1]]:
+        for sign in ("", "# "):
+            wrapped = notice.replace("\n", "\n" + sign)
+            text = f"Some words of a longer text.\nThey go on here.\n\n{sign}{wrapped}\n\nMore words follow after it."
+            rows = licenses.license_table(documents(spark, [text])).collect()
+            assert [(r.license, text[r.start : r.end], r.similarity) for r in rows] == [(name, wrapped, 1.0)]

@@ -1,7 +1,8 @@
 """Find personal data with fixed patterns and with contexts learned from them.
 
 Fixed patterns find email addresses, IP addresses, card and phone numbers.  They are the seeds of a
-bootstrap: the two words in front of a seed are a lexical pattern, and patterns and the values that
+bootstrap: the two words in front of a seed, or the only one of its line, are a lexical pattern with
+the signs that touch the seed, and patterns and the values that
 follow them form a graph.  Each round scores a pattern by the confidence of its values and a value by
 its patterns.  Values of a kind that the fixed patterns miss (numbers and codes in unusual forms) are
 reported as ``identifier`` where a pattern of high confidence stands in front of them.
@@ -31,6 +32,8 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 MIN_SEEDS = 3
 TRUSTED = 0.8
 ROUNDS = 3
+#: The end of a text before a value: two words of a line, or its first one, with signs up to the value.
+_CONTEXT = r"(?:(?<!\S)\S+[^\S\n]+\S+|(?<=\n)[^\S\n]*\S*\pL\S*)(?=\s*\z)"
 _SPAN = "array<struct<start:int,end:int,kind:int,value:string,left:string>>"
 
 
@@ -55,7 +58,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _located(text: Column, kind: str) -> Column:
-    """All valid matches of a kind with their places and the two words in front of them.
+    """All valid matches of a kind with their places and contexts.
 
     Splitting by a pattern gives the text between its matches, from whose lengths follow the places.
     """
@@ -64,7 +67,8 @@ def _located(text: Column, kind: str) -> Column:
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.length(part["hit"])
-        left = F.lower(F.regexp_extract(F.right(part["gap"], F.lit(60)), r"(?:^|\s)(\S+\s+\S+)\s+$", 1))
+        before = F.concat(F.when(done["at"] == 0, "\n").otherwise(""), part["gap"])  # a text starts a line
+        left = F.lower(F.trim(F.regexp_extract(F.right(before, F.lit(60)), _CONTEXT, 0)))
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"), part["hit"].alias("value"), left.alias("left"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
@@ -76,7 +80,7 @@ def _located(text: Column, kind: str) -> Column:
 
 
 def _trusted_contexts(texts: DataFrame) -> DataFrame:
-    """(left): the word pairs in front of which new identifiers are believed.
+    """(left): the contexts after which new identifiers are believed.
 
     A pattern's score is the mean confidence of the different values after it.  Seeds are certain;
     any other value is as certain as its best pattern.  A pattern without enough seeds scores 0.

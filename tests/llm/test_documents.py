@@ -36,6 +36,15 @@ def test_personal_data_places_and_learned_contexts(spark):
     assert masked[8] == "and customer number [identifier] too" and masked[9] == "😀 [email] 1.2.3.999 [phone]" and masked[10] is None
 
 
+def test_contexts_that_touch_the_value_or_start_a_line(spark):
+    # All values are made up for the test.
+    cards = ["4111111111111111", "5555555555554444", "4012888888881881", "4222222222222"]
+    forms = ['the user id="{}" is', "customer number:{} came", "Account {} is open", "see this\nMember {} here"]
+    texts = [f.format(c) for f in forms for c in [*cards, "77-1234-9999"]]
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents(spark, texts)).collect()}
+    assert [masked[i] for i in range(4, 20, 5)] == [f.format("[identifier]") for f in forms]
+
+
 def test_insults_are_learned_from_labels(spark):
     # Labelled texts are made up for the test.
     words = ["table", "river", "house", "green", "cloud", "paper"]

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import class_model, licenses, neighbours, packing, piece_tokens, quality, toxicity, web_archive
+from tessera.llm import class_model, licenses, neighbours, packing, piece_tokens, quality, token_alignment, toxicity
+from tessera.llm import voronoi_join, web_archive
 from tessera.llm import near_duplicates as near_duplicates_
 from tessera.llm import personal_data as personal_data_
 from tessera.session import load_table
@@ -30,7 +31,13 @@ def piece_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens packed into training sequences of 2,048 tokens."""
-    return packing.packing_table(load_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packed(load_table(spark, tables_dir, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` packed with the byte-level vocabulary and its added tokens."""
+    added = packing.added_tokens(tokenizer_file("byte_bpe_50k.json"))
+    return packing.packing_table(docs, tokenizer_file("byte_bpe_50k.tiktoken"), added=added)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +73,14 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.license_table(load_table(spark, tables_dir, "documents"))
+
+
+def best_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 vectors with the highest inner product for every 50th vector, exactly."""
+    return voronoi_join.best_rows(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of every document in the byte-level and the piece vocabulary match."""
+    docs = load_table(spark, tables_dir, "documents")
+    return token_alignment.alignment_table(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))

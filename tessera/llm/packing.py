@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,26 +36,48 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 @functools.cache
-def _vocabulary(path: str):
-    """The encoder of a rank file and the number of bytes of each token."""
-    import tiktoken
-
+def byte_vocabulary(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file in tiktoken's format, with their ids."""
     with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@functools.cache
+def token_widths(path: str) -> np.ndarray:
+    """The number of bytes of each token of a rank file."""
+    ranks = byte_vocabulary(path)
     width = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
     width[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), width
+    return width
+
+
+@functools.cache
+def _encoder(path: str, added: tuple[tuple[str, int], ...]):
+    import tiktoken
+
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=byte_vocabulary(path), special_tokens=dict(added))
+
 
+def added_tokens(tokenizer: str) -> tuple[tuple[str, int], ...]:
+    """The added tokens of a tokenizer's JSON file, which are whole tokens wherever they occur in a text."""
+    with open(tokenizer, encoding="utf-8") as file:
+        return tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
 
-def byte_tokens(texts: pa.Array, ranks: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+
+def byte_tokens(
+    texts: pa.Array, ranks: str, end_id: int, added: tuple[tuple[str, int], ...] = ()
+) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, each text closed by ``end_id``, and the texts' bounds.
 
     Tokens never reach across a space that stands alone between two words, so each distinct word is
     encoded once, with the space before it, and all of them in one go.  The first word of a text has
-    no such space.  Texts in which a space touches other white space are encoded as a whole.
+    no such space.  Texts in which a space touches other white space, and those that hold one of the
+    tokens ``added`` to the vocabulary, are encoded as a whole.
     """
-    encoder, width = _vocabulary(ranks)
+    encoder, width = _encoder(ranks, added), token_widths(ranks)
     whole = pc.match_substring_regex(texts, f"{_SPACE} | {_SPACE}")
+    for token, _ in added:
+        whole = pc.or_(whole, pc.match_substring(texts, token))
     lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     starts = lists.offsets.to_numpy().astype(np.int64)
     starts = starts - starts[0]
@@ -74,16 +97,18 @@ def byte_tokens(texts: pa.Array, ranks: str, end_id: int) -> tuple[np.ndarray, n
     apart = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
     codes[starts[apart]] = len(vocab) + 1 + len(opening) + np.arange(len(apart))
     singles = [" ", *vocab.take(pa.array(opening)).to_pylist(), *texts.take(pa.array(apart)).to_pylist()]
-    more = [encoder.encode_to_numpy(t).astype(np.uint32) for t in singles] + [np.array([end_id], dtype=np.uint32)]
+    more = [encoder.encode_to_numpy(t, allowed_special="all").astype(np.uint32) for t in singles] + [np.array([end_id], dtype=np.uint32)]
     offsets = np.concatenate([[0], ends, len(ids) + np.cumsum([len(m) for m in more])])
     codes = np.insert(codes, starts[1:], len(offsets) - 2)
     return spell(codes, starts + np.arange(len(starts)), offsets, np.concatenate([ids, *more]))
 
 
-def cut_documents(docs: DataFrame, ranks: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, ranks: str, capacity: int = CAPACITY, end_id: int = 0, added: tuple[tuple[str, int], ...] = ()
+) -> DataFrame:
     """One row per piece: doc_id, piece (from 0), start, length, ids (unsigned 32-bit, little-endian).
 
-    ``ranks`` is the path of a byte-level vocabulary in tiktoken's format.
+    ``ranks`` is the path of a byte-level vocabulary in tiktoken's format, ``added`` its :func:`added_tokens`.
     Documents of at most ``capacity`` tokens are one piece.  Longer ones give full pieces after a
     first one that takes the remainder.  A null text counts as an empty one, whose only token is
     the end id.
@@ -93,7 +118,7 @@ def cut_documents(docs: DataFrame, ranks: str, capacity: int = CAPACITY, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            ids, bounds = byte_tokens(pc.fill_null(batch.column("text"), ""), ranks, end_id)
+            ids, bounds = byte_tokens(pc.fill_null(batch.column("text"), ""), ranks, end_id, added)
             size = np.diff(bounds)
             pieces = -(-size // capacity)
             doc = np.repeat(np.arange(len(size)), pieces)
@@ -230,10 +255,16 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[s
     return numbered.select(*names, "_number").mapInArrow(run, schema)
 
 
-def packing_table(docs: DataFrame, ranks: str, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of each document lies, with a CRC-32 of its token ids instead of the ids."""
+def packing_table(
+    docs: DataFrame, ranks: str, capacity: int = CAPACITY, added: tuple[tuple[str, int], ...] = ()
+) -> DataFrame:
+    """Where each piece of each document lies, with a CRC-32 of its token ids instead of the ids.
+
+    Null and empty texts are packed as their end id alone.  Repeated rows are packed as often as they
+    occur.  An empty table gives no rows.
+    """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "pieces")
-    cut = cut_documents(docs, ranks, capacity)
+    cut = cut_documents(docs, ranks, capacity, added=added)
     cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(folder)
     return assign_sequences(spark.read.parquet(folder), capacity, ("doc_id", "piece", "start", "ids_crc32"))

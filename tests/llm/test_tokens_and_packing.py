@@ -38,8 +38,11 @@ def test_piece_ids_and_decoding_equal_the_library():
 def test_byte_ids_equal_the_library():
     from tokenizers import Tokenizer
 
-    lib, texts = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), made_up_texts()
-    ids, bounds = packing.byte_tokens(pa.array(texts), tokenizer("byte_bpe_50k.tiktoken"), 0)
+    end = "<|endoftext|>"
+    added = [f"a {end} b", end, f"{end}{end} x", f"in{end}side a  {end}", f"x {end}\n", "<|endoftext", f" {end}"]
+    lib, texts = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), made_up_texts() + added
+    known = packing.added_tokens(tokenizer("byte_bpe_50k.json"))
+    ids, bounds = packing.byte_tokens(pa.array(texts), tokenizer("byte_bpe_50k.tiktoken"), 0, known)
     for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
         assert ids[a:b].tolist() == lib.encode(text, add_special_tokens=False).ids + [0]
 

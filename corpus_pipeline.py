@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import near_duplicates, packing, personal_data, quality, toxicity
-from tessera.llm.jobs import tokenizer_file
+from tessera.llm import near_duplicates, personal_data, quality, toxicity
+from tessera.llm.jobs import packed
 from tessera.session import load_table, new_run_dir
 
 
@@ -35,7 +35,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing.packing_table(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packed(docs)
 
 
 STAGES = [

@@ -123,14 +123,22 @@ def daily_rows(loaded: DataFrame, load_date: str) -> DataFrame:
 
 
 def subscriber_daily_usage(records: DataFrame) -> DataFrame:
-    """Requests, bytes up and down, and first and last request per subscriber and UTC day."""
+    """Requests, bytes up and down, and first and last request per subscriber and UTC day.
+
+    A byte sum beyond the range of BIGINT is null.
+    """
+
+    def total(name: str) -> Column:
+        exact = F.sum(long_or_null(F.col(name)).cast("decimal(20,0)"))
+        return F.coalesce(exact, F.lit(0)).try_cast("bigint")
+
     return (
         records.where(F.col("MSISDN") != "")
         .groupBy(F.col("MSISDN").alias("msisdn"), utc_date_of_millis(F.col("BeginTime")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.coalesce(F.sum(long_or_null(F.col("UpPayLoad"))), F.lit(0)).cast("bigint").alias("up_bytes"),
-            F.coalesce(F.sum(long_or_null(F.col("DownPayLoad"))), F.lit(0)).cast("bigint").alias("down_bytes"),
+            total("UpPayLoad").alias("up_bytes"),
+            total("DownPayLoad").alias("down_bytes"),
             millis_to_timestamp(F.min("BeginTime")).alias("first_begin"),
             millis_to_timestamp(F.max("BeginTime")).alias("last_begin"),
         )
@@ -228,14 +236,15 @@ def sessions(records: DataFrame, gap_ms: int = 10_000, bucket_ms: int = 3_600_00
 
     A heavy subscriber must not land in one task, so sessions are first cut inside time buckets of
     ``bucket_ms`` (partitioned by subscriber and bucket), and only the much smaller per-bucket
-    session summaries are merged per subscriber across bucket edges.
+    session summaries are merged per subscriber across bucket edges.  Times too far apart to subtract
+    are in different sessions.
     """
     ev = records.where(F.col("MSISDN") != "").select(
         F.col("MSISDN").alias("id"), F.col("BeginTime").alias("t")
     ).withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_ms)))
     w = Window.partitionBy("id", "bucket").orderBy("t")
     local = ev.withColumn(
-        "_new", F.coalesce((F.col("t") - F.lag("t").over(w) >= gap_ms).cast("int"), F.lit(1))
+        "_new", F.coalesce((F.try_subtract(F.col("t"), F.lag("t").over(w)) >= gap_ms).cast("int"), F.lit(1))
     ).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = local.groupBy("id", "bucket", "_sid").agg(
         F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("n")
@@ -243,7 +252,7 @@ def sessions(records: DataFrame, gap_ms: int = 10_000, bucket_ms: int = 3_600_00
     w2 = Window.partitionBy("id").orderBy("first", "last")
     merged = pieces.withColumn(
         "_new",
-        F.coalesce((F.col("first") - F.lag("last").over(w2) >= gap_ms).cast("int"), F.lit(1)),
+        F.coalesce((F.try_subtract(F.col("first"), F.lag("last").over(w2)) >= gap_ms).cast("int"), F.lit(1)),
     ).withColumn("_sid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
     return merged.groupBy("id", "_sid").agg(
         millis_to_timestamp(F.min("first")).alias("session_start"),

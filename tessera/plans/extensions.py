@@ -4,9 +4,11 @@ per-partition functions and per-partition writers."""
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
+from pyspark.sql.functions import arrow_udtf
 
 from tessera.operators import extensions as X
 from tessera.session import load_table, new_run_dir
@@ -22,27 +24,32 @@ def map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.map_rows(lines, utf8_bytes, "line", "bigint", "bytes").drop("line")
 
 
-@udtf(returnType="key: string, value: string")
+@arrow_udtf(returnType="source_file string, line_no bigint, key string, value string")
 class FieldPairs:
-    """One row per ``key=value`` pair of a query string."""
-
-    def eval(self, url: str):
-        if url is None or "?" not in url:
-            return
-        for pair in url.split("?", 1)[1].split("&"):
-            if pair:
-                k, _, v = pair.partition("=")
-                yield k, v
+    """One row per ``key=value`` pair of the query strings in column ``target``, a batch at a time."""
+
+    def eval(self, requests: pa.RecordBatch):
+        parts = pc.split_pattern(pc.fill_null(requests.column("target"), ""), "?", max_splits=1)
+        asked = requests.filter(pc.greater(pc.list_value_length(parts), 1))
+        query = pc.list_element(parts.filter(pc.greater(pc.list_value_length(parts), 1)), 1)
+        pairs = pc.split_pattern(query, "&")
+        owner, pair = pc.list_parent_indices(pairs), pc.list_flatten(pairs)
+        full = pc.not_equal(pair, "")
+        owner, cut = owner.filter(full), pc.extract_regex(pair.filter(full), "(?s)^(?P<key>[^=]*)=?(?P<value>.*)$")
+        yield pa.table({
+            "source_file": asked.column("source_file").take(owner), "line_no": asked.column("line_no").take(owner),
+            "key": pc.struct_field(cut, "key"), "value": pc.struct_field(cut, "value"),
+        })
 
 
 def flat_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Query-string parameters of every access-log request, from a table function in a lateral join."""
+    """Query-string parameters of every access-log request, from a table function called in SQL."""
     lines = load_table(spark, tables_dir, "access_lines")
     req = lines.select("source_file", "line_no", F.regexp_extract("line", r'"[A-Z]+ ([^ "]*)', 1).alias("target"))
     spark.udtf.register("field_pairs", FieldPairs)
     view = "access_targets_" + new_run_dir(spark, "flat_map_rows").rsplit("-", 1)[-1]
     req.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT source_file, line_no, key, value FROM {view}, LATERAL field_pairs(target)")
+    return spark.sql(f"SELECT * FROM field_pairs(TABLE({view}))")
 
 
 def map_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def salted_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return http.approx_distinct_subscribers(records(spark, tables_dir, "MSISDN", "BeginTime"))
+    return http.approx_distinct_subscribers(records(spark, tables_dir, "Domain", "MSISDN", "BeginTime"))
 
 
 def sample_subscribers(spark: SparkSession, tables_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
@@ -134,7 +134,9 @@ def udaf_average(spark: SparkSession, tables_dir: str, salts: int | None = None)
     )
 
 
-TRAFFIC_STATE = "requests bigint, total_bytes bigint, max_bytes bigint, sites array<string>"
+#: Byte sums are kept in two halves of 32 bits, so that no sum can wrap.
+TRAFFIC_STATE = "requests bigint, high bigint, low bigint, max_bytes bigint, sites array<string>"
+TRAFFIC_RESULT = "requests bigint, total_bytes bigint, max_bytes bigint, sites array<string>"
 #: Largest record so far while there is none.  A null would turn the whole column into floats.
 NO_RECORD = -(2**63)
 
@@ -145,8 +147,8 @@ def _merge_sites(sites):
 
 def _traffic_partial(rows):
     """Per subscriber in one batch: requests, byte sums and maximum, distinct sites."""
-    out = rows.groupby("msisdn", sort=False).agg(
-        requests=("total", "size"), total_bytes=("total", "sum"), max_bytes=("largest", "max")
+    out = rows.assign(high=rows["total"] // 2**32, low=rows["total"] % 2**32).groupby("msisdn", sort=False).agg(
+        requests=("total", "size"), high=("high", "sum"), low=("low", "sum"), max_bytes=("largest", "max")
     )
     sites = rows.dropna(subset=["Domain"]).groupby("msisdn", sort=False)["Domain"].agg(_merge_sites)
     out = out.join(sites.rename("sites")).reset_index()
@@ -157,11 +159,14 @@ def _traffic_partial(rows):
 def _traffic_final(states):
     """Merge the partial states of every subscriber present."""
     out = states.groupby("msisdn", sort=False).agg(
-        requests=("requests", "sum"), total_bytes=("total_bytes", "sum"), max_bytes=("max_bytes", "max"),
+        requests=("requests", "sum"), high=("high", "sum"), low=("low", "sum"), max_bytes=("max_bytes", "max"),
         sites=("sites", lambda lists: _merge_sites(s for sites in lists for s in sites)),
     ).reset_index()
     out["max_bytes"] = out["max_bytes"].astype("Int64").mask(out["max_bytes"] == NO_RECORD)
-    return out
+    high, low = out["high"] + out["low"] // 2**32, out["low"] % 2**32
+    fits = high.between(-(2**31), 2**31 - 1)
+    out["total_bytes"] = (high.where(fits, 0) * 2**32 + low).astype("Int64").where(fits)
+    return out.drop(columns=["high", "low"])
 
 
 def mergeable_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,13 +176,13 @@ def mergeable_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subscriber_traffic(recs: DataFrame) -> DataFrame:
     """Requests, bytes and sites per subscriber.  A record whose payloads are not both integers in
-    the range of BIGINT adds no bytes."""
+    the range of BIGINT adds no bytes.  A total beyond that range is null."""
     size = F.try_add(long_or_null(F.col("UpPayLoad")), long_or_null(F.col("DownPayLoad")))
     rows = recs.where(F.col("MSISDN") != "").select(
         F.col("MSISDN").alias("msisdn"), F.coalesce(size, F.lit(0)).alias("total"),
         F.coalesce(size, F.lit(NO_RECORD)).alias("largest"), "Domain",
     )
-    return extensions.mergeable_aggregate(rows, ["msisdn"], _traffic_partial, _traffic_final, TRAFFIC_STATE, TRAFFIC_STATE)
+    return extensions.mergeable_aggregate(rows, ["msisdn"], _traffic_partial, _traffic_final, TRAFFIC_STATE, TRAFFIC_RESULT)
 
 
 def http_field_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,6 +259,22 @@ SELECT id, make_timestamp(min(t) * 1000) AS session_start, (max(t) - min(t))::BI
   count(*)::INT AS "numEvents", true AS expired
 FROM numbered GROUP BY id, sid"""
 
+HTTP_SESSION_UPDATES_SQL = _VALID_RECORDS_SQL + """, ev AS (
+  SELECT MSISDN AS id, epoch_us("timestamp") AS t FROM rec WHERE MSISDN <> ''
+), flagged AS (
+  SELECT id, t, CASE WHEN t - lag(t) OVER (PARTITION BY id ORDER BY t) < 10000000 THEN 0 ELSE 1 END AS new FROM ev
+), numbered AS (
+  SELECT id, t, sum(new) OVER (PARTITION BY id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM flagged
+), parts AS (
+  SELECT id, sid, t // 10000000 AS part, max(t) AS last, count(*) AS n FROM numbered GROUP BY ALL
+), whole AS (SELECT id, sid, min(t) AS first, max(t) AS last, count(*) AS n FROM numbered GROUP BY ALL)
+SELECT id, make_timestamp(first) AS session_start, make_timestamp((part + 1) * 10000000) AS reported_at,
+  ((p.last - first) // 1000)::BIGINT AS "durationMs",
+  (sum(p.n) OVER (PARTITION BY id, sid ORDER BY part ROWS UNBOUNDED PRECEDING))::INT AS "numEvents", false AS expired
+FROM parts p JOIN whole USING (id, sid)
+UNION ALL
+SELECT id, make_timestamp(first), make_timestamp(last + 10000000), ((last - first) // 1000)::BIGINT, n::INT, true FROM whole"""
+
 SALTED_ROW_KEYS_SQL = """
 WITH m AS (SELECT DISTINCT topic, "partition", "offset", key FROM http_feed WHERE value IS NOT NULL)
 SELECT topic, "partition", "offset",

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.schemas import HTTP_RECORD_SCHEMA
-from tessera.streaming import jobs, sinks
+from tessera.operators.http import MESSAGE_KEY, decode_messages, is_valid_record, parsed_fields, reject_reason
+from tessera.sources.topic_log import topic_log_stream
+from tessera.streaming import jobs, offsets, sessions, sinks
 from tessera.streaming.sources import file_stream
 from tessera.session import load_table, new_run_dir
 
@@ -205,43 +207,86 @@ def stream_bus_top3(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFra
     return jobs.busiest_buses(settled, n)
 
 
-def ingest_http_stream(messages: DataFrame, table_dir: str, rejects_dir: str, checkpoint_dir: str, load_date: str | None = None,
-                       available_now: bool = True, processing_time: str = "10 seconds", timeout_s: float | None = None,
-                       dedup_delay: str | None = None) -> list[dict]:
-    """Continuously parse landed messages into the ``CREATE_DATE``-partitioned Parquet table and
-    quarantine bad ones.  Both outputs are exactly-once file sinks with their own saved progress,
-    so stops and restarts neither lose nor repeat messages; empty batches write nothing.  Returns
-    the per-batch row counts observed in the record stream.  ``load_date`` defaults to the UTC
-    date the stream starts."""
+BATCH_ROWS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("input_rows", "rows", "rejects")])
+
+
+def http_batch_writer(folder: str, load_date: str):
+    """A ``foreachBatch`` function that adds the messages not seen before to the tables in ``folder``.
+
+    ``records`` holds typed records by ``CREATE_DATE`` and batch, ``rejects`` the bad messages with a reason,
+    ``batches`` the row counts of every batch, and ``seen`` the offsets seen after a batch.  A batch that is
+    repeated reads the offsets of the batch before it and replaces its own rows.
+    """
+    replace_seen = sinks.snapshot_writer(f"{folder}/seen", keep=2)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stored = sinks.read_batches(spark, f"{folder}/seen", offsets.SEEN_SCHEMA)
+        seen = sinks.latest_snapshot(stored.where(F.col(sinks.BATCH_COL) < batch_id))
+        arrived = Observation()
+        good = is_valid_record(F.col("value"))
+        fresh = offsets.unseen(batch.observe(arrived, F.count(F.lit(1)).alias("n")), seen).withColumn("_good", good).persist()
+        try:
+            rows, rejects = fresh.agg(F.count_if("_good"), F.count_if(~F.col("_good"))).first()
+            number = F.lit(batch_id).cast("bigint").alias(sinks.BATCH_COL)
+            records = fresh.where("_good").select(*parsed_fields(F.col("value")), F.lit(load_date).alias("CREATE_DATE"), number)
+            bad = fresh.where(~F.col("_good")).select(*MESSAGE_KEY, "value", reject_reason(F.col("value")).alias("reason"), number)
+            for table, name, parts in ((records, "records", ["CREATE_DATE"]), (bad, "rejects", [])):
+                writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                writer.partitionBy(*parts, sinks.BATCH_COL).parquet(f"{folder}/{name}")
+            counts = spark.createDataFrame([(arrived.get["n"], rows, rejects)], BATCH_ROWS_SCHEMA)
+            sinks.batch_folder_writer(f"{folder}/batches")(counts, batch_id)
+            replace_seen(offsets.with_offsets(seen, fresh), batch_id)
+            log.info("http ingest batch %s: %s records, %s rejects", batch_id, rows, rejects)
+        finally:
+            fresh.unpersist()
+
+    return write
+
+
+def ingest_http_stream(
+    messages: DataFrame, folder: str, load_date: str | None = None, available_now: bool = True,
+    processing_time: str = "10 seconds", timeout_s: float | None = None,
+) -> DataFrame:
+    """Continuously parse landed messages into the tables of :func:`http_batch_writer` under ``folder``.
+
+    Stops and restarts neither lose nor repeat messages, however late a copy lands; empty batches write
+    nothing.  Returns the row counts of all batches so far.  ``load_date`` defaults to the UTC date the stream starts.
+    """
     from tessera.functions.times import today_stamp
 
-    load_date = load_date or today_stamp()
-    records = jobs.http_stream_records(messages, load_date, dedup_delay).observe(
-        "ingested", F.count(F.lit(1)).alias("rows")
-    )
-    rejects = jobs.http_stream_rejects(messages)
-    q1 = sinks.start(records, f"{checkpoint_dir}/records", fmt="parquet", path=table_dir,
-                     partition_by=["CREATE_DATE"], available_now=available_now, processing_time=processing_time)
-    q2 = sinks.start(rejects, f"{checkpoint_dir}/rejects", fmt="parquet", path=rejects_dir,
-                     available_now=available_now, processing_time=processing_time)
-    if not available_now:
-        return []
-    sinks.drain(q1, timeout_s)
-    sinks.drain(q2, timeout_s)
-    counts = []
-    for p in q1.recentProgress:
-        m = p.observedMetrics.get("ingested")
-        counts.append({"batch_id": p.batchId, "input_rows": p.numInputRows, "rows": m["rows"] if m else 0})
-    log.info("http ingest batches: %s", counts)
-    return counts
+    query = sinks.start(messages, f"{folder}/checkpoint", foreach_batch=http_batch_writer(folder, load_date or today_stamp()),
+                        available_now=available_now, processing_time=processing_time)
+    if available_now:
+        sinks.drain(query, timeout_s)
+    return sinks.read_batches(messages.sparkSession, f"{folder}/batches", BATCH_ROWS_SCHEMA)
+
+
+CELL_ROWS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("cells", "invalid")])
+
+
+def append_cells(lines: DataFrame, folder: str) -> DataFrame:
+    """Add a stream's ``row,family,qualifier,value`` lines to the cell table ``cells`` in ``folder``.
+
+    Returns the number of cells and of invalid lines in each batch so far."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        cells = jobs.cell_lines(batch).observe(seen, F.count_if("valid").alias("cells"), F.count_if(~F.col("valid")).alias("invalid"))
+        sinks.batch_folder_writer(f"{folder}/cells")(cells.where("valid").drop("valid"), batch_id)
+        counts = (seen.get["cells"], seen.get["invalid"])
+        log.info("cell batch %s: %s cells, %s invalid lines", batch_id, *counts)
+        sinks.batch_folder_writer(f"{folder}/batches")(batch.sparkSession.createDataFrame([counts], CELL_ROWS_SCHEMA), batch_id)
+
+    sinks.drain(sinks.start(lines, f"{folder}/checkpoint", foreach_batch=write))
+    return sinks.read_batches(lines.sparkSession, f"{folder}/batches", CELL_ROWS_SCHEMA)
 
 
 def http_log_stream_ingest(spark: SparkSession, tables_dir: str, load_date: str = "20250615") -> DataFrame:
     base = new_run_dir(spark, "http_log_stream_ingest")
-    ingest_http_stream(table_stream(spark, tables_dir, "http_feed"), f"{base}/http_log", f"{base}/rejects",
-                       f"{base}/checkpoint", load_date)
+    ingest_http_stream(table_stream(spark, tables_dir, "http_feed"), base, load_date)
     schema = T.StructType(list(HTTP_RECORD_SCHEMA.fields) + [T.StructField("CREATE_DATE", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{base}/http_log").where(F.col("CREATE_DATE") == load_date)
+    return spark.read.schema(schema).parquet(f"{base}/records").where(F.col("CREATE_DATE") == load_date)
 
 
 SESSION_SCHEMA = T.StructType(
@@ -255,6 +300,29 @@ SESSION_SCHEMA = T.StructType(
 )
 
 
+def decode_topic(
+    spark: SparkSession, log: str, out: str, checkpoint: str, subscribe: str | None = None, subscribe_pattern: str | None = None,
+    start: dict[tuple[str, int], int] | None = None,
+) -> DataFrame:
+    """Write the messages of a topic log as text into the folder ``out``, up to the log's present end.
+
+    The position reached in each topic partition is saved under ``checkpoint`` after its output is
+    written, and the next call goes on from there.  ``start`` names first offsets for the first call.
+    """
+    messages = topic_log_stream(spark, log, subscribe, subscribe_pattern, start)
+    sinks.drain(sinks.start(decode_messages(messages), checkpoint, fmt="parquet", path=out))
+    return spark.read.parquet(out)
+
+
+def report_sessions(spark: SparkSession, log: str, out: str, checkpoint: str) -> DataFrame:
+    """Write the reports on sessions of a topic log's HTTP messages into the folder ``out``, up to the
+    log's present end, and return all reports so far with those that would follow if no more came."""
+    messages = decode_messages(topic_log_stream(spark, log))
+    sinks.drain(sinks.start(sessions.session_updates(messages), checkpoint, fmt="parquet", path=out))
+    written = spark.read.schema(sessions.UPDATE_SCHEMA).parquet(out)
+    return written.unionByName(sessions.last_updates(spark, checkpoint))
+
+
 def http_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     sessions = jobs.http_sessions(table_stream(spark, tables_dir, "http_feed"))
     return _snapshot(spark, sessions, "http_sessions", SESSION_SCHEMA)

@@ -35,21 +35,20 @@ def _delete_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
-def snapshot_writer(out_dir: str):
+def snapshot_writer(out_dir: str, keep: int = 1):
     """A ``foreachBatch`` function for complete-mode output: each batch's full snapshot goes to its
-    own folder, and once it has been written the previous snapshot written by this same run is
-    removed, so storage holds about one snapshot however long the stream runs.  Folders of earlier
+    own folder, and once it has been written all but the newest ``keep`` snapshots written by this same
+    run are removed, so storage stays small however long the stream runs.  Folders of earlier
     runs are left alone; readers take the newest folder (:func:`latest_snapshot`)."""
     written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{out_dir}/{BATCH_COL}={batch_id}"
         batch.write.mode("overwrite").parquet(folder)
-        for old in [w for w in written if w != folder]:
-            _delete_folder(batch.sparkSession, old)
-            written.remove(old)
         if folder not in written:
             written.append(folder)
+        while len(written) > keep:
+            _delete_folder(batch.sparkSession, written.pop(0))
 
     return write
 

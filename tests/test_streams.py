@@ -2,12 +2,15 @@
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
-from tessera.plans.streams import ingest_http_stream
+from tessera.plans.streams import append_cells, http_batch_writer, ingest_http_stream
 from tessera.schemas import HTTP_FIELDS, TEXT_LINE_SCHEMA, TOPIC_MESSAGE_SCHEMA
 from tessera.streaming import jobs, sinks
+from tessera.streaming import offsets as offset_intervals
+from tessera.streaming.offsets import SEEN_SCHEMA
 from tessera.streaming.sources import file_stream
 
 T0 = dt.datetime(2025, 6, 1, 8, 0, 0)
@@ -90,16 +93,49 @@ def test_http_ingest_stream_restart_no_loss_no_duplicates(spark, scratch):
 
     def run():
         s = file_stream(spark, intake, TOPIC_MESSAGE_SCHEMA, max_files_per_trigger=1)
-        return ingest_http_stream(s, f"{scratch}/table", f"{scratch}/rejects", f"{scratch}/ck", "20250601")
+        return ingest_http_stream(s, f"{scratch}/http", "20250601")
 
-    c1 = run()
+    run()
     land(spark, intake, "f2", second, TOPIC_MESSAGE_SCHEMA)
-    c2 = run()
     run()
-    table = spark.read.parquet(f"{scratch}/table")
-    assert sorted((r.BeginTime, r.MSISDN) for r in table.collect()) == [(b, "1"), (b + 1, "1"), (b + 2, "2")]
-    assert spark.read.parquet(f"{scratch}/rejects").count() == 1
-    assert sum(c["rows"] for c in c1 + c2) == 3
+    # Copies and one gap in the offsets, which a later batch fills.
+    land(spark, intake, "f3", first + [("k", http_value(b + 5, "3"), "t", 0, 5, T0)], TOPIC_MESSAGE_SCHEMA)
+    land(spark, intake, "f4", [("k", http_value(b + 4, "3"), "t", 0, 4, T0)] * 2 + second, TOPIC_MESSAGE_SCHEMA)
+    counts = run()
+    table = spark.read.parquet(f"{scratch}/http/records")
+    assert sorted((r.BeginTime, r.MSISDN) for r in table.collect()) == [
+        (b, "1"), (b + 1, "1"), (b + 2, "2"), (b + 4, "3"), (b + 5, "3")]
+    assert spark.read.parquet(f"{scratch}/http/rejects").count() == 1
+    assert sorted((r.batch, r.input_rows, r.rows, r.rejects) for r in counts.collect()) == [
+        (0, 3, 2, 1), (1, 2, 1, 0), (2, 4, 1, 0), (3, 4, 1, 0)]
+    seen = sinks.latest_snapshot(sinks.read_batches(spark, f"{scratch}/http/seen", SEEN_SCHEMA))
+    assert sorted(tuple(r) for r in seen.collect()) == [("t", 0, 1, 5), ("t", 1, 1, 1)]
+
+
+def test_a_repeated_batch_replaces_its_own_rows(spark, scratch):
+    b = 1748764800000
+    write = http_batch_writer(scratch, "20250601")
+    batches = [[("k", http_value(b + i, "1"), "t", 0, i, T0) for i in offsets] for offsets in ([1, 2], [2, 3, 9])]
+    for number in (0, 0, 1, 1):
+        write(spark.createDataFrame(batches[number], TOPIC_MESSAGE_SCHEMA), number)
+    assert sorted(r.BeginTime - b for r in spark.read.parquet(f"{scratch}/records").collect()) == [1, 2, 3, 9]
+
+
+def test_offset_intervals_equal_a_plain_set(spark, monkeypatch):
+    monkeypatch.setattr(offset_intervals, "BLOCK", 4)
+    rng = random.Random(5)
+    seen, known = spark.createDataFrame([], SEEN_SCHEMA), set()
+    for _ in range(4):
+        keys = [(rng.choice("tu"), rng.randrange(2), rng.randrange(40)) for _ in range(25)]
+        messages = spark.createDataFrame(keys, "topic string, partition int, offset long")
+        new = offset_intervals.unseen(messages, seen)
+        assert sorted(tuple(r) for r in new.collect()) == sorted(set(keys) - known)
+        known |= set(keys)
+        rows = [tuple(r) for r in offset_intervals.with_offsets(seen, new).collect()]
+        held = [(t, p, o) for t, p, low, high in rows for o in range(low, high + 1)]
+        assert sorted(held) == sorted(known)
+        assert len(rows) == sum((t, p, o - 1) not in known for t, p, o in known)
+        seen = spark.createDataFrame(rows, SEEN_SCHEMA)
 
 
 def test_sessions_stream_merges_late_events(spark, scratch):
@@ -236,19 +272,17 @@ def test_sessions_restart_does_not_double_count(spark, scratch):
 
 
 def test_cell_append_restart_without_duplicates(spark, scratch):
-    intake, out, ck = f"{scratch}/in", f"{scratch}/cells", f"{scratch}/ck"
+    intake = f"{scratch}/in"
     land(spark, intake, "f1", text_rows(0, ["r1,D,q,v1", "bad"], [1, 2]), TEXT_LINE_SCHEMA)
 
     def run():
-        s = file_stream(spark, intake, TEXT_LINE_SCHEMA, max_files_per_trigger=1)
-        cells = jobs.cell_lines(s).where(F.col("valid")).drop("valid")
-        sinks.drain(sinks.start(cells, ck, fmt="parquet", path=out))
+        return append_cells(file_stream(spark, intake, TEXT_LINE_SCHEMA, max_files_per_trigger=1), scratch)
 
     run()
-    land(spark, intake, "f2", text_rows(10, ["r2,D,q,a,b"], [3]), TEXT_LINE_SCHEMA)
-    run()
+    land(spark, intake, "f2", text_rows(10, ["r2,D,q,a,b", "", ",x,y,z"], [3, 4, 5]), TEXT_LINE_SCHEMA)
     run()
-    got = sorted((r.row_key, r.value) for r in spark.read.parquet(out).collect())
+    assert sorted((r.batch, r.cells, r.invalid) for r in run().collect()) == [(0, 1, 1), (1, 1, 2)]
+    got = sorted((r.row_key, r.value) for r in spark.read.parquet(f"{scratch}/cells").collect())
     assert got == [("r1", "v1"), ("r2", "a,b")]
 
 

@@ -7,12 +7,10 @@ only costs the current step, and read only loop scalars on the driver.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import work_root
+from tessera.session import new_run_dir, work_root
 
 
 def _partitions(spark) -> int:
@@ -91,35 +89,52 @@ class FixpointNotReached(RuntimeError):
     """Raised when an iterative job hits its iteration cap before converging."""
 
 
-#: Known pairs are kept as the results of single steps, and rewritten as one after this many.
-MERGE_AFTER = 10
+def _moved(df: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """``df`` with the nodes of a column replaced by those that ``moves`` (node, target) sends them to."""
+    found = df.join(moves.withColumnRenamed("node", column), column, "left")
+    return found.withColumn(column, F.coalesce("target", column)).drop("target")
 
 
-def transitive_closure(links: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def transitive_closure(links: DataFrame, max_iterations: int = 100) -> DataFrame:
     """All (src, dst) pairs joined by a directed path of one or more edges, each once.
 
-    Semi-naive evaluation: each step extends only the pairs found in the previous step (the
-    frontier) by one edge and keeps those not already known, until nothing new appears.  Reaching
-    ``max_iterations`` first is an error, never a partial result.
-
-    A step stores only its new pairs.  Both sides of its joins are shuffled, so that adaptive
-    execution can split a page with very many links on either side.
+    Nodes on a common cycle reach the same nodes, so one of them stands for all.  Each step joins the
+    known paths end to end, which doubles the length covered, and then merges nodes that reach each
+    other into the smaller one.  What remains are the paths between such groups, and only the result
+    lists the pairs of their members.  The number of steps grows with the logarithm of the longest path.
+    Reaching ``max_iterations`` first is an error, never a partial result.
     """
     work_root(links.sparkSession)
-    known = [distinct_edges(links).checkpoint(eager=True)]
-    step = known[0].select(F.col("src").alias("mid"), "dst")
-    frontier = known[0]
+    pairs = distinct_edges(links).checkpoint()
+    members = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().select("node", F.col("node").alias("group"))
+    known = pairs.count()
     for _ in range(max_iterations):
-        extended = frontier.select("src", F.col("dst").alias("mid")).join(step, "mid").select("src", "dst").distinct()
-        frontier = extended.join(reduce(DataFrame.union, known), ["src", "dst"], "left_anti").checkpoint(eager=True)
-        if frontier.isEmpty():
-            return reduce(DataFrame.union, known)
-        known.append(frontier)
-        if len(known) > MERGE_AFTER:
-            known = [reduce(DataFrame.union, known).coalesce(_partitions(links.sparkSession)).checkpoint(eager=True)]
+        # A pair of nodes that occurs in both directions.
+        both = pairs.where("src <> dst").groupBy(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("target"))
+        mutual = both.agg(F.count(F.lit(1)).alias("_n")).where("_n = 2")
+        moves = mutual.groupBy("node").agg(F.min("target").alias("target")).checkpoint()
+        merged = not moves.isEmpty()
+        if merged:
+            members = _moved(members, "group", moves).checkpoint()
+            pairs = _moved(_moved(pairs, "src", moves), "dst", moves).select("src", "dst").distinct()
+        steps = pairs.where("src <> dst")
+        longer = steps.select("src", F.col("dst").alias("mid")).join(steps.select(F.col("src").alias("mid"), "dst"), "mid")
+        pairs = pairs.union(longer.select("src", "dst")).distinct().checkpoint()
+        before, known = known, pairs.count()
+        if not merged and known == before:
+            starts = members.select(F.col("node").alias("from"), F.col("group").alias("src"))
+            ends = members.select(F.col("node").alias("to"), F.col("group").alias("dst"))
+            return pairs.join(starts, "src").join(ends, "dst").select(F.col("from").alias("src"), F.col("to").alias("dst"))
     raise FixpointNotReached(f"transitive closure did not converge in {max_iterations} steps")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a table of its own, which forgets how its rows were partitioned."""
+    folder = new_run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def connected_components(links: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
     """(node, component) for every end of a link; component is the smallest node reachable.
 
@@ -127,6 +142,10 @@ def connected_components(links: DataFrame, a: str = "src", b: str = "dst") -> Da
     links the larger neighbours of a node to its smallest one, the next does so for the smaller
     neighbours.  The number of steps grows with the logarithm of the longest chain.  Links with a
     null end are left out.
+
+    In a large component very many links meet at one node.  The smallest neighbours are stored before
+    the links are joined with them: joined straight from their aggregate, both sides would keep its
+    partitions, and adaptive execution could not split the busy one.
     """
     work_root(links.sparkSession)
     ends = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
@@ -135,9 +154,10 @@ def connected_components(links: DataFrame, a: str = "src", b: str = "dst") -> Da
     seen = None
     while True:
         both = pairs.union(pairs.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        least = _stored(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least")
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        large = _stored(large, "links")
+        least = _stored(large.groupBy("u").agg(F.min("v").alias("m")), "least")
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v")))
         pairs = small.where("u <> v").distinct().checkpoint()
         now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

@@ -1,6 +1,7 @@
 """Graph jobs and the classifier against brute-force versions."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -106,11 +107,19 @@ def test_logistic_regression_matches_numpy(spark):
     assert r0.predicted == (1.0 if x[0] @ w >= 0 else -1.0)
 
 
-@pytest.mark.parametrize("edges", GRAPHS)
-def test_closure_after_merging_known_pairs(spark, edges, monkeypatch):
-    monkeypatch.setattr(graph, "MERGE_AFTER", 1)
+@pytest.mark.parametrize("nodes, links", [(12, 14), (25, 30), (25, 60)])
+def test_closure_and_components_of_random_graphs(spark, nodes, links):
+    rng = random.Random(nodes + links)
+    edges = [(f"n{rng.randrange(nodes)}", f"n{rng.randrange(nodes)}") for _ in range(links)]
+    edges += [(f"c{i}", f"c{(i + 1) % 9}") for i in range(9)] + [("c3", "n0")]
     got = sorted(tuple(r) for r in graph.transitive_closure(edges_df(spark, edges)).collect())
     assert got == closure_brute_force(edges)
+    both = closure_brute_force(edges + [(b, a) for a, b in edges])
+    groups = {}
+    for a, b in both:
+        groups.setdefault(a, {a}).add(b)
+    got = sorted(tuple(r) for r in graph.link_components(edges_df(spark, edges)).collect())
+    assert got == sorted((page, min(group), len(group)) for page, group in groups.items())
 
 
 def test_closure_through_a_hub(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import documents as D
+from tessera.operators.search_index import SearchIndex, build_index
 from tessera.session import load_table, new_run_dir
 from tessera.sources import files
 
@@ -27,13 +28,25 @@ def documents_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("doc_id STRING, fields MAP<STRING,STRING>").json(f"{base}/json")
 
 
+def search_index(spark: SparkSession, tables_dir: str) -> SearchIndex:
+    """A fresh search index of all documents.  To search often, keep it and call its methods."""
+    folder = new_run_dir(spark, "search_index")
+    build_index(docs(spark, tables_dir), folder)
+    return SearchIndex(spark, folder)
+
+
 def search_field(spark: SparkSession, tables_dir: str, field: str = "name", term: str = "chen") -> DataFrame:
-    return D.search_field(docs(spark, tables_dir), field, term)
+    return search_index(spark, tables_dir).field_term(field, term)
 
 
 def search_prefix_value(spark: SparkSession, tables_dir: str, prefix: str | None = "sta",
                         value: str | None = None) -> DataFrame:
-    return D.search_prefix_value(docs(spark, tables_dir), prefix, value)
+    return search_index(spark, tables_dir).prefix_value(prefix, value)
+
+
+def search_ranked(spark: SparkSession, tables_dir: str, query: str = "river station 公交") -> DataFrame:
+    """All documents that hold a word of the query, best matches first."""
+    return search_index(spark, tables_dir).ranked(query)
 
 
 def document_term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,6 +83,17 @@ SELECT doc_id, index_name FROM doc_store
 WHERE len(list_filter(map_values(fields), lambda v: v IS NOT NULL AND
   len(list_filter({_TOKENS.format("v")}, lambda t: starts_with(t, 'sta'))) > 0)) > 0"""
 
+SEARCH_RANKED_SQL = f"""
+WITH v AS (SELECT doc_id, index_name, unnest(map_values(fields)) AS v FROM doc_store),
+t AS (SELECT doc_id, index_name, unnest({_TOKENS.format("v")}) AS term FROM v WHERE v IS NOT NULL),
+l AS (SELECT doc_id, count(*) AS len, avg(count(*)) OVER () AS mean, count(*) OVER () AS total FROM t GROUP BY doc_id),
+f AS (SELECT doc_id, index_name, term, count(*) AS f, count(*) OVER (PARTITION BY term) AS n FROM t
+  WHERE term IN ('river', 'station', '公交') GROUP BY doc_id, index_name, term),
+s AS (SELECT doc_id, index_name, count(*)::INT AS matched,
+  sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * len / mean))) AS score
+  FROM f JOIN l USING (doc_id) GROUP BY doc_id, index_name)
+SELECT *, row_number() OVER (ORDER BY round(score, 9) DESC, doc_id) AS position FROM s"""
+
 DOC_CHECKIN_TIMES_SQL = """
 WITH r AS (SELECT doc_id, fields['checkintime'] AS raw FROM doc_store WHERE map_contains(fields, 'checkintime')),
 p AS (SELECT doc_id, raw, coalesce(

@@ -3,8 +3,10 @@
 import datetime as dt
 import hashlib
 import json
+import math
 
 from tessera.operators import documents as D
+from tessera.operators.search_index import SearchIndex, build_index
 
 DOC_DDL = "doc_id string, index_name string, fields map<string,string>"
 
@@ -61,3 +63,30 @@ def test_field_profile(spark):
     assert (age.docs, age.numeric, age.num_min) == (2, 1, 41.0)
     name = got[("people", "name")]
     assert (name.docs, name.nulls, name.min_len) == (3, 1, 6)
+
+
+def test_searches_read_only_the_index(spark, scratch):
+    build_index(docs(spark), scratch)
+    index = SearchIndex(spark, scratch)
+    assert sorted(r.doc_id for r in index.field_term("name", "CHEN").collect()) == ["1", "2"]
+    assert index.field_term("title", "chen").count() == 0
+    assert [r.doc_id for r in index.prefix_value(prefix="Sta").collect()] == ["4"]
+    assert [r.doc_id for r in index.prefix_value(value=" Wu Chen ").collect()] == ["1"]
+    assert index.prefix_value(value="wu chen").count() == 0
+    assert [r.doc_id for r in index.prefix_value("wu", "41").collect()] == ["1"]
+    assert index.prefix_value().count() == 6
+    plan = index.field_term("name", "chen")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(term,chen)" in plan and "fields" not in plan
+    plan = index.prefix_value("sta")._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(term,sta)" in plan and "fields" not in plan
+
+
+def test_ranked_search(spark, scratch):
+    rows = [("a", "x", {"t": "river river bank"}), ("b", "x", {"t": "River", "u": "station"}), ("c", "y", {"t": "bank", "u": None}), ("d", "y", {})]
+    build_index(spark.createDataFrame(rows, DOC_DDL), scratch)
+    index = SearchIndex(spark, scratch)
+    got = {r.doc_id: r for r in index.ranked("Station, RIVER river").collect()}
+    weigh = lambda n, f, size: math.log(1 + (3 - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * size / 2))
+    assert math.isclose(got["a"].score, weigh(2, 2, 3)) and math.isclose(got["b"].score, weigh(2, 1, 2) + weigh(1, 1, 2))
+    assert {k: (r.matched, r.position) for k, r in got.items()} == {"b": (2, 1), "a": (1, 2)}
+    assert index.ranked(" - ").count() == 0

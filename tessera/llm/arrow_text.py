@@ -83,6 +83,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             yield batch.slice(start, end - start)
 
 
+def own_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, lengthened until no column of ``df`` has the same name in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    mark = ""
+    while any((name + mark).lower() in taken for name in names):
+        mark += "_"
+    return [name + mark for name in names]
+
+
 def add_columns(
     df: DataFrame, text: str, added: T.StructType, compute: Callable[[pa.Array], dict], keep: list[str] | None = None,
     slice_bytes: int = SLICE_BYTES,

@@ -2,12 +2,13 @@
 
 All words of all training texts are counted.  The most frequent words are clustered into classes by
 the exchange algorithm, which moves one word at a time to the class that raises the likelihood of
-the class bigrams most.  All other words share one more class, and text ends are a class of their
+the class bigrams most.  Every other word that tasks know then joins the class that fits the classes
+of its neighbours best.  The remaining words share one more class, and text ends are a class of their
 own.  A word's probability is that of its class after the previous word's class, times that of the
 word within its class.
 
-Tasks know the counts of the most frequent words (a table of fixed size).  The rarer words of each
-text, which grow with the data, meet their counts in a join.
+Tasks know the words above a frequency that keeps their table below a fixed size.  The rarer words of
+each text, which grow with the data, meet their counts in a join.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +29,10 @@ from tessera.session import new_run_dir
 #: Words that the exchange algorithm moves between classes.
 CLUSTERED_WORDS = 1_500
 CLASSES = 48
-#: Words whose counts every task knows; the others are joined.
+#: At most so many words have their counts and classes known to every task; the others are joined.
 KNOWN_WORDS = 300_000
+#: Neighbours of this many occurrences tell the class of a word.
+MIN_OCCURRENCES = 3
 SMOOTHING = 0.1
 #: Stands for the end of a text among the counted words; no word is empty.
 END = ""
@@ -59,27 +62,81 @@ def _token_ids(words: Words, known: pa.Array, end: int, other: int) -> np.ndarra
     return np.insert(ids[words.codes].astype(np.int64), words.starts[1:], end)
 
 
-def bigram_counts(texts: DataFrame, known: list[str]) -> np.ndarray:
+_PAIRS = T.StructType([T.StructField("pair", T.LongType()), T.StructField("n", T.LongType())])
+
+
+def bigram_counts(texts: DataFrame, known: pa.Array, kind: np.ndarray | None = None) -> np.ndarray:
     """How often each token follows each other one: ``known`` words, then any other word, then a
-    text's end, which also stands before each text.  The table has a fixed size."""
-    size = len(known) + 2
-    schema = T.StructType([T.StructField("pair", T.LongType()), T.StructField("n", T.LongType())])
+    text's end, which also stands before each text.  With ``kind``, the kind of each of these tokens,
+    kinds are counted instead.  The table has a fixed size."""
+    kind = np.arange(len(known) + 2) if kind is None else kind
+    size = int(kind.max()) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, dtype=np.int64)
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"), lower=True)
-            ids = _token_ids(words, pa.array(known, pa.string()), size - 1, size - 2)
-            total += np.bincount(np.append(size - 1, ids[:-1]) * size + ids, minlength=size * size)
+            ids = kind[_token_ids(words, known, len(known) + 1, len(known))]
+            total += np.bincount(np.append(kind[-1], ids[:-1]) * size + ids, minlength=size * size)
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
 
-    table = texts.select("text").mapInArrow(run, schema).groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = texts.select("text").mapInArrow(run, _PAIRS).groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(size * size, dtype=np.float64)
     out[table["pair"].to_numpy(np.int64)] = table["n"].to_numpy(np.float64)
     return out.reshape(size, size)
 
 
+def joined_classes(texts: DataFrame, known: pa.Array, of: np.ndarray, mass: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """The classes of the ``known`` words that the exchange algorithm did not place.
+
+    ``of`` holds the classes of the first words, of any other word and of the end; ``mass`` is how often
+    each class occurs, and ``transition`` the log10 probability of a class after a class.  A word goes
+    where its neighbours' classes are likeliest.
+    """
+    size, placed = len(mass), len(of) - 2
+    kind = np.concatenate([of[:placed], np.full(len(known) - placed, of[-2]), of[-2:]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = split_words(batch.column("text"), lower=True)
+            ids = _token_ids(words, known, len(known) + 1, len(known))
+            own = np.flatnonzero((ids >= placed) & (ids < len(known)))
+            classes = kind[np.append(ids, len(known) + 1)]
+            # The class before a word, and the one after it.  Before a text stands an end.
+            pairs = np.concatenate([ids[own] * 2 * size + classes[own - 1], (ids[own] * 2 + 1) * size + classes[own + 1]])
+            pair, n = np.unique(pairs, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        likely = np.vstack([transition[:, :CLASSES] - np.log10(np.maximum(mass[:CLASSES], 1)), transition[:CLASSES].T])
+        table = pa.Table.from_batches(batches, pa.schema([("word", pa.int64()), ("side", pa.int64()), ("n", pa.int64())]))
+        word, at = np.unique(table["word"].to_numpy(), return_inverse=True)
+        score = np.zeros((len(word), CLASSES))
+        n, side = table["n"].to_numpy(), table["side"].to_numpy()
+        for s in range(2 * size):
+            rows = np.flatnonzero(side == s)
+            score[at[rows]] += n[rows, None] * likely[s]
+        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(score.argmax(1))], names=["pair", "n"])
+
+    counted = texts.select("text").mapInArrow(run, _PAIRS).groupBy("pair").agg(F.sum("n").alias("n"))
+    sides = counted.select(F.floor(F.col("pair") / (2 * size)).alias("word"), (F.col("pair") % (2 * size)).alias("side"), "n")
+    chosen = sides.repartition("word").mapInArrow(choose, _PAIRS).toPandas()  # at most one row per known word
+    kind[chosen["pair"].to_numpy(np.int64)] = chosen["n"].to_numpy(np.int64)
+    return kind
+
+
+def frequent_words(counts: DataFrame, most: int = KNOWN_WORDS) -> tuple[pa.Array, np.ndarray]:
+    """The words above the lowest frequency that at most ``most`` words reach, and their counts, most
+    frequent first.  The frequency comes from a table of how many words have each count."""
+    words = counts.where(F.col("word") != END)
+    sizes = words.groupBy("n").agg(F.count(F.lit(1)).alias("words"))
+    reached = sizes.withColumn("reached", F.sum("words").over(Window.orderBy(F.desc("n"))))
+    least = reached.where(F.col("reached") <= most).agg(F.min("n")).first()[0]
+    top = words.where(F.col("n") >= least if least is not None else F.lit(False)).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    return pa.array(top["word"], pa.string()), top["n"].to_numpy(np.int64)
+
+
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -135,7 +192,7 @@ class ClassModel:
 
     words: pa.Array
     counts: np.ndarray
-    of_word: np.ndarray  # class of each clustered word, of any other word, and of the end
+    of_word: np.ndarray  # class of each word, of any other word, and of the end
     transition: np.ndarray  # log10 probability of a class after a class
     mass: np.ndarray  # per class, what emission counts are divided by
     tokens: int
@@ -147,22 +204,31 @@ def train_class_model(texts: DataFrame, counts: DataFrame) -> ClassModel:
     """``counts`` are the stored word counts of ``texts``."""
     total = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words"), F.sum(F.when(F.col("word") == END, F.col("n"))).alias("ends")).first()
     tokens, ends = total["tokens"] or 0, total["ends"] or 0
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow().combine_chunks()
-    words = pa.array(top["word"].to_pylist(), pa.string())
-    n = top["n"].to_numpy().astype(np.int64)
-    clustered = min(CLUSTERED_WORDS, len(words))
-    pairs = bigram_counts(texts, words[:clustered].to_pylist())
-    of = exchange_classes(pairs)
+    words, n = frequent_words(counts)
+    core = words[:CLUSTERED_WORDS]
+    pairs = bigram_counts(texts, core)
+    of = exchange_classes(pairs, CLASSES)
     size = CLASSES + 2
     member = np.zeros((len(of), size))
     member[np.arange(len(of)), of] = 1
     table = member.T @ pairs @ member
-    prior = (table.sum(0) + 1) / (table.sum() + size)
-    transition = np.log10((table + prior) / (table.sum(1, keepdims=True) + 1))
-    held = member[:clustered].T @ n[:clustered] + SMOOTHING * member[:clustered].sum(0)
-    held[CLASSES] = tokens - ends - n[:clustered].sum() + SMOOTHING * (max(total["words"] - 1 - clustered, 0) + 1)
+    told = int(np.searchsorted(-n, -MIN_OCCURRENCES, side="right"))  # words with enough occurrences
+    if told > len(core):
+        kind = joined_classes(texts, words[:told], of, table.sum(0), _transitions(table))
+        of = np.concatenate([kind[:-2], np.full(len(words) - told, CLASSES), kind[-2:]])
+        table = bigram_counts(texts, words, of)
+    else:
+        of = np.concatenate([of[:-2], np.full(len(words) - len(core), CLASSES), of[-2:]])
+    held = np.bincount(of[:-2], weights=n + SMOOTHING, minlength=size)
+    held[CLASSES] += tokens - ends - n.sum() + SMOOTHING * (max(total["words"] - 1 - len(words), 0) + 1)
     held[CLASSES + 1] = ends + SMOOTHING
-    return ClassModel(words, n, of, transition, held, tokens, total["words"], ends)
+    return ClassModel(words, n, of, _transitions(table), held, tokens, total["words"], ends)
+
+
+def _transitions(table: np.ndarray) -> np.ndarray:
+    """Smoothed log10 probabilities of each class after each class."""
+    prior = (table.sum(0) + 1) / (table.sum() + len(table))
+    return np.log10((table + prior) / (table.sum(1, keepdims=True) + 1))
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, keep: list[str]) -> DataFrame:
@@ -172,11 +238,11 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, keep: lis
     model.  A null text counts as an empty one, whose only token is its end.
     """
     spark = docs.sparkSession
-    clustered, floor = len(model.of_word) - 2, np.log10(model.tokens + SMOOTHING * (model.distinct + 1))
+    floor = np.log10(model.tokens + SMOOTHING * (model.distinct + 1))
     added = [("n_tokens", T.LongType()), ("n_known", T.LongType()), ("base_score", T.DoubleType()), ("score", T.DoubleType()), ("rare", T.ArrayType(T.StringType()))]
     schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(n, t) for n, t in added])
     log_count = np.log10(np.append(model.counts, [0, model.ends]) + SMOOTHING)
-    log_mass = np.log10(model.mass)
+    log_mass = np.log10(np.maximum(model.mass, SMOOTHING))  # classes may be empty
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = len(model.words)
@@ -186,8 +252,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, keep: lis
             starts = words.starts + np.arange(len(words.starts))
             rare = ids == last
             count = np.where(rare, 0.0, log_count[ids])  # those of rare words are added by the join
-            place = np.where(ids < clustered, ids, np.where(ids == last + 1, clustered + 1, clustered))
-            kind = model.of_word[place]
+            kind = model.of_word[ids]
             step = model.transition[np.append(model.of_word[-1], kind[:-1]), kind]
             lost = np.insert(words.codes, words.starts[1:], 0)[rare]
             lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(rare))[starts].astype(np.int32), words.vocab.take(pa.array(lost)))
@@ -212,7 +277,11 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, keep: lis
 
 
 def language_model_table(docs: DataFrame, folds: int = 10) -> DataFrame:
-    """Score every document with a model of those outside fold 0, which is held out."""
+    """Score every document with a model of those outside fold 0, which is held out.
+
+    Null and empty texts hold their end alone.  Repeated rows count and appear as often as they occur.
+    An empty table gives no rows.
+    """
     spark = docs.sparkSession
     held = in_fold(F.col("doc_id"), folds, 0)
     training = docs.where(~held).select("text")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.arrow_text import Words, slices, split_words
+from tessera.llm.arrow_text import Words, own_names, slices, split_words
 from tessera.operators.graph import connected_components
 from tessera.session import new_run_dir
 
@@ -235,8 +235,7 @@ def _mapped(df: DataFrame, name: str, compute: Callable[[np.ndarray, np.ndarray]
 def _node_filter(nodes: DataFrame) -> np.ndarray:
     """A table of ``FILTER_BITS`` bits in which those of ``nodes`` are set.
 
-    It spares most texts a shuffle.  Its size is fixed; the fuller it is, the more texts pass in vain,
-    which the join that follows drops.
+    It spares most texts a shuffle.  Some texts pass in vain, which the join that follows drops.
     """
     slot = F.pmod("node", F.lit(FILTER_BITS))
     bits = nodes.select((slot / 32).cast("int").alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 32).cast("int")).alias("bit"))
@@ -270,7 +269,11 @@ def link_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     doubtful_folder = new_run_dir(spark, "pairs")
     _by_meeting(met.join(stored, "node"), _doubtful, layout).write.parquet(doubtful_folder)
     doubtful = spark.read.parquet(doubtful_folder)
-    wanted = _node_filter(doubtful.select("node"))
+    nodes = doubtful.select("node").distinct()
+    if nodes.count() * 4 <= FILTER_BITS:
+        wanted = _node_filter(nodes)
+    else:  # the table would be too full to spare many texts
+        docs, wanted = docs.join(nodes, "node", "left_semi"), None
     sets = _mapped(docs, "runs", lambda mix, bounds: [np.unique(mix[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])], wanted)
     sets = sets.dropDuplicates(["node"])
     found_folder = new_run_dir(spark, "links")
@@ -309,11 +312,12 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     _, components = link_texts(marked)
     rows = marked.select("doc_id", "node").join(components, "node", "left").withColumn("class", F.coalesce("component", "node"))
     first = rows.groupBy("class").agg(F.min(F.struct("doc_id", "node")).alias("kept"))
-    kept = first.select(F.col("kept.doc_id").alias("_id"), F.col("kept.node").alias("_node"))
-    times = rows.groupBy("doc_id", "node").count().select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"), (F.col("count") > 1).alias("_again"))
-    kept = kept.join(times, kept["_id"].eqNullSafe(times["_id"]) & (kept["_node"] == times["_node"])).select(kept["_id"], kept["_node"], "_again")
-    node = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]) & (node == kept["_node"]))
+    doc, node, again = own_names(docs, "_id", "_node", "_again")
+    kept = first.select(F.col("kept.doc_id").alias(doc), F.col("kept.node").alias(node))
+    times = rows.groupBy("doc_id", "node").count().select(F.col("doc_id").alias(doc), F.col("node").alias(node), (F.col("count") > 1).alias(again))
+    kept = kept.join(times, kept[doc].eqNullSafe(times[doc]) & (kept[node] == times[node])).select(kept[doc], kept[node], again)
+    hashed = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept[doc]) & (hashed == kept[node]))
     # Only rows that occur more than once need to meet.
     own = [docs[c] for c in docs.columns]
-    return found.where(~F.col("_again")).select(*own).union(found.where("_again").dropDuplicates(["_id", "_node"]).select(*own))
+    return found.where(~F.col(again)).select(*own).union(found.where(F.col(again)).dropDuplicates([doc, node]).select(*own))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.arrow_text import own_names
 from tessera.session import new_run_dir
 
 KINDS = ["email", "ip", "card", "phone", "identifier"]
@@ -146,7 +147,8 @@ def personal_data_table(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each found value replaced by its kind in brackets; other columns stay."""
     spans = personal_spans(docs).where((F.size("base") > 0) | (F.size("added") > 0)).dropDuplicates(["node"])
-    marks = spans.select(F.col("node").alias("_node"), F.array_sort(F.concat("base", "added")).alias("_spans"))
+    node, found = own_names(docs, "_node", "_spans")
+    marks = spans.select(F.col("node").alias(node), F.array_sort(F.concat("base", "added")).alias(found))
     names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
     text = docs["text"]
 
@@ -156,10 +158,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         return hidden
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("_spans", start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    masked = F.aggregate(found, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
     # Texts without digits and signs of personal data need not meet the spans.
     suspect = F.coalesce(text.rlike("[0-9@]"), F.lit(False))
     own = [docs[c] for c in docs.columns]
-    joined = docs.where(suspect).join(marks, F.xxhash64(text) == F.col("_node"), "left")
-    changed = [F.when(F.col("_spans").isNull(), text).otherwise(masked).alias(c) if c == "text" else docs[c] for c in docs.columns]
+    joined = docs.where(suspect).join(marks, F.xxhash64(text) == F.col(node), "left")
+    changed = [F.when(F.col(found).isNull(), text).otherwise(masked).alias(c) if c == "text" else docs[c] for c in docs.columns]
     return joined.select(*changed).union(docs.where(~suspect).select(*own))

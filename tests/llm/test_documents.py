@@ -1,6 +1,9 @@
 """Operators on documents against plain versions, on small tables with odd rows."""
 
+import collections
+import math
 import re
+import zlib
 
 import numpy as np
 
@@ -139,3 +142,49 @@ def test_wrapped_license_notices_are_found_whole(spark):
             text = f"Some words of a longer text.\nThey go on here.\n\n{sign}{wrapped}\n\nMore words follow after it."
             rows = licenses.license_table(documents(spark, [text])).collect()
             assert [(r.license, text[r.start : r.end], r.similarity) for r in rows] == [(name, wrapped, 1.0)]
+
+
+def test_columns_with_the_names_of_working_columns_stay(spark, monkeypatch):
+    # All values are made up for the test.
+    names = ["_node", "_again", "_id", "_spans", "Node", "base", "left", "values", "_NODE_"]
+    rows = [(i, text, *["own"] * len(names)) for i, text in enumerate([BASE, BASE.replace("w9 ", "x "), "mail a@b.org", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    masked = personal_data.mask_personal_data(docs)
+    assert masked.columns == docs.columns and "mail [email]" in [r.text for r in masked.collect()]
+    for bits in (near_duplicates.FILTER_BITS, 1):  # a table too small for the texts leaves the work to a join
+        monkeypatch.setattr(near_duplicates, "FILTER_BITS", bits)
+        kept = near_duplicates.drop_near_duplicates(docs.union(docs))
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+
+
+def test_language_model_counts_equal_a_plain_version(spark):
+    texts = ["The cat sat", "the dog SAT  down\n", None, "", "a cat, a dog"] + [f"the {w} sat" for w in "abcdefgh"] * 3
+    docs = documents(spark, texts)
+    plain = [[*(t or "").lower().split(), ""] for t in texts]
+    held = [zlib.crc32(str(i).encode()) % 10 == 0 for i in range(len(texts))]
+    seen = collections.Counter(w for words, out in zip(plain, held) if not out for w in words)
+    floor = sum(seen.values()) + 0.1 * (len(seen) + 1)
+    rows = {r.doc_id: r for r in class_model.language_model_table(docs).collect()}
+    for i, words in enumerate(plain):
+        base = sum(math.log10((seen[w] + 0.1) / floor) for w in words)
+        r = rows[i]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[i], len(words), sum(seen[w] > 0 for w in words), sum(seen.values()))
+        assert math.isclose(r.base_score, base, rel_tol=1e-9)
+
+
+def test_words_join_the_class_of_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CLUSTERED_WORDS", 4)
+    monkeypatch.setattr(class_model, "CLASSES", 2)
+    rng = np.random.default_rng(4)
+    nouns, verbs = ([f"{k}{i}" for i in range(8)] for k in "nv")
+    draw = lambda words: str(rng.choice(words, p=[0.3, 0.3, *[0.4 / 6] * 6]))
+    texts = [" ".join(draw(words) for _ in range(6) for words in (nouns, verbs)) for _ in range(60)]
+    docs = documents(spark, texts)
+    model = class_model.train_class_model(docs, class_model.word_counts(docs))
+    kind = dict(zip(model.words.to_pylist(), model.of_word.tolist()))
+    assert len({kind[n] for n in nouns}) == len({kind[v] for v in verbs}) == 1 and kind["n0"] != kind["v0"]
+
+
+def test_frequent_words_stop_at_a_whole_frequency(spark):
+    counts = spark.createDataFrame([("a", 5), ("b", 3), ("c", 3), ("d", 1), ("", 9)], "word string, n long")
+    assert [class_model.frequent_words(counts, most)[0].to_pylist() for most in (0, 2, 3, 9)] == [[], ["a"], ["a", "b", "c"], ["a", "b", "c", "d"]]

@@ -81,9 +81,9 @@ def bigram_counts(texts: DataFrame, known: pa.Array, kind: np.ndarray | None = N
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
 
-    table = texts.select("text").mapInArrow(run, _PAIRS).groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = texts.select("text").mapInArrow(run, _PAIRS).groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size * size, dtype=np.float64)
-    out[table["pair"].to_numpy(np.int64)] = table["n"].to_numpy(np.float64)
+    out[table["pair"].to_numpy()] = table["n"].to_numpy()
     return out.reshape(size, size)
 
 
@@ -121,8 +121,8 @@ def joined_classes(texts: DataFrame, known: pa.Array, of: np.ndarray, mass: np.n
 
     counted = texts.select("text").mapInArrow(run, _PAIRS).groupBy("pair").agg(F.sum("n").alias("n"))
     sides = counted.select(F.floor(F.col("pair") / (2 * size)).alias("word"), (F.col("pair") % (2 * size)).alias("side"), "n")
-    chosen = sides.repartition("word").mapInArrow(choose, _PAIRS).toPandas()  # at most one row per known word
-    kind[chosen["pair"].to_numpy(np.int64)] = chosen["n"].to_numpy(np.int64)
+    chosen = sides.repartition("word").mapInArrow(choose, _PAIRS).toArrow()  # at most one row per known word
+    kind[chosen["pair"].to_numpy()] = chosen["n"].to_numpy()
     return kind
 
 
@@ -133,8 +133,9 @@ def frequent_words(counts: DataFrame, most: int = KNOWN_WORDS) -> tuple[pa.Array
     sizes = words.groupBy("n").agg(F.count(F.lit(1)).alias("words"))
     reached = sizes.withColumn("reached", F.sum("words").over(Window.orderBy(F.desc("n"))))
     least = reached.where(F.col("reached") <= most).agg(F.min("n")).first()[0]
-    top = words.where(F.col("n") >= least if least is not None else F.lit(False)).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    return pa.array(top["word"], pa.string()), top["n"].to_numpy(np.int64)
+    top = words.where(F.col("n") >= least if least is not None else F.lit(False)).toArrow()
+    top = top.sort_by([("n", "descending"), ("word", "ascending")])
+    return pa.concat_arrays([pa.array([], pa.string()), *top["word"].cast(pa.string()).chunks]), top["n"].to_numpy()
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -212,6 +213,7 @@ def train_class_model(texts: DataFrame, counts: DataFrame) -> ClassModel:
     member = np.zeros((len(of), size))
     member[np.arange(len(of)), of] = 1
     table = member.T @ pairs @ member
+    del pairs, member
     told = int(np.searchsorted(-n, -MIN_OCCURRENCES, side="right"))  # words with enough occurrences
     if told > len(core):
         kind = joined_classes(texts, words[:told], of, table.sum(0), _transitions(table))

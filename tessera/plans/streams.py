@@ -52,6 +52,15 @@ def _updates(spark: SparkSession, stream: DataFrame, name: str, schema: T.Struct
     return sinks.latest_per_key(sinks.read_batches(spark, out, schema), keys)
 
 
+def _rankings(spark: SparkSession, counts: DataFrame, name: str, rank, groups: list[str], member: str) -> DataFrame:
+    """Rank the counts of a stream batch by batch and return each group's first places."""
+    base = new_run_dir(spark, name)
+    writer = sinks.ranking_writer(f"{base}/ranks", rank, groups, member)
+    sinks.drain(sinks.start(counts, f"{base}/checkpoint", output_mode="update", foreach_batch=writer))
+    schema = rank(spark.createDataFrame([], counts.schema)).schema
+    return sinks.latest_rankings(sinks.read_batches(spark, f"{base}/ranks", schema), groups)
+
+
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 BATCH_COUNT_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("word", T.StringType()), T.StructField("count", T.LongType())]
@@ -108,8 +117,7 @@ def stream_tumbling_counts(spark: SparkSession, tables_dir: str, size: str = "60
 
 def stream_window_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     counts = jobs.windowed_counts(table_stream(spark, tables_dir, "text_feed"), "arrived", "12 seconds", "6 seconds")
-    settled = _updates(spark, counts, "stream_window_top_k", WINDOW_COUNT_SCHEMA, ["window_start", "word"])
-    return jobs.top_k_per_window(settled, k)
+    return _rankings(spark, counts, "stream_window_top_k", lambda c: jobs.top_k_per_window(c, k), ["window_start"], "word")
 
 
 def stream_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,21 +198,9 @@ def stream_window_reduce(spark: SparkSession, tables_dir: str, size: str = "60 s
     return _updates(spark, stats, "stream_window_reduce", WINDOW_STATS_SCHEMA, ["window_start", "source"])
 
 
-BUS_COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("hour", T.StringType()),
-        T.StructField("bus_id", T.StringType()),
-        T.StructField("trips", T.LongType()),
-    ]
-)
-
-
 def stream_bus_top3(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     counts = jobs.bus_hour_counts(table_stream(spark, tables_dir, "bus_trips"))
-    settled = _updates(spark, counts, "stream_bus_top3", BUS_COUNT_SCHEMA, ["window_start", "hour", "bus_id"])
-    return jobs.busiest_buses(settled, n)
+    return _rankings(spark, counts, "stream_bus_top3", lambda c: jobs.busiest_buses(c, n), ["window_start", "hour"], "bus_id")
 
 
 BATCH_ROWS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("input_rows", "rows", "rejects")])

@@ -53,6 +53,37 @@ def snapshot_writer(out_dir: str, keep: int = 1):
     return write
 
 
+def latest_rankings(batches: DataFrame, groups: list[str]) -> DataFrame:
+    """The rows that each group had in the latest batch that ranked it."""
+    newest = F.max(BATCH_COL).over(Window.partitionBy(*groups))
+    return batches.withColumn("_newest", newest).where(F.col(BATCH_COL) == F.col("_newest")).drop("_newest", BATCH_COL)
+
+
+def ranking_writer(out_dir: str, rank: Callable[[DataFrame], DataFrame], groups: list[str], member: str):
+    """A ``foreachBatch`` function that keeps the first places of each group up to date.
+
+    Batches hold the new counts of the members that changed (update mode), and ``rank`` turns counts into
+    first places.  Counts never fall, so whoever is now among the first was so before or has just
+    changed: a batch reads the last places of the groups that it touches, and ranks only those.
+    ``groups`` starts with the window's start.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.persist()
+        try:
+            first, last = counts.agg(F.min(groups[0]), F.max(groups[0])).first()
+            schema = rank(counts).schema
+            near = F.col(groups[0]).between(F.lit(first), F.lit(last))  # lets the files of other windows be skipped
+            before = read_batches(batch.sparkSession, out_dir, schema).where((F.col(BATCH_COL) < batch_id) & near)
+            held = latest_rankings(before.join(counts.select(*groups).distinct(), groups, "left_semi"), groups)
+            unchanged = held.join(counts, [*groups, member], "left_anti").select(*counts.columns)
+            rank(counts.unionByName(unchanged)).write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COL}={batch_id}")
+        finally:
+            counts.unpersist()
+
+    return write
+
+
 def start(
     stream: DataFrame,
     checkpoint: str,

@@ -298,3 +298,30 @@ def test_drop_audit_replay_replaces_its_batch(spark, scratch):
     write(lines, 1)
     totals = {r.word: (r["count"], r.dropped) for r in jobs.audit_totals(sinks.read_batches(spark, out, AUDIT_SCHEMA)).collect()}
     assert totals == {"a": (4, None), None: (None, 4)}
+
+
+def test_first_places_follow_every_batch(spark, scratch):
+    intake, out = f"{scratch}/in", f"{scratch}/ranks"
+    rng = random.Random(3)
+    groups = ["window_start"]
+    writer = sinks.ranking_writer(out, lambda c: jobs.top_k_per_window(c, 2), groups, "word")
+    lines = []
+    for number in range(4):
+        # The last file touches only late windows.
+        rows = [(" ".join(rng.choices("abcde", k=3)), rng.randrange(0 if number < 3 else 50, 70)) for _ in range(8)]
+        lines += rows
+        land(spark, intake, f"f{number}", text_rows(number * 10, *zip(*rows)), TEXT_LINE_SCHEMA)
+        counts = jobs.windowed_counts(file_stream(spark, intake, TEXT_LINE_SCHEMA), "arrived", "20 seconds")
+        sinks.drain(sinks.start(counts, f"{scratch}/ck", output_mode="update", foreach_batch=writer))
+        schema = spark.read.parquet(f"{out}/batch=0").schema
+        got = {}
+        for r in sinks.latest_rankings(sinks.read_batches(spark, out, schema), groups).orderBy("window_start", "rank").collect():
+            got.setdefault(int((r.window_start - T0).total_seconds()), []).append((r.word, r["count"]))
+        want = {}
+        for start in range(0, 80, 20):
+            words = [w for line, at in lines if start <= at < start + 20 for w in line.split()]
+            if words:
+                want[start] = sorted(((w, words.count(w)) for w in set(words)), key=lambda c: (-c[1], c[0]))[:2]
+        assert got == want
+    last = spark.read.parquet(f"{out}/batch=3").select("window_start").distinct().collect()
+    assert {(r[0] - T0).total_seconds() for r in last} <= {40.0, 60.0}

@@ -97,12 +97,38 @@ def stream_batch_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_batch(spark, tables_dir, "stream_batch_sql", jobs.batch_word_counts_sql)
 
 
+WORD_TOTAL_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("start", T.LongType())])
+NUMBERED_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("token_pos", T.IntegerType()),
+    T.StructField("word", T.StringType()), T.StructField("total", T.LongType()),
+])
+
+
+def count_from_seeds(lines: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
+    """Number every token of a stream by its word's running total, which starts at the word's seed.
+
+    The totals after each batch are stored with it, so a restart goes on from them, and a batch that is
+    repeated starts from those of the batch before.  Returns all numbered tokens so far.
+    """
+    replace_totals = sinks.snapshot_writer(f"{folder}/totals", keep=2)
+    seeded = seeds.select("word", F.col("seed_count").alias("start"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stored = sinks.read_batches(spark, f"{folder}/totals", WORD_TOTAL_SCHEMA).where(F.col(sinks.BATCH_COL) < batch_id)
+        known = sinks.latest_snapshot(stored)
+        starts = known.unionByName(seeded.join(known, "word", "left_anti"))
+        sinks.batch_folder_writer(f"{folder}/numbered")(jobs.numbered_words(batch, starts), batch_id)
+        reached = spark.read.parquet(f"{folder}/numbered/{sinks.BATCH_COL}={batch_id}").groupBy("word").agg(F.max("total").alias("start"))
+        replace_totals(reached.unionByName(known.join(reached, "word", "left_anti")), batch_id)
+
+    sinks.drain(sinks.start(lines, f"{folder}/checkpoint", foreach_batch=write))
+    return sinks.read_batches(lines.sparkSession, f"{folder}/numbered", NUMBERED_SCHEMA).drop(sinks.BATCH_COL)
+
+
 def stream_seeded_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    seeds = load_table(spark, tables_dir, "word_seeds")
-    counted = jobs.seeded_counts(table_stream(spark, tables_dir, "text_feed"), seeds)
-    base = new_run_dir(spark, "stream_seeded_counts")
-    sinks.drain(sinks.start(counted, f"{base}/checkpoint", fmt="parquet", path=f"{base}/out"))
-    return spark.read.parquet(f"{base}/out")
+    lines = table_stream(spark, tables_dir, "text_feed")
+    return count_from_seeds(lines, load_table(spark, tables_dir, "word_seeds"), new_run_dir(spark, "stream_seeded_counts"))
 
 
 def stream_sliding_counts(spark: SparkSession, tables_dir: str, size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:

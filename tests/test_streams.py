@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tessera.plans.streams import append_cells, http_batch_writer, ingest_http_stream
+from tessera.plans.streams import append_cells, count_from_seeds, http_batch_writer, ingest_http_stream
 from tessera.schemas import HTTP_FIELDS, TEXT_LINE_SCHEMA, TOPIC_MESSAGE_SCHEMA
 from tessera.streaming import jobs, sinks
 from tessera.streaming import offsets as offset_intervals
@@ -60,18 +60,17 @@ def test_running_and_batch_counts_survive_restart(spark, scratch):
 
 
 def test_seeded_counts_across_batches_and_restart(spark, scratch):
-    intake, ck, out = f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out"
+    intake = f"{scratch}/in"
     seeds = spark.createDataFrame([("hello", 1), ("never", 5), ("neg", -3)], "word string, seed_count long")
     land(spark, intake, "f1", text_rows(0, ["hello hello", "neg x"], [1, 2]), TEXT_LINE_SCHEMA)
 
     def run():
-        s = file_stream(spark, intake, TEXT_LINE_SCHEMA, max_files_per_trigger=1)
-        sinks.drain(sinks.start(jobs.seeded_counts(s, seeds), ck, fmt="parquet", path=out))
+        return count_from_seeds(file_stream(spark, intake, TEXT_LINE_SCHEMA, max_files_per_trigger=1), seeds, scratch)
 
     run()
     land(spark, intake, "f2", text_rows(10, ["x hello neg"], [3]), TEXT_LINE_SCHEMA)
     run()
-    got = sorted((r.line_id, r.token_pos, r.word, r.total) for r in spark.read.parquet(out).collect())
+    got = sorted((r.line_id, r.token_pos, r.word, r.total) for r in run().collect())
     assert got == [(0, 0, "hello", 2), (0, 1, "hello", 3), (1, 0, "neg", -2), (1, 1, "x", 1),
                    (10, 0, "x", 2), (10, 1, "hello", 4), (10, 2, "neg", -1)]
 
@@ -325,3 +324,14 @@ def test_first_places_follow_every_batch(spark, scratch):
         assert got == want
     last = spark.read.parquet(f"{out}/batch=3").select("window_start").distinct().collect()
     assert {(r[0] - T0).total_seconds() for r in last} <= {40.0, 60.0}
+
+
+def test_one_dominant_word_is_numbered_in_parts(spark):
+    rows = text_rows(0, ["hot hot other"] * 40 + ["hot"], [i % 20 for i in range(40)] + [5])
+    lines, starts = spark.createDataFrame(rows, TEXT_LINE_SCHEMA), spark.createDataFrame([("hot", 7)], "word string, start long")
+    out = jobs.numbered_words(lines, starts)
+    order = sorted((at, line_id, place) for line_id, at, _, line in rows for place, word in enumerate(line.split()) if word == "hot")
+    got = {(r.line_id, r.token_pos): r.total for r in out.where("word = 'hot'").collect()}
+    assert [got[line_id, place] for _, line_id, place in order] == list(range(8, 8 + len(order)))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number() windowspecdefinition(word" in plan and "_second" in plan.split("row_number() windowspecdefinition(")[1][:40]

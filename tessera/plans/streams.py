@@ -308,7 +308,7 @@ def http_log_stream_ingest(spark: SparkSession, tables_dir: str, load_date: str
     base = new_run_dir(spark, "http_log_stream_ingest")
     ingest_http_stream(table_stream(spark, tables_dir, "http_feed"), base, load_date)
     schema = T.StructType(list(HTTP_RECORD_SCHEMA.fields) + [T.StructField("CREATE_DATE", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{base}/records").where(F.col("CREATE_DATE") == load_date)
+    return spark.read.schema(schema).parquet(f"{base}/records").where(F.col("CREATE_DATE") == load_date).drop(sinks.BATCH_COL)
 
 
 SESSION_SCHEMA = T.StructType(

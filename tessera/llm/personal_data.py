@@ -8,11 +8,14 @@ its patterns.  Values of a kind that the fixed patterns miss (numbers and codes
 reported as ``identifier`` where a pattern of high confidence stands in front of them.
 
 Everything runs as DataFrame expressions.  Offsets count code points from 0, ends are exclusive.  The
-quantifiers are possessive, so very long texts cost linear time and no deep recursion.
+quantifiers are possessive, so very long texts need no deep recursion, and places follow from running
+sums over arrays, so time grows with the number of values n as n log n at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,24 @@ _CONTEXT = r"(?:(?<!\S)\S+[^\S\n]+\S+|(?<=\n)[^\S\n]*\S*\pL\S*)(?=\s*\z)"
 _SPAN = "array<struct<start:int,end:int,kind:int,value:string,left:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once even if a function over array items needs it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each item of an integer array merged with all items before it.
+
+    Every pass merges in the item at twice the distance of the last one, so an array takes as many
+    passes as its size has binary digits.
+    """
+    def widen(done: Column, digit: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), digit)
+        return F.transform(done, lambda v, i: F.when(i >= distance, merge(v, F.get(done, i - distance))).otherwise(v))
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(values)))), values, widen)
+
+
 def _worth_a_look(text: Column, kind: str) -> Column:
     """A cheap test that spares most texts the costly pattern."""
     if kind == "email":
@@ -65,19 +86,43 @@ def _located(text: Column, kind: str) -> Column:
     """
     parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)).alias("hit"), F.split(text, PATTERNS[kind], -1).alias("gap"))
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["hit"])
-        before = F.concat(F.when(done["at"] == 0, "\n").otherwise(""), part["gap"])  # a text starts a line
-        left = F.lower(F.trim(F.regexp_extract(F.right(before, F.lit(60)), _CONTEXT, 0)))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"), part["hit"].alias("value"), left.alias("left"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
-
-    empty = F.array().cast(_SPAN)
-    found = F.aggregate(
-        F.filter(parts, lambda p: p["hit"].isNotNull()), F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda done: done["found"]
-    )
-    return F.when(_worth_a_look(text, kind), F.filter(found, lambda s: _valid(kind, s["value"]))).otherwise(empty)
+    def spans(parts: Column, ends: Column) -> Column:
+        def span(part: Column, i: Column) -> Column:
+            end = F.get(ends, i)
+            before = F.concat(F.when(i == 0, "\n").otherwise(""), F.right(part["gap"], F.lit(60)))  # a text starts a line
+            left = F.lower(F.trim(F.regexp_extract(F.right(before, F.lit(60)), _CONTEXT, 0)))
+            return F.struct(
+                (end - F.length(part["hit"])).alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"), part["hit"].alias("value"), left.alias("left")
+            )
+
+        return F.transform(parts, span)
+
+    def placed(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["hit"]))
+        return _once(_running(sizes, lambda a, b: a + b), lambda ends: spans(parts, ends))
+
+    found = _once(F.filter(parts, lambda p: p["hit"].isNotNull()), placed)
+    return F.when(_worth_a_look(text, kind), F.filter(found, lambda s: _valid(kind, s["value"]))).otherwise(F.array().cast(_SPAN))
+
+
+def _apart(others: Column, base: Column) -> Column:
+    """The spans of ``others`` that overlap none of ``base``.
+
+    With all starts of ``base`` and ends of ``others`` in one order, a span overlaps if a base span that
+    starts before its end reaches beyond its start.
+    """
+    event = lambda s, at, own, reach: F.struct(s[at].alias("at"), F.lit(own).alias("own"), reach.alias("reach"), s.alias("span"))
+    events = F.array_sort(F.concat(
+        F.transform(others, lambda o: event(o, "end", 0, F.lit(0))), F.transform(base, lambda b: event(b, "start", 1, b["end"]))
+    ))
+
+    def free(events: Column) -> Column:
+        reach = _running(F.transform(events, lambda e: e["reach"]), F.greatest)
+        both = F.arrays_zip(events.alias("event"), reach.alias("reach"))
+        kept = F.filter(both, lambda e: (e["event"]["own"] == 0) & (e["reach"] <= e["event"]["span"]["start"]))
+        return F.transform(kept, lambda e: e["event"]["span"])
+
+    return F.when(F.size(others) > 0, _once(events, free)).otherwise(others)
 
 
 def _trusted_contexts(texts: DataFrame) -> DataFrame:
@@ -113,10 +158,9 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", text.alias("text")).withColumn("node", F.xxhash64("text"))
     base = F.concat(*[_located(F.col("text"), kind) for kind in KINDS[:-1]])
     order = F.array_sort(F.transform("base", lambda s: F.struct(s["start"], s["kind"], s["end"], s["value"], s["left"])))
-    apart = F.filter("others", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
     folder = new_run_dir(spark, "spans")
     found = rows.withColumn("base", base).withColumn("others", _located(F.col("text"), "identifier")).drop("text")
-    found.withColumn("others", apart).withColumn("base", order).write.parquet(folder)
+    found.withColumn("others", _apart(F.col("others"), F.col("base"))).withColumn("base", order).write.parquet(folder)
     stored = spark.read.parquet(folder)
     mentions = stored.where(F.size("others") > 0).dropDuplicates(["node"]).select("node", F.explode("others").alias("s"))
     added = (
@@ -152,13 +196,19 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
     text = docs["text"]
 
-    def step(done: Column, s: Column) -> Column:
-        more = F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), names[s["kind"]])
-        hidden = F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], more).otherwise(done["out"]).alias("out"))
-        return hidden
+    def hidden(wide: Column, reach: Column) -> Column:
+        """The text with the spans hidden; ``wide`` holds four bytes a letter, so that any place is found at once."""
+        between = lambda start, size: F.decode(F.substring(wide, 4 * start + 1, 4 * size), "UTF-32")
+
+        def piece(s: Column, i: Column) -> Column:
+            done = F.when(i == 0, 0).otherwise(F.get(reach, i - 1))  # all before is written or hidden
+            return F.when(s["start"] >= done, F.concat(between(done, s["start"] - done), names[s["kind"]])).otherwise("")
+
+        end = F.element_at(reach, -1)
+        return F.concat(F.array_join(F.transform(found, piece), ""), between(end, F.length(wide)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(found, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    ends = _running(F.transform(found, lambda s: s["end"]), F.greatest)
+    masked = _once(F.encode(text, "UTF-32"), lambda wide: _once(ends, lambda reach: hidden(wide, reach)))
     # Texts without digits and signs of personal data need not meet the spans.
     suspect = F.coalesce(text.rlike("[0-9@]"), F.lit(False))
     own = [docs[c] for c in docs.columns]

@@ -1,6 +1,7 @@
 """Operators on documents against plain versions, on small tables with odd rows."""
 
 import collections
+import hashlib
 import math
 import re
 import zlib
@@ -48,6 +49,46 @@ def test_contexts_that_touch_the_value_or_start_a_line(spark):
     assert [masked[i] for i in range(4, 20, 5)] == [f.format("[identifier]") for f in forms]
 
 
+def plain_spans(text):
+    """The fixed kinds of personal data in a text, found one pattern after the other."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(n) <= 255 for n in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v, d: 12 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v, d: 9 <= len(d) <= 15),
+    }
+    found = [
+        (m.start(), k, m.end(), name) for k, (name, (form, valid)) in enumerate(forms.items())
+        for m in re.finditer(form, text) if valid(m[0], re.sub("[^0-9]", "", m[0]))
+    ]
+    return [(start, end, name) for start, _, end, name in sorted(found)]
+
+
+def plain_mask(text):
+    out, done = [], 0
+    for start, end, name in plain_spans(text):
+        if start >= done:
+            out += [text[done:start], f"[{name}]"]
+        done = max(done, end)
+    return "".join(out) + text[done:]
+
+
+def test_spans_and_masks_equal_a_plain_version(spark):
+    # All values are made up for the test.
+    rng = np.random.default_rng(8)
+    parts = ["a@b.org", "x.y@c-d.co.uk", "10.0.0.1", "1.2.3.999", "4111111111111111", "4012 8888 8888 1881", "+1 (555) 123-4567", "+", "@", ".", "-", " ", "\n", "7", "é😀", "word"]
+    texts = ["".join(rng.choice(parts, rng.integers(1, 30))) for _ in range(1500)] + [" ".join(rng.choice(parts, 20_000))]
+    docs = documents(spark, texts)
+    wanted = [hashlib.sha256(",".join(f"{name}:{a}:{b}" for a, b, name in plain_spans(t)).encode()).hexdigest() for t in texts]
+    assert {r.doc_id: r.base_sha256 for r in personal_data.personal_data_table(docs).collect()} == dict(enumerate(wanted))
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert all(masked[i] == plain_mask(t) for i, t in enumerate(texts) if "[identifier]" not in masked[i])
+    assert sum("[identifier]" not in m for m in masked.values()) > 1000
+
+
 def test_insults_are_learned_from_labels(spark):
     # Labelled texts are made up for the test.
     words = ["table", "river", "house", "green", "cloud", "paper"]

@@ -6,9 +6,12 @@ stretched forms.  Letters alone count: signs inside a word are skipped, digits s
 they resemble, and letters spaced out one by one are read as a word.
 
 Landmarks are word starts that toxic training texts hold more often than others: by occurring at all,
-or only by occurring repeatedly, as a word part does that ordinary texts use now and then.  Each word
-stands for the landmark it is nearest to.  How many words of a text resemble a landmark, and how
-closely, are the features on which a linear machine is trained.  Labels belong to texts, not to
+or only by occurring repeatedly, as a word part does that ordinary texts use now and then.  The Nyström
+method turns kernel values into features: the values of a word with all landmarks, times the inverse
+square root of the landmarks' values among themselves, are its coordinates.  Powers of the kernel are
+kernels too, and tell near copies of an insult from words that merely resemble it.  Each word counts
+for the landmark it is nearest to, with its coordinates there.  Their sums over the words of a text
+are the features on which a linear machine is trained.  Labels belong to texts, not to
 landmarks: the suspicious landmarks of a toxic text, or else the worst one, stand for it, and are
 chosen anew after each training round.  Variants of the landmarks with a letter inserted join the
 training.  A text's score comes from its worst landmark.
@@ -43,9 +46,12 @@ LEVELS = (1, 2, 3)
 ENOUGH = 4.0
 #: A gap of one letter in a triple halves its weight.
 DECAY = 0.5
-#: Kernel values, as shares of a landmark's own one, from which words are counted; below the first
-#: they count as harmless.
-CLOSE = np.array([0.45, 0.58, 0.8, 0.97])
+#: Words below this kernel value, as a share of a landmark's own one, count as harmless.
+CLOSE = 0.45
+#: Powers of the kernel, each of which gives a coordinate.
+POWERS = (1, 4, 12, 40)
+#: Directions in which landmarks differ less than this are noise.
+FLAT = 1e-3
 #: Kernel values that are held at a time.
 BLOCK = 4_000_000
 #: Spaced-out letters are read as one word from this many on.
@@ -106,15 +112,16 @@ class Machine:
     landmark: np.ndarray
     share: np.ndarray
     screen: np.ndarray
-    weights: np.ndarray  # of each landmark's counts
+    weights: np.ndarray  # of each landmark's coordinates
+    maps: np.ndarray  # from kernel values to coordinates, one matrix for each power
     bias: float = -1.0
     scale: np.ndarray = field(default_factory=SCALE.copy)  # of a text's worst margin, and 1
 
     def resemblance(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words that resemble a landmark, the nearest one of each, and their kernel value."""
+        """The words that resemble a landmark, the nearest one of each, and their coordinates there."""
         size = len(self.weights)
         if not len(words) or not size:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, len(POWERS)))
         flat, bounds = letters_of(words)
         owner = np.repeat(np.arange(len(words)), np.diff(bounds))
         bound, hits = np.zeros(len(words)), []
@@ -123,8 +130,9 @@ class Machine:
             at, triple = owner[at[hit]], triple[hit]
             bound += np.bincount(at, weight * self.screen[triple], minlength=len(words))
             hits.append((at, triple, weight))
-        near = np.flatnonzero(bound >= CLOSE[0])
+        near = np.flatnonzero(bound >= CLOSE)
         nearest, value = np.zeros(len(near), np.int64), np.zeros(len(near))
+        coordinates = np.zeros((len(near), len(POWERS)))
         step = max(BLOCK // size, 1)
         for a in range(0, len(near), step):
             some = near[a : a + step]
@@ -141,8 +149,11 @@ class Machine:
             table = table.reshape(len(some), size)
             nearest[a : a + step] = table.argmax(1)
             value[a : a + step] = table.max(1)
-        real = value >= CLOSE[0]
-        return near[real], nearest[real], value[real]
+            np.minimum(table, 1.0, out=table)
+            for i, power in enumerate(POWERS):
+                coordinates[a : a + step, i] = np.einsum("ij,ij->i", table**power, self.maps[i][nearest[a : a + step]])
+        real = value >= CLOSE
+        return near[real], nearest[real], coordinates[real]
 
     def margins(self, landmark: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return (counts * self.weights[landmark]).sum(1) + self.bias
@@ -157,14 +168,37 @@ def _machine(stems: list[str]) -> Machine:
     owner = np.repeat(np.arange(len(stems)), np.diff(bounds))
     parts = [(triple.astype(np.int64) * len(stems) + owner[at], np.full(len(at), weight)) for at, triple, weight in triples(flat)] if stems else []
     if not parts:
-        return Machine(np.zeros((1 << 18) + 1, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(1 << 18), np.zeros((0, len(CLOSE))))
+        return Machine(np.zeros((1 << 18) + 1, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(1 << 18), np.zeros((0, len(POWERS))), np.zeros((len(POWERS), 0, 0)))
     pair, weight = (np.concatenate(x) for x in zip(*parts))
     pair, place = np.unique(pair, return_inverse=True)
     share, (triple, landmark) = np.bincount(place, weight), np.divmod(pair, len(stems))
-    share /= np.bincount(landmark, share**2, minlength=len(stems))[landmark]
+    own = np.bincount(landmark, share**2, minlength=len(stems))
+    among = _among(triple, landmark, share / np.sqrt(own)[landmark], len(stems))
+    maps = np.stack([nystrom_map(among, np.sqrt(own), power) for power in POWERS])
+    share /= own[landmark]
     screen = np.zeros(1 << 18)
     np.maximum.at(screen, triple, share)
-    return Machine(np.searchsorted(triple, np.arange((1 << 18) + 1)), landmark, share, screen, np.zeros((len(stems), len(CLOSE))))
+    return Machine(np.searchsorted(triple, np.arange((1 << 18) + 1)), landmark, share, screen, np.zeros((len(stems), len(POWERS))), maps)
+
+
+def _among(triple: np.ndarray, landmark: np.ndarray, share: np.ndarray, size: int) -> np.ndarray:
+    """Kernel values of all landmarks with each other, 1 with themselves; entries are sorted by triple."""
+    out = np.zeros((size, size))
+    starts = np.flatnonzero(np.append(True, triple[1:] != triple[:-1]))
+    for a, b in zip(starts, np.append(starts[1:], len(triple))):
+        out[np.ix_(landmark[a:b], landmark[a:b])] += np.outer(share[a:b], share[a:b])
+    return out
+
+
+def nystrom_map(among: np.ndarray, length: np.ndarray, power: int) -> np.ndarray:
+    """The inverse square root of the landmarks' kernel values, raised to a power.
+
+    Kernel values of words are shares of a landmark's own one, so each is scaled by the landmark's
+    length before and after.
+    """
+    values, directions = np.linalg.eigh(among**power)
+    root = np.where(values > FLAT, 1 / np.sqrt(np.maximum(values, FLAT)), 0)
+    return (directions * root) @ directions.T * (length[None, :] / length[:, None]) ** power
 
 
 def _spelled_out(words: Words) -> tuple[list[str], np.ndarray]:
@@ -182,11 +216,11 @@ def _spelled_out(words: Words) -> tuple[list[str], np.ndarray]:
 
 
 def landmark_counts(texts: pa.Array, machine: Machine) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, landmark, counts): how many words of a text are as close to a landmark as ``CLOSE`` says."""
+    """(text, landmark, counts): the summed coordinates of a text's words that are nearest to a landmark."""
     words = split_words(pc.utf8_lower(texts))
     spelled, holder = _spelled_out(words)
     n, size = len(words.vocab), max(len(machine.weights), 1)
-    chosen, nearest, value = machine.resemblance(words.vocab.to_pylist() + spelled)
+    chosen, nearest, coordinates = machine.resemblance(words.vocab.to_pylist() + spelled)
     place = np.full(n + len(spelled), -1)
     place[chosen] = np.arange(len(chosen))
     at = np.flatnonzero(place[words.codes] >= 0)
@@ -194,7 +228,7 @@ def landmark_counts(texts: pa.Array, machine: Machine) -> tuple[np.ndarray, np.n
     text = np.append(words.owner()[at], holder[apart]).astype(np.int64)
     word = np.append(place[words.codes[at]], place[n:][apart])
     pair, back = np.unique(text * size + nearest[word], return_inverse=True)
-    counts = [np.bincount(back, value[word] >= close, minlength=len(pair)) for close in CLOSE]
+    counts = [np.bincount(back, coordinates[word, i], minlength=len(pair)) for i in range(len(POWERS))]
     return pair // size, pair % size, np.minimum(np.stack(counts, axis=1), ENOUGH)
 
 
@@ -317,7 +351,7 @@ def train_machine(docs: DataFrame, labels: DataFrame, allowed=None, rows: int =
     machine = _machine(stems)
     if not stems:
         return machine
-    fields = [("doc", T.LongType()), ("label", T.IntegerType()), ("landmark", T.LongType())] + [(f"n{i}", T.DoubleType()) for i in range(len(CLOSE))]
+    fields = [("doc", T.LongType()), ("label", T.IntegerType()), ("landmark", T.LongType())] + [(f"n{i}", T.DoubleType()) for i in range(len(POWERS))]
     schema = T.StructType([T.StructField(n, t) for n, t in fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,17 +361,17 @@ def train_machine(docs: DataFrame, labels: DataFrame, allowed=None, rows: int =
             clean = np.setdiff1d(np.arange(batch.num_rows), text)
             pick = pa.array(np.append(text, clean))
             cols = [batch.column("doc_id").cast(pa.int64()).take(pick), batch.column("label").take(pick), pa.array(np.append(landmark, 0 * clean))]
-            counts = np.vstack([counts, np.zeros((len(clean), len(CLOSE)))])
+            counts = np.vstack([counts, np.zeros((len(clean), len(POWERS)))])
             yield pa.RecordBatch.from_arrays(cols + [pa.array(c) for c in counts.T.copy()], names=schema.names)
 
     table = sample.select("doc_id", "text", "label").mapInArrow(run, schema).toPandas().sort_values(["doc", "landmark"])
     doc, label, landmark = (table[c].to_numpy() for c in ("doc", "label", "landmark"))
-    counts = table[[f"n{i}" for i in range(len(CLOSE))]].to_numpy()
+    counts = table[[f"n{i}" for i in range(len(POWERS))]].to_numpy()
     starts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
     text = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(doc))))
-    near, every = counts[:, 0] > 0, np.arange(len(stems))
+    near, every = (counts != 0).any(1), np.arange(len(stems))
     suspicion = counts.sum(1)
-    varied, changed = np.zeros(0, np.int64), np.zeros((0, len(CLOSE)))
+    varied, changed = np.zeros(0, np.int64), np.zeros((0, len(POWERS)))
     for _ in range(4):
         worst = suspicion == np.maximum.reduceat(suspicion, starts)[text]
         use = np.flatnonzero((label == 0) | near & (worst | (suspicion > 0)))
@@ -349,10 +383,9 @@ def train_machine(docs: DataFrame, labels: DataFrame, allowed=None, rows: int =
             np.append(share, extra), len(stems),
         )
         suspicion = machine.margins(landmark, counts)
-        sure = machine.margins(every, np.ones((len(stems), len(CLOSE)))) > 0.5
+        sure = machine.margins(every, np.ones((len(stems), len(POWERS)))) > 0.5
         variants = [s[:i] + c + s[i:] for s, m in zip(stems, sure) if m for i in range(2, len(s)) for c in ("x", s[i])]
-        _, varied, value = machine.resemblance(variants)
-        changed = (value[:, None] >= CLOSE).astype(float)
+        _, varied, changed = machine.resemblance(variants)
     worst = np.maximum.reduceat(suspicion, starts)
     worst = np.where(worst > 0, worst, min(machine.bias, 0.0))
     machine.scale = _calibrate(np.stack([worst, np.ones(len(worst))], axis=1), label[starts])

@@ -111,6 +111,22 @@ def test_word_parts_that_tell_only_when_repeated(spark):
     assert [out[i] for i in range(240)] == [int(i % 3 == 0) for i in range(240)]
 
 
+def test_coordinates_give_back_the_kernel_among_landmarks():
+    stems = ["blorf", "blarfn", "snigg", "trupel"]
+    machine = toxicity._machine(stems)
+    flat, bounds = toxicity.letters_of(stems)
+    held = [{} for _ in stems]
+    for at, triple, weight in toxicity.triples(flat):
+        for word, t in zip(np.searchsorted(bounds, at, side="right") - 1, triple):
+            held[word][t] = held[word].get(t, 0) + weight
+    dot = lambda a, b: sum(w * b.get(t, 0) for t, w in a.items())
+    length = np.array([math.sqrt(dot(h, h)) for h in held])
+    kernel = np.array([[dot(a, b) for b in held] for a in held]) / np.outer(length, length)
+    for matrix, power in zip(machine.maps, toxicity.POWERS):
+        root = matrix * (length[:, None] / length[None, :]) ** power
+        assert np.allclose(np.linalg.inv(root @ root), kernel**power)
+
+
 def test_every_unlike_insult_is_learned(spark):
     # Labelled texts and the 90 insults in them are made up for the test.
     rng = np.random.default_rng(6)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.times import parse_time_formats, parse_utc, utc_date
@@ -108,6 +108,37 @@ def peak_riders(trips: DataFrame) -> DataFrame:
     )
 
 
+def _chained(rides: DataFrame, wait: Column, *keys: str) -> DataFrame:
+    """Rides of equal ``keys`` as one where each begins at most ``wait`` after all earlier ones ended."""
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce((F.col("start") > reached + wait).cast("int"), F.lit(1))
+    numbered = rides.withColumn("_new", starts).withColumn("_no", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_no").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"), F.max("last").alias("last"), F.sum("trips").alias("trips")
+    ).drop("_no")
+
+
+def journeys(trips: DataFrame, max_wait_minutes: int = 30) -> DataFrame:
+    """Each card's trips joined into journeys: a trip that begins soon enough after the earlier ones ended continues them.
+
+    A trip without a later end ends when it begins; where several trips begin or end a journey, the
+    smallest station counts.  Trips are chained within each day first, and the much fewer results across
+    days, so that a card with very many trips is not sorted in one task.
+    """
+    begin, end = parse_time_formats(F.col("begin_time")), parse_time_formats(F.col("end_time"))
+    once = trips.where(F.col("card_id").isNotNull()).drop("recv_time").distinct()
+    timed = once.withColumn("start", begin).where(F.col("start").isNotNull()).withColumn("end", F.greatest("start", end))
+    first = F.struct("start", F.col("station_from").isNull().alias("unknown"), F.col("station_from").alias("station"))
+    last = F.struct("end", F.col("station_to").isNotNull().alias("known"), (-F.col("station_to").cast("bigint")).alias("station"))
+    rides = timed.select("card_id", utc_date(F.col("start")).alias("day"), "start", "end", first.alias("first"), last.alias("last"), F.lit(1).alias("trips"))
+    wait = F.make_dt_interval(mins=F.lit(max_wait_minutes))
+    return _chained(_chained(rides, wait, "card_id", "day"), wait, "card_id").select(
+        "card_id", F.col("start").alias("start_ts"), F.col("end").alias("end_ts"), F.col("first.station").alias("origin"),
+        (-F.col("last.station")).cast("int").alias("destination"), "trips",
+    )
+
+
 def compact_trips(trips: DataFrame) -> DataFrame:
     """Distinct trips whose begin time has exactly 14 digits."""
     return trips.where(F.col("begin_time").rlike(COMPACT_TIME)).distinct()

@@ -403,6 +403,25 @@ def apply_batch(cells: DataFrame, ops: DataFrame) -> DataFrame:
     return covered.where(last_delete < F.col("_at")).select(*CELL_COLUMNS).distinct()
 
 
+def batch_changes(cells: DataFrame, ops: DataFrame) -> DataFrame:
+    """Current cells that a mutation batch inserts, deletes or updates, with their old and new versions.
+
+    Every op changes cells of its own row only, so rows that the batch does not name are left out
+    before any work on versions.
+    """
+    named = ops.where(F.col("op") != "get").select("row_key").distinct()
+    stored = cells_of(cells).join(named, "row_key", "left_semi")
+    version, none = F.struct("ts", "value"), F.lit(None).cast("struct<ts:bigint,value:string>")
+    before = current_cells(stored).select(*CELL, version.alias("old"), none.alias("new"))
+    after = current_cells(apply_batch(stored, ops)).select(*CELL, none.alias("old"), version.alias("new"))
+    both = before.union(after).groupBy(*CELL).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *CELL, change.alias("change"), F.col("old.ts").alias("old_ts"), F.col("old.value").alias("old_value"),
+        F.col("new.ts").alias("new_ts"), F.col("new.value").alias("new_value"),
+    )
+
+
 def sorted_export(cells: DataFrame, n: int) -> DataFrame:
     """Distinct cells spread over ``n`` disjoint row-key ranges, each sorted by row, family and
     qualifier ascending and ts descending: the layout a bulk loader consumes."""

@@ -83,6 +83,10 @@ def bus_peak_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bus.peak_riders(trips(spark, tables_dir))
 
 
+def bus_journeys(spark: SparkSession, tables_dir: str, max_wait_minutes: int = 30) -> DataFrame:
+    return bus.journeys(trips(spark, tables_dir), max_wait_minutes)
+
+
 BUS_TRIP_LOAD_SQL = """
 SELECT card_id AS "cardID", line_id AS "lineID", begin_time AS "beginTime", end_time AS "endTime",
   station_from AS "stationFrom", station_to AS "stationTo", bus_id AS "busID"
@@ -170,3 +174,15 @@ WITH r AS (
 SELECT bus_id, CAST(b AS DATE) AS day, sum(n)::BIGINT AS boardings, max(riders) AS peak_riders,
   first(b ORDER BY riders DESC, b) AS peak_at
 FROM loads GROUP BY ALL"""
+
+BUS_JOURNEYS_SQL = f"""
+WITH r AS (
+  SELECT *, {_TIME.format("begin_time")} AS b, {_TIME.format("end_time")} AS e
+  FROM (SELECT DISTINCT * EXCLUDE (recv_time) FROM bus_trips WHERE card_id IS NOT NULL)
+), t AS (SELECT card_id, station_from, station_to, b, greatest(b, e) AS e FROM r WHERE b IS NOT NULL
+), n AS (
+  SELECT *, coalesce(b > max(e) OVER (PARTITION BY card_id ORDER BY b, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 30 MINUTE, true) AS new FROM t
+), j AS (SELECT *, sum(new::INT) OVER (PARTITION BY card_id ORDER BY b, e, new DESC ROWS UNBOUNDED PRECEDING) AS no FROM n
+), w AS (SELECT *, min(b) OVER (PARTITION BY card_id, no) AS s, max(e) OVER (PARTITION BY card_id, no) AS f FROM j)
+SELECT card_id, s AS start_ts, f AS end_ts, min(station_from) FILTER (b = s) AS origin, min(station_to) FILTER (e = f) AS destination, count(*) AS trips
+FROM w GROUP BY card_id, no, s, f"""

@@ -102,6 +102,10 @@ def apply_cell_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_version(C.apply_batch(store(spark, tables_dir), ops(spark, tables_dir)), "apply_cell_batch")
 
 
+def cell_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.batch_changes(store(spark, tables_dir), ops(spark, tables_dir))
+
+
 def cells_bulk_export(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """Distinct cells written as ``n`` Parquet files with disjoint, internally sorted key ranges."""
     path = new_run_dir(spark, "cells_bulk_export")

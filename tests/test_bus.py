@@ -74,3 +74,14 @@ def test_a_load_reads_only_the_days_it_touches(spark, scratch):
     batch = plans.dated_trips(bus.check_trips(later).valid)
     plan = tables.stored_partitions(batch, table, "day")._jdf.queryExecution().executedPlan().toString()
     assert "20250603" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_changing_buses_stays_one_journey(spark):
+    # Made-up card swipes for the test: the second ends after the third, the last one has no end.
+    card = "a" * 32
+    rows = [(card, 1, "20250601230000", "20250601235000", 1, 5, "1"), (card, 2, "20250601235500", "20250602013000", 6, 7, "2"),
+            (card, 3, "20250602001000", "20250602002000", 8, 9, "3"), (card, 4, "20250602020000", "20250602020000", 3, None, "4"),
+            (card, 5, "20250602023001", None, 2, 4, "5"), (None, 6, "20250602023001", None, 2, 4, "5"), (card, 7, "x", None, 2, 4, "5")]
+    got = sorted(tuple(r)[1:] for r in bus.journeys(trips(spark, rows + rows[:2])).collect())
+    at = lambda *t: dt.datetime(2025, 6, *t)
+    assert got == [(at(1, 23), at(2, 2), 1, None, 4), (at(2, 2, 30, 1), at(2, 2, 30, 1), 2, 4, 1)]

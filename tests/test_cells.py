@@ -171,3 +171,27 @@ def test_drop_families_in_every_row(spark):
     stored = spark.createDataFrame(rows, "row_key string, family string, qualifier string, ts long, value string")
     got = sorted(tuple(r)[:2] for r in C.drop_families(stored, ["A"]).collect())
     assert got == [("r1", "B"), ("r2", "C")]
+
+
+def test_changes_turn_the_old_current_cells_into_the_new_ones(spark):
+    rng = random.Random(3)
+    cell = lambda: (f"r{rng.randrange(6)}", rng.choice("CD"), f"q{rng.randrange(3)}")
+    store = spark.createDataFrame([(*cell(), rng.randrange(5), str(rng.randrange(9))) for _ in range(60)], CELL_DDL)
+    made = []
+    for i in range(40):
+        op, (row, family, qualifier) = rng.choice(["put", "put", "get", "increment", "delete_row", "delete_column"]), cell()
+        value, amount = str(rng.randrange(9)) if op == "put" else None, 1 if op == "increment" else None
+        made.append((i, op, f"new{i}" if i % 9 == 0 else row, family, qualifier, rng.randrange(8), value, amount))
+    ops = spark.createDataFrame(made, OPS_DDL)
+    cells = lambda df: {tuple(r)[:3]: tuple(r)[3:] for r in C.current_cells(df).collect()}
+    before, after = cells(store), cells(C.apply_batch(store, ops))
+    changes = C.batch_changes(store, ops).collect()
+    for row_key, family, qualifier, change, old_ts, old_value, new_ts, new_value in changes:
+        key = (row_key, family, qualifier)
+        assert before.get(key, (None, None)) == (old_ts, old_value) != (new_ts, new_value)
+        assert change == ("insert" if key not in before else "delete" if key not in after else "update")
+        before.pop(key, None)
+        if change != "delete":
+            before[key] = (new_ts, new_value)
+    assert before == after and {r.change for r in changes} == {"insert", "delete", "update"}
+    assert C.batch_changes(store, ops.where("op = 'get'")).count() == 0

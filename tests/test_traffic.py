@@ -99,3 +99,14 @@ def test_absurd_values_stop_no_job_and_never_wrap(spark):
     ends = [message(i, 0, MSISDN="z", BeginTime=t) for i, t in enumerate([-(2**63), 2**63 - 1, 2**63 - 2])]
     sessions = http.sessions(http.http_records(feed(spark, ends))).collect()
     assert sorted((r.durationMs, r.numEvents) for r in sessions) == [(0, 1), (1, 2)]
+
+
+def test_missing_subscribers_come_from_the_last_record_of_their_address(spark):
+    hour = 3_600_000
+    rows = [message(0, 5, SourceIP="a", MSISDN="9"), message(1, 5, SourceIP="a", MSISDN="10"), message(2, 5, SourceIP="a"),
+            message(3, 4, SourceIP="a", MSISDN="10.0.0.1"), message(4, 9 * hour, SourceIP="a"), message(5, 9, SourceIP="b"),
+            message(6, 1, MSISDN="7"), message(7, 2), message(8, 9 * hour + 1, SourceIP="a", MSISDN="8")]
+    records = http.http_records(feed(spark, rows + rows[:1]), "BeginTime", "SourceIP", "MSISDN")
+    got = {r.offset: (r.msisdn, r.filled, r.known_ms and r.known_ms - START) for r in traffic.filled_subscribers(records).collect()}
+    assert got == {0: ("9", False, 5), 1: ("10", False, 5), 2: ("10", True, 5), 3: (None, False, None), 4: ("10", True, 5),
+                   5: (None, False, None), 6: ("7", False, 1), 7: (None, False, None), 8: ("8", False, 9 * hour + 1)}

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tessera.plans.streams import append_cells, count_from_seeds, http_batch_writer, ingest_http_stream
+from tessera.plans.streams import append_cells, count_from_seeds, http_batch_writer, http_log_stream_ingest, ingest_http_stream
 from tessera.schemas import HTTP_FIELDS, TEXT_LINE_SCHEMA, TOPIC_MESSAGE_SCHEMA
 from tessera.streaming import jobs, sinks
 from tessera.streaming import offsets as offset_intervals
@@ -120,6 +120,21 @@ def test_a_repeated_batch_replaces_its_own_rows(spark, scratch):
     assert sorted(r.BeginTime - b for r in spark.read.parquet(f"{scratch}/records").collect()) == [1, 2, 3, 9]
 
 
+def test_http_ingest_reads_a_table_in_several_files(spark, scratch):
+    b = 1748764800000
+    for part, numbers in (("part-0", [1, 2]), ("part-1", [2, 3])):
+        rows = [("k", http_value(b + i, "1"), "t", 0, i, T0) for i in numbers]
+        land(spark, f"{scratch}/http_feed.parquet", part, rows, TOPIC_MESSAGE_SCHEMA)
+    assert sorted(r.BeginTime - b for r in http_log_stream_ingest(spark, scratch).collect()) == [1, 2, 3]
+
+
+def test_http_ingest_of_an_empty_feed_writes_nothing(spark, scratch):
+    land(spark, f"{scratch}/http_feed.parquet", "part-0", [], TOPIC_MESSAGE_SCHEMA)
+    assert http_log_stream_ingest(spark, scratch).collect() == []
+    assert ingest_http_stream(file_stream(spark, f"{scratch}/http_feed.parquet", TOPIC_MESSAGE_SCHEMA), f"{scratch}/http").collect() == []
+    assert not os.path.exists(f"{scratch}/http/records")
+
+
 def test_offset_intervals_equal_a_plain_set(spark, monkeypatch):
     monkeypatch.setattr(offset_intervals, "BLOCK", 4)
     rng = random.Random(5)

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tessera.plans.streams import append_cells, count_from_seeds, http_batch_writer, http_log_stream_ingest, ingest_http_stream
+from tessera.plans.streams import append_cells, count_from_seeds, http_batch_writer, http_log_stream_ingest, ingest_http_stream, stream_blocklist
 from tessera.schemas import HTTP_FIELDS, TEXT_LINE_SCHEMA, TOPIC_MESSAGE_SCHEMA
 from tessera.streaming import jobs, sinks
 from tessera.streaming import offsets as offset_intervals
@@ -182,6 +182,14 @@ def test_blocklist_and_audit(spark):
     assert totals["a"] == (1, None) and "spam" not in totals
 
 
+def test_blocklist_stream_reads_tables_in_several_files(spark, scratch):
+    land(spark, f"{scratch}/text_feed.parquet", "part-0", text_rows(0, ["spam a", "b spam"], [1, 2]), TEXT_LINE_SCHEMA)
+    land(spark, f"{scratch}/text_feed.parquet", "part-1", text_rows(10, ["c", "prize x"], [3, 4]), TEXT_LINE_SCHEMA)
+    for part, word in (("part-0", "spam"), ("part-1", "prize")):
+        land(spark, f"{scratch}/blocklist.parquet", part, [(word, True)], "word string, blocked boolean")
+    assert sorted(r.line for r in stream_blocklist(spark, scratch).collect()) == ["b spam", "c"]
+
+
 def test_window_line_stats_overall_and_per_source(spark):
     rows = [(1, T0 + dt.timedelta(seconds=1), "a", "x y"), (2, T0 + dt.timedelta(seconds=2), "b", "z"),
             (3, T0 + dt.timedelta(seconds=65), "a", "")]

@@ -36,7 +36,8 @@ def unseen(messages: DataFrame, seen: DataFrame) -> DataFrame:
     new, old = messages.withColumn("_block", _block(F.col("offset"))).alias("new"), near.alias("old")
     same = [F.col(f"new.{c}") == F.col(f"old.{c}") for c in ("topic", "partition", "_block")]
     inside = F.col("new.offset").between(F.col("old.low"), F.col("old.high"))
-    return new.join(old, [*same, inside], "left_anti").drop("_block").dropDuplicates(MESSAGE_KEY)
+    # With the block among the keys, copies are found where the join has put them, without another shuffle.
+    return new.join(old, [*same, inside], "left_anti").dropDuplicates([*MESSAGE_KEY, "_block"]).drop("_block")
 
 
 def with_offsets(seen: DataFrame, messages: DataFrame) -> DataFrame:

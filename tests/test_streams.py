@@ -190,6 +190,13 @@ def test_blocklist_stream_reads_tables_in_several_files(spark, scratch):
     assert sorted(r.line for r in stream_blocklist(spark, scratch).collect()) == ["b spam", "c"]
 
 
+def test_blocklist_stream_reads_a_file_beside_partitioned_tables(spark, scratch):
+    land(spark, scratch, "text_feed", text_rows(0, ["spam a", "b spam"], [1, 2]), TEXT_LINE_SCHEMA)
+    land(spark, scratch, "blocklist", [("spam", True)], "word string, blocked boolean")
+    spark.range(4).selectExpr("id", "id % 2 AS day").write.partitionBy("day").parquet(f"{scratch}/visits.parquet")
+    assert [r.line for r in stream_blocklist(spark, scratch).collect()] == ["b spam"]
+
+
 def test_window_line_stats_overall_and_per_source(spark):
     rows = [(1, T0 + dt.timedelta(seconds=1), "a", "x y"), (2, T0 + dt.timedelta(seconds=2), "b", "z"),
             (3, T0 + dt.timedelta(seconds=65), "a", "")]

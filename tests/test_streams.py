@@ -315,6 +315,13 @@ def test_cell_append_restart_without_duplicates(spark, scratch):
     assert got == [("r1", "v1"), ("r2", "a,b")]
 
 
+def test_cell_append_reads_a_file_beside_partitioned_tables(spark, scratch):
+    land(spark, scratch, "lines", text_rows(0, ["r1,D,q,v1", "bad"], [1, 2]), TEXT_LINE_SCHEMA)
+    spark.range(4).selectExpr("id", "id % 2 AS day").write.partitionBy("day").parquet(f"{scratch}/visits.parquet")
+    append_cells(file_stream(spark, f"{scratch}/lines.parquet", TEXT_LINE_SCHEMA), f"{scratch}/table")
+    assert [(r.row_key, r.value) for r in spark.read.parquet(f"{scratch}/table/cells").collect()] == [("r1", "v1")]
+
+
 def test_drop_audit_replay_replaces_its_batch(spark, scratch):
     from tessera.plans.streams import AUDIT_SCHEMA
 

http_session_updates: group a subscriber's few rows without pandas

Symptom: Reporting sessions spent most of its CPU time in Python, several times what reading and parsing the messages took.
Evidence: On a 0.03 GB feed the keyed state stage took 76 of about 115 task seconds and the stage with the last reports 21; each subscriber cost a pandas concat and group-by, and each open session a data frame of its own.
Fix: Rows of one subscriber are combined per interval with a sort and NumPy reductions, and the last reports are returned in one data frame per Arrow batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1670 -> 1168 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 7553 -> 4508 s, shuffle 4.60 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1580 -> 1046 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,17 +76,30 @@ class _Session:
     def next_report(self) -> int:
         return self.held[1] + GAP_US if self.held[3] else _interval_end(self.held[1])
 
-    def frame(self) -> pd.DataFrame:
-        return pd.DataFrame(self.rows, columns=UPDATE_SCHEMA.names)
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=UPDATE_SCHEMA.names)
+
+
+def _by_interval(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int, int]]:
+    """First time, last time and number of the events of each interval, in order of time.
+
+    Most subscribers have few rows, and grouping so few in pandas would take longer than all the rest.
+    """
+    parts = zip(*([batch[c].to_numpy() for c in ("first", "last", "events")] for batch in batches))
+    first, last, events = (np.concatenate(p) for p in parts)
+    order = np.argsort(first)
+    first, last, events = first[order], last[order], events[order]
+    _, starts = np.unique(first // GAP_US, return_index=True)
+    whole = first[starts], np.maximum.reduceat(last, starts), np.add.reduceat(events, starts)
+    return zip(*(w.tolist() for w in whole))
 
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     session = _Session(key[0], tuple(state.get) if state.exists else None)
     if not state.hasTimedOut:
-        parts = pd.concat(list(batches), ignore_index=True)
-        whole = parts.groupby(parts["first"] // GAP_US).agg({"first": "min", "last": "max", "events": "sum"})
-        for first, last, events in whole.itertuples(index=False, name=None):
-            session.add(int(first), int(last), int(events))
+        for first, last, events in _by_interval(batches):
+            session.add(first, last, events)
     now = state.getCurrentWatermarkMs()
     session.pass_time(now * 1000)
     if session.held:
@@ -94,7 +108,7 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     elif state.exists:
         state.remove()
     if session.rows:
-        yield session.frame()
+        yield _frame(session.rows)
 
 
 def _combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,9 +149,11 @@ def last_updates(spark: SparkSession, checkpoint: str) -> DataFrame:
 
     def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for open_ in batches:
+            rows = []
             for subscriber, first, last, events, reported in open_.itertuples(index=False, name=None):
                 session = _Session(subscriber, (first, last, events, reported))
                 session.pass_time(last + 2 * GAP_US)
-                yield session.frame()
+                rows += session.rows
+            yield _frame(rows)
 
     return _with_times(held.select("key.id", "value.groupState.*").mapInPandas(close, _REPORT))

@@ -3,11 +3,13 @@
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 
 from tessera.plans.streams import decode_topic, report_sessions
 from tessera.schemas import HTTP_FIELDS, TOPIC_MESSAGE_SCHEMA
 from tessera.sources import topic_log
+from tessera.streaming import sessions
 
 START = dt.datetime(2025, 6, 1, 8, 0, 0)
 
@@ -79,3 +81,19 @@ def test_session_reports_over_two_restarts(spark, scratch, seed):
     seconds = lambda t: (t - START).total_seconds()
     got = sorted((r.id, seconds(r.session_start), seconds(r.reported_at), r.durationMs, r.numEvents, r.expired) for r in out.collect())
     assert got == plain_reports(events)
+
+
+def test_events_of_one_interval_are_combined_over_batches():
+    ten = sessions.GAP_US
+    parts = [(ten, ten + 5, 2), (-1, -1, 1), (3 * ten, 3 * ten, 1), (ten + 2, 2 * ten - 1, 4), (ten, ten, 1), (0, 0, 1)]
+    frames = [pd.DataFrame(p, columns=["first", "last", "events"]) for p in (parts[:4], parts[4:])]
+    whole = [(-1, -1, 1), (0, 0, 1), (ten, 2 * ten - 1, 7), (3 * ten, 3 * ten, 1)]
+    assert list(sessions._by_interval(iter(frames))) == whole
+
+
+def test_messages_without_value_time_or_subscriber_are_in_no_session(spark, scratch):
+    rows = [("k", record("x"), "t", 0, 0, START), (None, record("x"), "t", 0, 1, START), ("k", None, "t", 0, 2, START)]
+    rows += [("k", record("x"), "t", 0, 3, None), ("k", record("y"), "t", 0, 4, None), ("k", record(""), "t", 0, 5, START)]
+    topic_log.append_to_log(spark.createDataFrame(rows + rows[:2], TOPIC_MESSAGE_SCHEMA), f"{scratch}/log")
+    out = report_sessions(spark, f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck")
+    assert sorted((r.id, r.numEvents, r.expired) for r in out.collect()) == [("x", 2, False), ("x", 2, True)]

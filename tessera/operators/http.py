http_to_cells: move records, not their cells, to their key range

Symptom: Writing cells shuffled many times more data than the job read.
Evidence: On a 0.03 GB feed, 345 of 486 MB written to shuffles were cells: each record was cut into 29 cells, which repeat its key, before they were moved into key order. Sampling the keys for the ranges also read the 141 MB of the first shuffle twice.
Fix: Records are moved first and cut into cells where they arrive. Salts are spread evenly, so equal shares of them need no sampling. There are as many ranges as shuffle partitions, so no task sorts more cells than before; small inputs now give that many files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 733 s, shuffle 4.89 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.16 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 302 -> 185 MB; at 6 GB of input CPU 4073 -> 3077 s, shuffle 29.35 -> 11.78 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 7.66 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 869 -> 716 s, shuffle 4.89 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.16 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 302 -> 185 MB.

@@ -187,18 +187,24 @@ def salted_row_keys(feed: DataFrame, width: int = 8) -> DataFrame:
     )
 
 
-def to_cells(records: DataFrame, family: str = "D", width: int = 8) -> DataFrame:
-    """One string cell per field of each record, keyed by a salted row key.
+def cell_row_key(width: int = 8) -> Column:
+    """The salted row key of a record.
 
-    The key suffix is the subscriber number, or the UTC begin time as ``yyyyMMddHHmmss`` when the
-    number is empty; the version time is the arrival time in epoch milliseconds.
+    Its suffix is the subscriber number, or the UTC begin time as ``yyyyMMddHHmmss`` when the number is
+    empty.
     """
     rid = record_id(F.col("topic"), F.col("partition"), F.col("offset"))
     suffix = F.when(F.col("MSISDN") != "", F.col("MSISDN")).otherwise(
         format_utc(millis_to_timestamp(F.col("BeginTime")), "yyyyMMddHHmmss")
     )
+    return F.concat(salt(rid, width), F.lit("-"), suffix)
+
+
+def to_cells(records: DataFrame, family: str = "D", width: int = 8) -> DataFrame:
+    """One string cell per field of each record, keyed by its salted row key; the version time is the
+    arrival time in epoch milliseconds."""
     keyed = records.select(
-        F.concat(salt(rid, width), F.lit("-"), suffix).alias("row_key"),
+        cell_row_key(width).alias("row_key"),
         F.unix_millis(F.col("timestamp")).alias("ts"),
         *[F.col(name).cast("string").alias(name) for name in HTTP_FIELDS],
     )
@@ -208,6 +214,17 @@ def to_cells(records: DataFrame, family: str = "D", width: int = 8) -> DataFrame
     )
 
 
+def sorted_cells(records: DataFrame, parts: int, width: int = 8) -> DataFrame:
+    """The cells of all records in order of row key, family and qualifier, in ``parts`` partitions.
+
+    Each partition takes an equal share of the salts, which are spread evenly.  Whole records are moved
+    there and cut into cells afterwards: cells repeat the row key and the field name for every value.
+    """
+    salt_number = F.conv(F.substring(cell_row_key(width), 1, width), 16, 10).cast("bigint")
+    part = F.floor(salt_number * parts / 16**width).cast("int")
+    return to_cells(records.repartitionById(parts, part), width=width).sortWithinPartitions("row_key", "family", "qualifier")
+
+
 def from_cells(cells: DataFrame, family: str = "D") -> DataFrame:
     """Typed records rebuilt from the newest version of each data cell; a missing field is null.
     A row with only other qualifiers has all fields null.

@@ -85,9 +85,9 @@ def http_sessions_batch(spark: SparkSession, tables_dir: str, gap_ms: int = 10_0
 
 def http_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HTTP records as salted-key cells, written sorted by cell for the cell store."""
-    cells = http.to_cells(records(spark, tables_dir))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = new_run_dir(spark, "http_to_cells")
-    cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier").write.parquet(out)
+    http.sorted_cells(records(spark, tables_dir), parts).write.parquet(out)
     return spark.read.parquet(out)
 
 

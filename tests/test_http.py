@@ -83,6 +83,26 @@ def test_cells_round_trip(spark):
     assert any(k.endswith("-20250601080005") for k in keys)
 
 
+def test_sorted_cells_move_whole_records(spark):
+    # Made-up messages: copies, another record at the same position, empty subscribers and times without a date.
+    values = [record(msisdn=str(i % 7) if i % 3 else "", URL=f"u{i}") for i in range(60)]
+    values += [record(begin="9223372036854775807", msisdn=""), None, "broken"]
+    msgs = messages(spark, values)
+    more = msgs.limit(9).unionByName(msgs.where("offset = 4").withColumn("value", F.lit(record(msisdn="4", URL="other"))))
+    recs = http.http_records(msgs.unionByName(more))
+    cells = http.sorted_cells(recs, 5)
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Repartition")
+    rows = cells.withColumn("part", F.spark_partition_id()).collect()
+    assert len({r.part for r in rows}) == 5
+    order = [(r.part, r.row_key or "", r.family, r.qualifier) for r in rows]
+    assert order == sorted(order)
+    keys = [r.row_key for r in rows if r.row_key]
+    assert keys == sorted(keys)
+    plain = http.to_cells(recs).collect()
+    assert len(plain) == 62 * 29 and sorted(map(str, plain)) == sorted(str(r).replace(f", part={r.part}", "") for r in rows)
+
+
 def sessions_brute_force(events, gap=10_000):
     out = []
     by_id = {}

http_to_cells, http_log_ingest: find copies of whole records by their text

Symptom: Removing copies of landed messages shuffled each record as 29 columns, though a record is one line of text.
Evidence: In http_to_cells on a 0.03 GB feed, the shuffle that finds copies wrote 141 of 258 MB.
Fix: If all fields are kept, the record is written in its plainest spelling (integers in base 10, no trailing carriage return), copies are removed by that text, and the fields are cut from it afterwards. Calls that choose some fields work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 733 s, shuffle 4.89 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.16 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 302 -> 185 MB; at 6 GB of input CPU 4073 -> 3077 s, shuffle 29.35 -> 11.78 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 7.66 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 869 -> 716 s, shuffle 4.89 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.16 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 302 -> 185 MB.

@@ -68,9 +68,8 @@ def reject_reason(value: Column) -> Column:
     return expr
 
 
-def parsed_fields(value: Column) -> list[Column]:
-    """The 29 typed record columns of a valid message value, in file order."""
-    parts = _fields(value)
+def _typed(parts: Column) -> list[Column]:
+    """The 29 typed record columns from the fields of a valid message, in file order."""
     out = []
     for i, name in enumerate(HTTP_FIELDS):
         piece = F.get(parts, i)
@@ -78,17 +77,28 @@ def parsed_fields(value: Column) -> list[Column]:
     return out
 
 
+def parsed_fields(value: Column) -> list[Column]:
+    """The 29 typed record columns of a valid message value, in file order."""
+    return _typed(_fields(value))
+
+
 def http_records(feed: DataFrame, *fields: str) -> DataFrame:
     """Valid records once per message, with their message position, key and arrival time.
 
-    Records are parsed in the scan stage, before the de-duplicating shuffle: copies of a message
-    are equal, so their parsed rows are equal too, and the parse runs with the full parallelism of
-    the input splits.  ``fields`` names the record columns to keep (default: all), so that only those
-    are shuffled.
+    ``fields`` names the record columns to keep (default: all), so that only those are shuffled to find
+    copies.  They are parsed in the scan stage, with the full parallelism of the input splits.  If all are
+    kept, the record is shuffled as one text in its plainest spelling, which is equal for equal records and
+    half as large as 29 columns.
     """
     ok = feed.where(is_valid_record(F.col("value")))
-    kept = [c for name, c in zip(HTTP_FIELDS, parsed_fields(F.col("value"))) if not fields or name in fields]
-    return ok.select(*MESSAGE_KEY, "key", "timestamp", *kept).distinct()
+    place = [*MESSAGE_KEY, "key", "timestamp"]
+    if fields:
+        kept = [c for name, c in zip(HTTP_FIELDS, parsed_fields(F.col("value"))) if name in fields]
+        return ok.select(*place, *kept).distinct()
+    parts = _fields(F.col("value")).alias("_parts")
+    plain = F.concat_ws("\t", *[c.cast("string") for c in _typed(F.col("_parts"))])
+    once = ok.select(*place, parts).select(*place, plain.alias("value")).distinct()
+    return once.select(*place, parts).select(*place, *_typed(F.col("_parts")))
 
 
 @dataclass

@@ -56,6 +56,20 @@ def test_duplicate_landing_counts_once(spark):
     assert http.http_records(df).count() == 2
 
 
+def test_copies_are_found_however_they_are_spelled(spark):
+    # Made-up copies of one message, and others at its position that differ in a text field or the key.
+    plain = record(begin="7", resp="-0")
+    spelled = [plain, plain + "\r", record(begin="+007", resp="0"), record(begin="7", URL=" "), record(begin="7", URL="")]
+    rows = [("k", v, "t", 0, 0, T0) for v in spelled] + [(None, plain, "t", 0, 0, T0), ("k", None, "t", 0, 0, T0), ("k", plain, "t", None, 0, None)]
+    recs = http.http_records(spark.createDataFrame(rows, TOPIC_MESSAGE_SCHEMA))
+    assert sorted((r.BeginTime, r.ResponseTime, r.URL, r.key or "", r.partition is None) for r in recs.collect()) == [
+        (7, 0, "", "k", False), (7, 0, " ", "k", False), (7, 0, "v15", "", False), (7, 0, "v15", "k", False), (7, 0, "v15", "k", True)
+    ]
+    assert recs.columns == [*http.MESSAGE_KEY, "key", "timestamp", *HTTP_FIELDS]
+    moved = recs._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [")[1].split("]")[0]
+    assert len(moved.split(",")) == 6
+
+
 def test_load_is_idempotent_and_pruned(spark, scratch):
     msgs = messages(spark, [record(), record(msisdn=""), "bad"])
     table, rtable = "t_http_once", "t_http_once_rejects"

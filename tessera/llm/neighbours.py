op10_nearest_neighbours: clean the vectors once per search

Symptom: A search shuffled the table of vectors many times over, and much of its CPU time went into that and not into comparing vectors.
Evidence: Repeated rows were removed four times and equal vectors ranked twice: for the two counts that set the number of blocks, and again for the rows and the queries. The plans had 12 exchanges.
Fix: The cleaned vectors and those to be searched are written to a run folder, then counted and read from there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 237 -> 226 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 6889 -> 2299 s, shuffle 3.46 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.10 GB, longest task 199 -> 66 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 0.6 GB of input CPU 213 -> 184 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import new_run_dir
+
 BLOCK_ROWS = 10_000
 QUERIES_TOGETHER = 5_000
 TREES = 20
@@ -74,6 +76,13 @@ def _clean(vectors: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a fresh folder: they are counted first and then used."""
+    folder = new_run_dir(rows.sparkSession, "nearest")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     """The ``k`` nearest other vectors of each row for which the condition ``is_query`` holds.
 
@@ -81,9 +90,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     as most, take no part.  Ties go to the smaller vec_id.  Of equal vectors only the first ``k + 1``
     by id can ever be among the nearest, so only those are searched.
     """
-    clean = _clean(vectors)
+    clean = _stored(_clean(vectors))
     same = Window.partitionBy("vector").orderBy("vec_id")
-    searched = clean.withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= k + 1).drop("_n")
+    searched = _stored(clean.withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= k + 1).drop("_n"))
     queries = clean.where(is_query)
     blocks = max(1, -(-searched.count() // BLOCK_ROWS))
     groups = max(1, -(-queries.count() // QUERIES_TOGETHER))

@@ -186,6 +186,18 @@ def test_forest_finds_the_nearest_and_skips_unusable_vectors(spark):
     assert found / 400 >= 0.9 and set(out.query_id) == set(range(0, 400, 20))
 
 
+def test_vectors_are_cleaned_once_and_repeats_keep_their_order(spark):
+    # Rows that come twice, an id with two vectors, more equal vectors than are wanted, and no id.
+    rows = [(i, [1.0, 0.0]) for i in range(9)] * 2 + [(20, [0.5, 0.0]), (20, [0.0, 1.0]), (None, [1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    out = neighbours.nearest(table, "vec_id in (0, 8)", k=3)
+    assert sorted(map(tuple, out.collect())) == [
+        (q, rank, i, 1.0) for q, near in ((0, (1, 2, 3)), (8, (0, 1, 2))) for rank, i in enumerate(near, 1)
+    ]
+    assert "exists(" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert neighbours.nearest(table.limit(0), "vec_id = 0").collect() == []
+
+
 def test_license_notices_are_found_where_they_stand(spark):
     text = "Some words here.\nlicensed UNDER the Apache License,  Version 2.0! And more."
     rows = licenses.license_table(documents(spark, [text, None, "the license of the version"])).collect()

op10_nearest_neighbours: find prefixes by halving, score without copies

Symptom: Over half of a search's CPU time was Python, and little of it was arithmetic.
Evidence: On a table of about 0.02 GB, the stage that searches took 12 s of task time, nearly all in Python. A profile of one block showed that most of it went into going up the prefixes bit by bit and into copying the candidates' vectors before scoring them.
Fix: The longest prefixes that hold enough vectors are found by halving, in 7 steps instead of up to 49. If more than a third of a block are candidates, the whole block is scored in place instead of copying them. Candidates are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 237 -> 226 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 6889 -> 2299 s, shuffle 3.46 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.10 GB, longest task 199 -> 66 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 0.6 GB of input CPU 213 -> 184 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -45,26 +45,40 @@ class Forest:
     def _hash(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
         return ((vectors @ planes > 0) * (np.uint64(1) << np.arange(BITS - 1, -1, -1, dtype=np.uint64))).sum(1, dtype=np.uint64)
 
+    def _ranges(self, hashes: list[np.ndarray], depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the vectors that share the first ``depth`` bits with each query begin and end in every tree."""
+        rest = (np.uint64(1) << (BITS - depth).astype(np.uint64)) - np.uint64(1)
+        low = [np.searchsorted(own, h & ~rest, side="left") for own, h in zip(self.sorted, hashes)]
+        high = [np.searchsorted(own, h | rest, side="right") for own, h in zip(self.sorted, hashes)]
+        return np.array(low), np.array(high)
+
     def candidates(self, queries: np.ndarray, wanted: int):
         """For each query, the positions of at least ``wanted`` vectors (all, if there are fewer)."""
         lifted = np.hstack([queries, np.zeros((len(queries), 1))])
         hashes = [self._hash(lifted, p) for p in self.planes]
-        low, high = (np.zeros((len(self.planes), len(queries)), dtype=np.int64) for _ in range(2))
-        going = np.ones(len(queries), dtype=bool)
-        for depth in range(BITS, -1, -1):
-            rest = np.uint64((1 << (BITS - depth)) - 1)
-            for t, h in enumerate(hashes):
-                low[t, going] = np.searchsorted(self.sorted[t], h[going] & ~rest, side="left")
-                high[t, going] = np.searchsorted(self.sorted[t], h[going] | rest, side="right")
-            going &= (high - low).sum(0) < wanted
-            if not going.any():
-                break
+        # Shorter prefixes have larger ranges, so halving finds the longest that are short enough.
+        depth, too_deep = np.zeros(len(queries), dtype=np.int64), np.full(len(queries), BITS + 1)
+        while (too_deep - depth > 1).any():
+            middle = (depth + too_deep) // 2
+            low, high = self._ranges(hashes, middle)
+            enough = (high - low).sum(0) >= wanted
+            depth, too_deep = np.where(enough, middle, depth), np.where(enough, too_deep, middle)
+        low, high = self._ranges(hashes, depth)
         for q in range(len(queries)):
             seen = np.zeros(len(self.vectors), dtype=bool)
             for t, order in enumerate(self.order):
                 seen[order[low[t, q] : high[t, q]]] = True
             yield np.flatnonzero(seen)
 
+    def scores(self, found: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Inner products of a query with the vectors at the positions ``found``.
+
+        Copying more than a third of the vectors takes longer than comparing all of them.
+        """
+        if 3 * len(found) > len(self.vectors):
+            return (self.vectors @ query)[found]
+        return self.vectors[found] @ query
+
 
 def _clean(vectors: DataFrame) -> DataFrame:
     """(vec_id, vector) of the vectors that can take part, each row once."""
@@ -109,7 +123,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
             forest, points = Forest(matrix(rows)), matrix(asked)
             for query, point, found in zip(wanted, points, forest.candidates(points, int(VISITED * len(ids)) + k + 1)):
                 found = found[ids[found] != query]
-                score = forest.vectors[found] @ point
+                score = forest.scores(found, point)
                 if len(found) > k:
                     near = score >= np.partition(score, -k)[-k]
                     found, score = found[near], score[near]

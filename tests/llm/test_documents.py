@@ -186,6 +186,30 @@ def test_forest_finds_the_nearest_and_skips_unusable_vectors(spark):
     assert found / 400 >= 0.9 and set(out.query_id) == set(range(0, 400, 20))
 
 
+def test_forest_takes_the_longest_prefixes_that_hold_enough(monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = np.vstack([rng.normal(size=(150, 8)), np.repeat(rng.normal(size=(1, 8)), 50, axis=0)])
+    forest = neighbours.Forest(vectors, trees=4)
+    queries = vectors[::20]
+    hashes = [forest._hash(np.hstack([queries, np.zeros((len(queries), 1))]), p) for p in forest.planes]
+    searches = []
+    search = np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *a, **b: searches.append(1) or search(*a, **b))
+    for wanted in (1, 30, 260, 10_000):
+        searches.clear()
+        found = list(forest.candidates(queries, wanted))
+        assert len(searches) <= 2 * 4 * 8
+        for q, positions in enumerate(found):
+            for depth in range(neighbours.BITS, -1, -1):
+                shift = np.uint64(neighbours.BITS - depth)
+                same = [order[own >> shift == h[q] >> shift] for own, order, h in zip(forest.sorted, forest.order, hashes)]
+                if sum(map(len, same)) >= wanted:
+                    break
+            assert positions.tolist() == sorted(set(np.concatenate(same).tolist()))
+    for few in (np.arange(5), np.arange(199), np.zeros(0, dtype=int)):
+        assert np.allclose(forest.scores(few, queries[0]), vectors[few] @ queries[0])
+
+
 def test_vectors_are_cleaned_once_and_repeats_keep_their_order(spark):
     # Rows that come twice, an id with two vectors, more equal vectors than are wanted, and no id.
     rows = [(i, [1.0, 0.0]) for i in range(9)] * 2 + [(20, [0.5, 0.0]), (20, [0.0, 1.0]), (None, [1.0, 0.0])]
